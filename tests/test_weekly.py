@@ -1,0 +1,14 @@
+import pytest
+
+from shelfcast.plans import weekly
+from shelfcast.plans.oracle import reference_sql
+from tests.support import assert_matches_sql
+
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_weekly_sales_overview_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    df = weekly.weekly_sales_overview(spark, path)
+    assert_matches_sql(df, path, SQL["weekly_sales_overview"], context="weekly_sales_overview")
