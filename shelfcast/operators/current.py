@@ -93,3 +93,13 @@ def distinct_weekly(raw_weekly: DataFrame) -> DataFrame:
     parsed = raw_weekly.withColumn("date", parse_iso_date("date")).withColumn(
         "weekly_sales", nan_to_null("weekly_sales"))
     return latest_per_key(parsed, ["store", "dept", "date"], None, cluster_by=["store", "dept"])
+
+
+def merge_latest(current: DataFrame | None, updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Upsert ``updates`` into ``current``: per key, the row with the greatest version wins.
+
+    The result does not depend on the order in which revisions arrive, on how they are batched, or on a batch being
+    applied twice, because it is a function of the set of all revisions seen.
+    """
+    rows = updates if current is None else current.unionByName(updates)
+    return latest_per_key(rows, key, version)

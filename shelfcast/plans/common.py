@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import new_output_dir
+from shelfcast.session import new_output_dir, shared_folder
 from shelfcast.sources.tables import read_table
 
 
@@ -27,3 +27,11 @@ def publish(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
 
 def publish_as(df: DataFrame, folder: str, name: str) -> DataFrame:
     return publish(df, os.path.join(folder, name))
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder: for inputs that several jobs read (fitting statistics, then
+    applying them), so an expensive lineage such as a dedup shuffle runs once and a lost executor does not rerun it.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_columns, parse_iso_date
 from shelfcast.functions.values import nan_to_null
-from shelfcast.operators import series
+from shelfcast.operators import outliers, series
 from shelfcast.operators.current import distinct_weekly, latest_per_key
 from shelfcast.operators.fill import MARKDOWNS, fill_markdowns
 from shelfcast.operators.joins import enrich
-from shelfcast.plans.common import load, output_dir, publish
+from shelfcast.operators.quantiles import approx_quantiles
+from shelfcast.operators.scaling import fit_scaler, fit_scalers
+from shelfcast.operators.splitting import split_per_series
+from shelfcast.plans.common import load, materialized, output_dir, publish, publish_as
 
 SERIES = ("store", "dept")
 ORDER = ("date",)
@@ -191,3 +194,112 @@ def weekly_supervised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 nan_to_null("markdown1").alias("markdown1"))
     joined = enrich(weekly, feats, ["store", "date"]).withColumn("markdown1", F.coalesce("markdown1", F.lit(0.0)))
     return series.supervised_samples(joined, ["weekly_sales", "temperature", "markdown1"], 30, 7, ORDER, SERIES)
+
+
+def _weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales rows as stored (repeats included), NaN sales as NULL, date text kept."""
+    return load(spark, data_dir, "dept_weekly").withColumn("weekly_sales", nan_to_null("weekly_sales"))
+
+
+def scale_standard(spark: SparkSession, data_dir: str, stats_dir: str | None = None) -> DataFrame:
+    """Weekly sales standardised with the population deviation; the fitted statistics are written."""
+    rows = _weekly_rows(spark, data_dir).select("store", "dept", "date", "weekly_sales")
+    scaler = fit_scaler(rows, "standard", ["weekly_sales"])
+    publish(scaler.to_frame(spark).coalesce(1), output_dir(spark, "scale_standard_stats", stats_dir))
+    return scaler.transform(rows, ["weekly_sales"])
+
+
+def scale_minmax(spark: SparkSession, data_dir: str, stats_dir: str | None = None) -> DataFrame:
+    """Temperature, fuel price and CPI of the weekly store conditions rescaled to [0, 1]; the fitted minimum and
+    range are written for later transforms."""
+    rows = load(spark, data_dir, "store_weekly_features").select("store", "date", "temperature", "fuel_price",
+                                                                 "cpi")
+    scaler = fit_scaler(rows, "minmax", ["temperature", "fuel_price", "cpi"])
+    publish(scaler.to_frame(spark).coalesce(1), output_dir(spark, "scale_minmax_stats", stats_dir))
+    return scaler.transform(rows)
+
+
+def scale_transform(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """Standard scaling fitted on weeks before ``cutoff`` and applied to the weeks from it on."""
+    rows = _weekly_rows(spark, data_dir).withColumn("date", parse_iso_date("date")).select(
+        "store", "dept", "date", "weekly_sales")
+    before = rows.where(F.col("date") < F.lit(cutoff).cast("date"))
+    scaler = fit_scaler(before, "standard", ["weekly_sales"])
+    return scaler.transform(rows.where(F.col("date") >= F.lit(cutoff).cast("date")), ["weekly_sales"])
+
+
+def scale_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Min-max scaled weekly sales and the values restored from them with the fitted statistics."""
+    rows = _weekly_rows(spark, data_dir).select("store", "dept", "date", "weekly_sales")
+    scaler = fit_scaler(rows, "minmax", ["weekly_sales"])
+    scaled = scaler.transform(rows, ["weekly_sales"]).withColumnRenamed("weekly_sales", "scaled")
+    restored = scaler.inverse_transform(scaled.withColumn("weekly_sales", F.col("scaled")), ["weekly_sales"])
+    return restored.select("store", "dept", "date", "scaled", F.col("weekly_sales").alias("restored"))
+
+
+SCALED_CONDITIONS = ("temperature", "fuel_price", "markdown1", "cpi", "unemployment")
+
+
+def scaler_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both scalers fitted on the weekly store conditions in one pass; the statistics are written as a table."""
+    rows = load(spark, data_dir, "store_weekly_features")
+    standard, minmax = fit_scalers(rows, ["standard", "minmax"], list(SCALED_CONDITIONS))
+    table = standard.to_frame(spark).unionByName(minmax.to_frame(spark))
+    return publish(table.coalesce(1), output_dir(spark, "scaler_statistics", out_dir))
+
+
+def chronological_split_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each (store, dept) series split at 80% of its rows: earlier weeks train, later weeks test."""
+    weekly = distinct_weekly(load(spark, data_dir, "dept_weekly")).select("store", "dept", "date", "weekly_sales")
+    return split_per_series(weekly, SERIES, ORDER, 0.2)
+
+
+def scaled_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-series chronological split, standard scaling fitted on all training rows and applied to both sides.
+    Train, test and the fitted statistics are written to separate folders; the labelled rows are returned."""
+    weekly = distinct_weekly(load(spark, data_dir, "dept_weekly")).select("store", "dept", "date", "weekly_sales")
+    labelled = materialized(split_per_series(weekly, SERIES, ORDER, 0.2))
+    scaler = fit_scaler(labelled.where(F.col("split") == "train").withColumnRenamed("weekly_sales", "scaled"),
+                        "standard", ["scaled"])
+    out = scaler.transform(labelled.withColumn("scaled", F.col("weekly_sales")), ["scaled"])
+    out = out.select("store", "dept", "date", "split", "weekly_sales", "scaled")
+    folder = output_dir(spark, "scaled_train_test", out_dir)
+    publish_as(scaler.to_frame(spark).coalesce(1), folder, "statistics")
+    train = publish_as(out.where(F.col("split") == "train"), folder, "train")
+    test = publish_as(out.where(F.col("split") == "test"), folder, "test")
+    return train.unionByName(test)
+
+
+def _weekly_flags(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
+    rows = materialized(load(spark, data_dir, "dept_weekly").select("store", "dept", "date", "weekly_sales"))
+    bounds = outliers.fit_bounds(rows, "weekly_sales", method)
+    return rows.withColumn("is_outlier", outliers.outlier_flag("weekly_sales", bounds))
+
+
+def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekly row flagged when its sales lie outside 1.5 IQR of the exact quartiles."""
+    return _weekly_flags(spark, data_dir, "iqr")
+
+
+def outliers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weekly row flagged when its sales lie more than 3 sample deviations from the mean."""
+    return _weekly_flags(spark, data_dir, "zscore")
+
+
+def outliers_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales clamped to the mean plus or minus three sample deviations."""
+    rows = materialized(_weekly_rows(spark, data_dir).select("store", "dept", "date", "weekly_sales"))
+    return outliers.treat_outliers(rows, "weekly_sales", outliers.fit_bounds(rows, "weekly_sales", "zscore"), "cap")
+
+
+def outliers_iqr_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+    """Weekly rows flagged with quartiles from a mergeable sketch (rank error ``rank_error``): one aggregation
+    job, for columns too large for exact quantiles. The quartiles used are reported on every row."""
+    rows = load(spark, data_dir, "dept_weekly").select("store", "dept", "date", "weekly_sales")
+    q = approx_quantiles(rows, ["weekly_sales"], [0.25, 0.75], rank_error).first()["q0"]
+    q1, q3 = (q if q else (None, None))
+    bounds = outliers.Bounds("iqr", None if q1 is None else q1 - 1.5 * (q3 - q1),
+                             None if q1 is None else q3 + 1.5 * (q3 - q1), q1=q1, q3=q3)
+    return rows.select("store", "dept", "date", "weekly_sales", F.lit(q1).cast("double").alias("q1"),
+                       F.lit(q3).cast("double").alias("q3"),
+                       outliers.outlier_flag("weekly_sales", bounds).alias("is_outlier"))
