@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfcast.plans import daily, quality, weekly
+from shelfcast.plans import daily, loading, quality, streams, weekly
 from shelfcast.plans.oracle import reference_sql
 from tests.support import assert_matches_sql
 
@@ -63,6 +63,23 @@ JOBS = {
     "missing_alerts": quality.missing_alerts,
     "duplicate_count": quality.duplicate_count,
     "numeric_ranges": quality.numeric_ranges,
+    "column_types": quality.column_types,
+    "load_sales": loading.load_sales,
+    "load_inventory": loading.load_inventory,
+    "load_products": loading.load_products,
+    "load_weekly_tables": loading.load_weekly_tables,
+    "scale_standard": weekly.scale_standard,
+    "scale_minmax": weekly.scale_minmax,
+    "scale_transform": weekly.scale_transform,
+    "scale_inverse": weekly.scale_inverse,
+    "scaler_statistics": weekly.scaler_statistics,
+    "outliers_iqr": weekly.outliers_iqr,
+    "outliers_zscore": weekly.outliers_zscore,
+    "outliers_cap": weekly.outliers_cap,
+    "ingest_daily_sales_stream": streams.ingest_daily_sales_stream,
+    "ingest_stock_stream": streams.ingest_stock_stream,
+    "stream_daily_features": streams.stream_daily_features,
+    "stream_quality_monitor": streams.stream_quality_monitor,
 }
 
 WHOLE_TABLE = {"lag_features_table_order", "rolling_features_table_order", "rolling_trend_table_order",
