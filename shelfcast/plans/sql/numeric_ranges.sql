@@ -4,5 +4,5 @@ SELECT 'store' AS column_name, CAST(min(store) AS DOUBLE) AS min_value, CAST(max
 UNION ALL
 SELECT 'dept', min(dept), max(dept), avg(dept), stddev_samp(dept) FROM dept_weekly
 UNION ALL
-SELECT 'weekly_sales', min(CASE WHEN isnan(weekly_sales) THEN NULL ELSE weekly_sales END), max(CASE WHEN isnan(weekly_sales) THEN NULL ELSE weekly_sales END), avg(CASE WHEN isnan(weekly_sales) THEN NULL ELSE weekly_sales END), stddev_samp(CASE WHEN isnan(weekly_sales) THEN NULL ELSE weekly_sales END)
+SELECT 'weekly_sales', min(CASE WHEN isnan(CAST(CAST(weekly_sales AS VARCHAR) AS DOUBLE)) THEN NULL ELSE weekly_sales END), max(CASE WHEN isnan(CAST(CAST(weekly_sales AS VARCHAR) AS DOUBLE)) THEN NULL ELSE weekly_sales END), avg(CASE WHEN isnan(CAST(CAST(weekly_sales AS VARCHAR) AS DOUBLE)) THEN NULL ELSE weekly_sales END), stddev_samp(CASE WHEN isnan(CAST(CAST(weekly_sales AS VARCHAR) AS DOUBLE)) THEN NULL ELSE weekly_sales END)
 FROM dept_weekly

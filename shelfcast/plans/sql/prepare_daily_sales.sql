@@ -2,8 +2,8 @@
 -- rows, plus calendar and weekend columns.
 WITH j AS (
     SELECT s.store_id, s.product_id, CAST(CASE WHEN regexp_full_match(s.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(s.date, '%Y-%m-%d') END AS DATE) AS date, CAST(s.units_sold AS DOUBLE) AS units_sold,
-           CASE WHEN isnan(s.revenue) THEN NULL ELSE s.revenue END AS revenue, CASE WHEN isnan(s.unit_price) THEN NULL ELSE s.unit_price END AS unit_price, s.on_promo, s.loaded_at, p.product_name,
-           p.category, p.subcategory, p.brand, CAST(p.pack_size AS DOUBLE) AS pack_size, CASE WHEN isnan(p.base_price) THEN NULL ELSE p.base_price END AS base_price,
+           CASE WHEN isnan(CAST(CAST(s.revenue AS VARCHAR) AS DOUBLE)) THEN NULL ELSE s.revenue END AS revenue, CASE WHEN isnan(CAST(CAST(s.unit_price AS VARCHAR) AS DOUBLE)) THEN NULL ELSE s.unit_price END AS unit_price, s.on_promo, s.loaded_at, p.product_name,
+           p.category, p.subcategory, p.brand, CAST(p.pack_size AS DOUBLE) AS pack_size, CASE WHEN isnan(CAST(CAST(p.base_price AS VARCHAR) AS DOUBLE)) THEN NULL ELSE p.base_price END AS base_price,
            p.updated_at
     FROM store_product_daily s LEFT JOIN product_catalog p ON p.product_id IS NOT DISTINCT FROM s.product_id
     WHERE s.date IS NULL OR CAST(CASE WHEN regexp_full_match(s.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(s.date, '%Y-%m-%d') END AS DATE) IS NOT NULL

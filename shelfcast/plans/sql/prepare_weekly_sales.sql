@@ -1,11 +1,11 @@
 -- Weekly sales with store conditions and attributes, markdowns zero-filled, every other gap filled down the
 -- whole table ordered by store, dept, date (nearest earlier value, else nearest later), plus calendar columns.
 WITH j AS (
-    SELECT w.store, w.dept, CAST(CASE WHEN regexp_full_match(w.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(w.date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(w.weekly_sales) THEN NULL ELSE w.weekly_sales END AS weekly_sales, w.is_holiday,
-           CASE WHEN isnan(f.temperature) THEN NULL ELSE f.temperature END AS temperature, CASE WHEN isnan(f.fuel_price) THEN NULL ELSE f.fuel_price END AS fuel_price,
-           coalesce(CASE WHEN isnan(f.markdown1) THEN NULL ELSE f.markdown1 END, 0.0) AS markdown1, coalesce(CASE WHEN isnan(f.markdown2) THEN NULL ELSE f.markdown2 END, 0.0) AS markdown2,
-           coalesce(CASE WHEN isnan(f.markdown3) THEN NULL ELSE f.markdown3 END, 0.0) AS markdown3, coalesce(CASE WHEN isnan(f.markdown4) THEN NULL ELSE f.markdown4 END, 0.0) AS markdown4,
-           coalesce(CASE WHEN isnan(f.markdown5) THEN NULL ELSE f.markdown5 END, 0.0) AS markdown5, CASE WHEN isnan(f.cpi) THEN NULL ELSE f.cpi END AS cpi, CASE WHEN isnan(f.unemployment) THEN NULL ELSE f.unemployment END AS unemployment,
+    SELECT w.store, w.dept, CAST(CASE WHEN regexp_full_match(w.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(w.date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(CAST(CAST(w.weekly_sales AS VARCHAR) AS DOUBLE)) THEN NULL ELSE w.weekly_sales END AS weekly_sales, w.is_holiday,
+           CASE WHEN isnan(CAST(CAST(f.temperature AS VARCHAR) AS DOUBLE)) THEN NULL ELSE f.temperature END AS temperature, CASE WHEN isnan(CAST(CAST(f.fuel_price AS VARCHAR) AS DOUBLE)) THEN NULL ELSE f.fuel_price END AS fuel_price,
+           coalesce(CASE WHEN isnan(CAST(CAST(f.markdown1 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE f.markdown1 END, 0.0) AS markdown1, coalesce(CASE WHEN isnan(CAST(CAST(f.markdown2 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE f.markdown2 END, 0.0) AS markdown2,
+           coalesce(CASE WHEN isnan(CAST(CAST(f.markdown3 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE f.markdown3 END, 0.0) AS markdown3, coalesce(CASE WHEN isnan(CAST(CAST(f.markdown4 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE f.markdown4 END, 0.0) AS markdown4,
+           coalesce(CASE WHEN isnan(CAST(CAST(f.markdown5 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE f.markdown5 END, 0.0) AS markdown5, CASE WHEN isnan(CAST(CAST(f.cpi AS VARCHAR) AS DOUBLE)) THEN NULL ELSE f.cpi END AS cpi, CASE WHEN isnan(CAST(CAST(f.unemployment AS VARCHAR) AS DOUBLE)) THEN NULL ELSE f.unemployment END AS unemployment,
            f.is_holiday AS is_holiday_features, p.type, p.size
     FROM dept_weekly w
     LEFT JOIN store_weekly_features f ON f.store IS NOT DISTINCT FROM w.store AND CAST(CASE WHEN regexp_full_match(f.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(f.date, '%Y-%m-%d') END AS DATE) IS NOT DISTINCT FROM CAST(CASE WHEN regexp_full_match(w.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(w.date, '%Y-%m-%d') END AS DATE)

@@ -1,5 +1,5 @@
 -- Trailing 7, 14 and 30-row statistics of weekly sales down the whole table ordered by store, dept, date.
-WITH w AS (SELECT DISTINCT store, dept, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(weekly_sales) THEN NULL ELSE weekly_sales END AS weekly_sales FROM dept_weekly)
+WITH w AS (SELECT DISTINCT store, dept, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(CAST(CAST(weekly_sales AS VARCHAR) AS DOUBLE)) THEN NULL ELSE weekly_sales END AS weekly_sales FROM dept_weekly)
 SELECT store, dept, date, weekly_sales,
        avg(weekly_sales) OVER f7 AS mean_7, stddev_samp(weekly_sales) OVER f7 AS std_7,
        min(weekly_sales) OVER f7 AS min_7, max(weekly_sales) OVER f7 AS max_7,

@@ -1,11 +1,11 @@
 -- Per-series weekly features: deduplicated sales joined to the store-week and store attributes, markdowns
 -- zero-filled, gaps filled within each (store, dept) series, then lags, rolling mean and deviation, a 30-row
 -- trend of the filled sales and calendar columns.
-WITH w AS (SELECT DISTINCT store, dept, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(weekly_sales) THEN NULL ELSE weekly_sales END AS weekly_sales FROM dept_weekly),
+WITH w AS (SELECT DISTINCT store, dept, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(CAST(CAST(weekly_sales AS VARCHAR) AS DOUBLE)) THEN NULL ELSE weekly_sales END AS weekly_sales FROM dept_weekly),
 f AS (
-    SELECT DISTINCT store, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature, CASE WHEN isnan(fuel_price) THEN NULL ELSE fuel_price END AS fuel_price,
-           CASE WHEN isnan(markdown1) THEN NULL ELSE markdown1 END AS markdown1, CASE WHEN isnan(markdown2) THEN NULL ELSE markdown2 END AS markdown2, CASE WHEN isnan(markdown3) THEN NULL ELSE markdown3 END AS markdown3,
-           CASE WHEN isnan(markdown4) THEN NULL ELSE markdown4 END AS markdown4, CASE WHEN isnan(markdown5) THEN NULL ELSE markdown5 END AS markdown5, CASE WHEN isnan(cpi) THEN NULL ELSE cpi END AS cpi, CASE WHEN isnan(unemployment) THEN NULL ELSE unemployment END AS unemployment
+    SELECT DISTINCT store, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(CAST(CAST(temperature AS VARCHAR) AS DOUBLE)) THEN NULL ELSE temperature END AS temperature, CASE WHEN isnan(CAST(CAST(fuel_price AS VARCHAR) AS DOUBLE)) THEN NULL ELSE fuel_price END AS fuel_price,
+           CASE WHEN isnan(CAST(CAST(markdown1 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE markdown1 END AS markdown1, CASE WHEN isnan(CAST(CAST(markdown2 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE markdown2 END AS markdown2, CASE WHEN isnan(CAST(CAST(markdown3 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE markdown3 END AS markdown3,
+           CASE WHEN isnan(CAST(CAST(markdown4 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE markdown4 END AS markdown4, CASE WHEN isnan(CAST(CAST(markdown5 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE markdown5 END AS markdown5, CASE WHEN isnan(CAST(CAST(cpi AS VARCHAR) AS DOUBLE)) THEN NULL ELSE cpi END AS cpi, CASE WHEN isnan(CAST(CAST(unemployment AS VARCHAR) AS DOUBLE)) THEN NULL ELSE unemployment END AS unemployment
     FROM store_weekly_features
 ),
 j AS (

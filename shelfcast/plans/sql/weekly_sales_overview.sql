@@ -4,14 +4,14 @@ WITH weekly AS (
     SELECT DISTINCT store, dept,
            CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                      THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date,
-           CASE WHEN isnan(weekly_sales) THEN NULL ELSE weekly_sales END AS weekly_sales
+           CASE WHEN isnan(CAST(CAST(weekly_sales AS VARCHAR) AS DOUBLE)) THEN NULL ELSE weekly_sales END AS weekly_sales
     FROM dept_weekly
 ),
 store_week AS (
     SELECT DISTINCT store,
            CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                      THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date,
-           CASE WHEN isnan(markdown1) THEN NULL ELSE markdown1 END AS markdown1
+           CASE WHEN isnan(CAST(CAST(markdown1 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE markdown1 END AS markdown1
     FROM store_weekly_features
 )
 SELECT w.store, w.dept, w.date, w.weekly_sales, p.type,

@@ -1,6 +1,6 @@
 -- Per (store, dept): 30 rows of [sales, temperature, first markdown] as input and the next 7 as target.
-WITH w AS (SELECT DISTINCT store, dept, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(weekly_sales) THEN NULL ELSE weekly_sales END AS weekly_sales FROM dept_weekly),
-f AS (SELECT DISTINCT store, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature, CASE WHEN isnan(markdown1) THEN NULL ELSE markdown1 END AS markdown1
+WITH w AS (SELECT DISTINCT store, dept, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(CAST(CAST(weekly_sales AS VARCHAR) AS DOUBLE)) THEN NULL ELSE weekly_sales END AS weekly_sales FROM dept_weekly),
+f AS (SELECT DISTINCT store, CAST(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(date, '%Y-%m-%d') END AS DATE) AS date, CASE WHEN isnan(CAST(CAST(temperature AS VARCHAR) AS DOUBLE)) THEN NULL ELSE temperature END AS temperature, CASE WHEN isnan(CAST(CAST(markdown1 AS VARCHAR) AS DOUBLE)) THEN NULL ELSE markdown1 END AS markdown1
       FROM store_weekly_features),
 j AS (
     SELECT w.store, w.dept, w.date, [w.weekly_sales, f.temperature, coalesce(f.markdown1, 0.0)] AS v
