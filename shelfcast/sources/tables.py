@@ -50,8 +50,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     probes = []
     for c in cleaned.columns:
         col = F.col(f"`{c}`")
-        probes.append(F.count_if(col.isNotNull() & F.try_cast(col, "bigint").isNull()).alias(f"{c}__notlong"))
-        probes.append(F.count_if(col.isNotNull() & F.try_cast(col, "double").isNull()).alias(f"{c}__notdouble"))
+        probes.append(F.count_if(col.isNotNull() & col.try_cast("bigint").isNull()).alias(f"{c}__notlong"))
+        probes.append(F.count_if(col.isNotNull() & col.try_cast("double").isNull()).alias(f"{c}__notdouble"))
     counts = cleaned.agg(*probes).first() if probes else None
     out = []
     for c in cleaned.columns:
