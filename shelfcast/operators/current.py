@@ -61,7 +61,7 @@ def current_rows(raw: DataFrame, key: Sequence[str] = SALES_KEY, series: Sequenc
     Rows whose date text is not a valid ISO day are left out, NaN becomes NULL in floating columns, and per key the
     row with the latest ``version`` is kept. The result is clustered by ``series`` and sorted by date within it.
     """
-    valid = raw.where(parse_iso_date("date").isNotNull()).withColumn("date", parse_iso_date("date"))
+    valid = raw.withColumn("date", parse_iso_date("date")).where(F.col("date").isNotNull())
     valid = valid.select(*[
         nan_to_null(f.name, f.dataType).alias(f.name) for f in valid.schema.fields
     ])

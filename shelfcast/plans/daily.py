@@ -21,14 +21,14 @@ from shelfcast.functions.dates import (
     parse_iso_date,
     weekend_flag,
 )
-from shelfcast.functions.values import nan_to_null_all
+from shelfcast.functions.values import nan_to_null, nan_to_null_all
 from shelfcast.operators import outliers, series
 from shelfcast.operators.current import current_sales, current_stock, latest_products, merge_latest
 from shelfcast.operators.features import interaction_features as add_interactions
 from shelfcast.operators.features import select_numeric as numeric_only
 from shelfcast.operators.fill import fill_mean as mean_fill
 from shelfcast.operators.joins import enrich
-from shelfcast.operators.quantiles import approx_quantiles
+from shelfcast.operators.quantiles import approx_quantiles, column_quantiles
 from shelfcast.operators.scaling import fit_scaler
 from shelfcast.operators.splitting import split_whole_table
 from shelfcast.plans.common import load, materialized, output_dir, publish, publish_as
@@ -128,15 +128,31 @@ def outliers_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sales measure: exact quartile fences, mean and deviation, and how many values each rule flags."""
+    """Per sales measure: exact quartile fences, mean and deviation, and how many values each rule flags.
+
+    All three measures share each pass: one sketch pass and one bracket pass for the exact quartiles, one pass for
+    means and deviations, and one pass counting both rules' flags.
+    """
     cur = materialized(sales(spark, data_dir).select(*MEASURES))
+    quartiles = column_quantiles(cur, list(MEASURES), [0.25, 0.75])
+    moments = cur.agg(*[e for i, c in enumerate(MEASURES) for e in (
+        F.avg(nan_to_null(c)).alias(f"m{i}"), F.stddev_samp(nan_to_null(c)).alias(f"s{i}"))]).first()
+    bounds = {}
+    for i, c in enumerate(MEASURES):
+        n, (q1, q3) = quartiles[c]
+        iqr = outliers.Bounds("iqr", None if q1 is None else q1 - 1.5 * (q3 - q1),
+                              None if q1 is None else q3 + 1.5 * (q3 - q1), n, q1, q3)
+        m, sd = moments[f"m{i}"], moments[f"s{i}"]
+        z = outliers.Bounds("zscore", None if not sd else m - 3 * sd, None if not sd else m + 3 * sd, n,
+                            mean=m, std=sd)
+        bounds[c] = (iqr, z)
+    flags = cur.agg(*[e for i, c in enumerate(MEASURES) for e in (
+        F.count_if(outliers.outlier_flag(c, bounds[c][0])).alias(f"i{i}"),
+        F.count_if(outliers.outlier_flag(c, bounds[c][1])).alias(f"z{i}"))]).first()
     rows = []
-    for c in MEASURES:
-        iqr = outliers.iqr_bounds(cur, c)
-        z = outliers.zscore_bounds(cur, c)
-        flags = cur.agg(F.count_if(outliers.outlier_flag(c, iqr)).alias("i"),
-                        F.count_if(outliers.outlier_flag(c, z)).alias("z")).first()
-        rows.append((c, iqr.n, iqr.q1, iqr.q3, iqr.lower, iqr.upper, flags["i"], z.mean, z.std, flags["z"]))
+    for i, c in enumerate(MEASURES):
+        iqr, z = bounds[c]
+        rows.append((c, iqr.n, iqr.q1, iqr.q3, iqr.lower, iqr.upper, flags[f"i{i}"], z.mean, z.std, flags[f"z{i}"]))
     return spark.createDataFrame(
         rows, "column_name STRING, n BIGINT, q1 DOUBLE, q3 DOUBLE, lower_fence DOUBLE, upper_fence DOUBLE, "
               "iqr_outliers BIGINT, mean DOUBLE, std DOUBLE, zscore_outliers BIGINT")
