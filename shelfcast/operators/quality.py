@@ -10,6 +10,7 @@ A value is missing when it is NULL, or NaN in a floating column. Empty text is n
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,9 +93,15 @@ def column_types(df: DataFrame) -> DataFrame:
 
 
 def quality_report(df: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Profile plus a missing-share alert and the table's duplicate-row count on every row."""
-    _, stats = column_stats(df)
-    dups = duplicate_rows(df)
+    """Profile plus a missing-share alert and the table's duplicate-row count on every row.
+
+    The column statistics and the duplicate count are independent jobs and are submitted together.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        stats_job = pool.submit(column_stats, df)
+        dups_job = pool.submit(duplicate_rows, df)
+        _, stats = stats_job.result()
+        dups = dups_job.result()
     out = [(s["column_name"], s["data_type"], s["non_missing"], s["missing_pct"],
             bool(s["missing_pct"] is not None and s["missing_pct"] > threshold), s["min_value"], s["max_value"],
             s["mean_value"], s["std_value"], dups) for s in stats]
@@ -103,12 +110,18 @@ def quality_report(df: DataFrame, threshold: float = 0.5) -> DataFrame:
              "min_value DOUBLE, max_value DOUBLE, mean_value DOUBLE, std_value DOUBLE, duplicate_rows BIGINT")
 
 
-def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Column profiles of several tables, with each table's duplicate-row count."""
+def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], parallel_jobs: int = 4) -> DataFrame:
+    """Column profiles of several tables, with each table's duplicate-row count.
+
+    The per-table jobs are independent; up to ``parallel_jobs`` of them are submitted at once so that small tables
+    do not leave the cluster idle between jobs.
+    """
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        stats_jobs = {name: pool.submit(column_stats, df) for name, df in tables.items()}
+        dup_jobs = {name: pool.submit(duplicate_rows, df) for name, df in tables.items()}
+        results = {name: (stats_jobs[name].result()[1], dup_jobs[name].result()) for name in tables}
     out = []
-    for name, df in tables.items():
-        _, stats = column_stats(df)
-        dups = duplicate_rows(df)
+    for name, (stats, dups) in results.items():
         out += [(name, s["column_name"], s["data_type"], s["non_missing"], s["missing_pct"], s["min_value"],
                  s["max_value"], s["mean_value"], s["std_value"], dups) for s in stats]
     return spark.createDataFrame(

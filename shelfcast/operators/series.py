@@ -142,13 +142,23 @@ def fill_gaps(df: DataFrame, columns: Sequence[str], order_by: Sequence[str] = (
     return table_order.fill_in_order(df, columns, order_by, forward=forward, backward=backward, **layout)
 
 
-def _sample_arrays(arr: Column, columns: Sequence[str], lookback: int, lookahead: int) -> tuple[Column, Column]:
-    def unwrap(part: Column) -> Column:
+def sample_exprs(w: WindowSpec, columns: Sequence[str], lookback: int, lookahead: int) -> dict[str, Column]:
+    """Inputs ``__x``, targets ``__y`` and a completeness flag for the sample starting at each row.
+
+    Each element is an offset (``lead``) into the following rows. Spark evaluates offsets in constant time per row,
+    whereas an aggregate over a moving frame (such as ``collect_list``) is rebuilt for every row. Missing values
+    stay in place.
+    """
+    span = lookback + lookahead
+
+    def at(k: int) -> Column:
         if len(columns) == 1:
-            return F.transform(part, lambda s: s["v0"])
-        return F.transform(part, lambda s: F.array(*[s[f"v{i}"] for i in range(len(columns))]))
+            return F.lead(_value(columns[0]), k).over(w)
+        return F.array(*[F.lead(_value(c), k).over(w) for c in columns])
 
-    return unwrap(F.slice(arr, 1, lookback)), unwrap(F.slice(arr, lookback + 1, lookahead))
+    return {"__x": F.array(*[at(k) for k in range(lookback)]),
+            "__y": F.array(*[at(k) for k in range(lookback, span)]),
+            "__complete": F.lead(F.lit(1), span - 1).over(w).isNotNull()}
 
 
 def supervised_samples(df: DataFrame, columns: Sequence[str], lookback: int = 30, lookahead: int = 7,
@@ -162,22 +172,17 @@ def supervised_samples(df: DataFrame, columns: Sequence[str], lookback: int = 30
     if lookback < 1 or lookahead < 1:
         raise ValueError("lookback and lookahead must be at least 1")
     span = lookback + lookahead
-    values = F.struct(*[_value(c).alias(f"v{i}") for i, c in enumerate(columns)])
-
-    def window_rows(w: WindowSpec) -> Column:
-        return F.collect_list(values).over(w.rowsBetween(Window.currentRow, span - 1))
-
     if partition_by:
         w = series_window(partition_by, order_by)
         keys = list(partition_by)
-        out = df.select(*keys, window_rows(w).alias("__arr"),
-                        (F.row_number().over(w) - 1).cast("long").alias("sample_index"))
+        exprs = sample_exprs(w, columns, lookback, lookahead)
+        out = df.select(*keys, (F.row_number().over(w) - 1).cast("long").alias("sample_index"),
+                        *[c.alias(n) for n, c in exprs.items()])
     else:
         keys = []
         needed = list(dict.fromkeys(list(order_by) + list(columns)))
         out = table_order.framed_features(
-            df.select(*needed), order_by, lambda w: {"__arr": window_rows(w)}, after=span - 1,
-            **layout).withColumn("sample_index", F.col(table_order.POS).cast("long"))
-    out = out.where(F.size("__arr") == span)
-    x, y = _sample_arrays(F.col("__arr"), columns, lookback, lookahead)
-    return out.select(*keys, "sample_index", x.alias("x"), y.alias("y"))
+            df.select(*needed), order_by, lambda w: sample_exprs(w, columns, lookback, lookahead),
+            after=span - 1, **layout).withColumn("sample_index", F.col(table_order.POS).cast("long"))
+    return out.where(F.col("__complete")).select(*keys, "sample_index", F.col("__x").alias("x"),
+                                                 F.col("__y").alias("y"))

@@ -18,8 +18,8 @@ exact:
 4. **Unbounded fills** need no copies: the last (first) non-missing value of every fine bucket comes out of the same
    counting pass, and each partition starts from the value carried in from the buckets before (after) it.
 
-The input is evaluated several times (sample, counts, main pass), so it is checkpointed to the shared folder first
-unless the caller says it is a cheap scan.
+The input is evaluated several times (sample, counts, main pass), so it is first written as a Parquet table in the
+shared folder, unless the caller says it is a cheap scan.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.session import shared_folder
+from shelfcast.session import new_output_dir
 
 BUCKET = "__bucket"
 PART = "__part"
@@ -111,8 +111,9 @@ class TableOrder:
         self.oversample = oversample
         self.seed = seed
         if materialize:
-            shared_folder(self.spark)
-            df = df.checkpoint(eager=True)
+            path = new_output_dir(self.spark, "ordered-input")
+            df.write.parquet(path)
+            df = self.spark.read.parquet(path)
         self.df = df
         dtypes = {f.name: f.dataType for f in df.schema.fields}
         self.key_cols = [(F.col(c), dtypes[c]) for c in self.order_by]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import new_output_dir, shared_folder
+from shelfcast.session import new_output_dir
 from shelfcast.sources.tables import read_table
 
 
@@ -29,9 +29,11 @@ def publish_as(df: DataFrame, folder: str, name: str) -> DataFrame:
     return publish(df, os.path.join(folder, name))
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared folder: for inputs that several jobs read (fitting statistics, then
-    applying them), so an expensive lineage such as a dedup shuffle runs once and a lost executor does not rerun it.
+def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` written once as a Parquet table in the shared folder and read back.
+
+    For inputs that several jobs read (fit statistics, then apply them): an expensive lineage such as a dedup
+    shuffle runs once, a lost executor later re-reads files instead of rerunning it, and each later pass reads only
+    the columns it needs.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return publish(df, new_output_dir(df.sparkSession, name))
