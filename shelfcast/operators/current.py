@@ -3,18 +3,18 @@
 Both daily feeds deliver corrections as new rows that repeat the business key with a later ``loaded_at``, plus exact
 repeats. The current view keeps, per key, the row with the greatest version.
 
-The selection is a window partitioned by the *series* columns (a prefix of the key), ordered by the rest of the key
-and then by version, newest first. Partitioning by the series rather than the full key costs nothing extra and leaves
-the result hash-partitioned by series and sorted by (series, date), which is exactly what the per-series lag and
-rolling windows that usually follow require. Catalyst then plans the dedup and all feature windows over a single
-Exchange and a single Sort.
+The selection is a grouping on the key with ``max_by(column, version)`` for every other column. Those aggregates
+have fixed-size buffers, so Spark runs them as a hash aggregation with a partial (map-side) step before the shuffle:
+however many copies or corrections one key has, and even if one group of copies holds a large share of all rows,
+each map task sends at most one row per key. Per-series windows that follow need their own shuffle by series,
+which is then free of repeated rows and bounded by the number of days in a series.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_iso_date
@@ -24,29 +24,21 @@ SALES_KEY = ("store_id", "product_id", "date")
 SERIES = ("store_id", "product_id")
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], version: str | None,
-                   cluster_by: Sequence[str] | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, key: Sequence[str], version: str | None) -> DataFrame:
     """One row per ``key``: the one with the greatest ``version``. NULL key values form one group.
 
-    Rows that tie on (key, version) must be identical copies, since either may be kept; with ``version=None`` all
-    rows of a key must be copies. ``cluster_by`` is a prefix of ``key`` used as the window partition; it defaults to
-    the whole key.
+    Rows that tie on (key, version) must be identical copies, since the values may come from any of them; with
+    ``version=None`` all rows of a key must be copies. Column order is kept.
     """
     key = list(key)
-    cluster = list(cluster_by) if cluster_by else key
-    rest = [k for k in key if k not in cluster]
-    order = [F.col(k).asc_nulls_last() for k in rest]
-    if version is not None:
-        order.append(F.col(version).desc_nulls_last())
-    if not order:
-        order = [F.lit(0)]
-    w = Window.partitionBy(*cluster).orderBy(*order)
-    if rest:
-        prev = F.lag(F.struct(*[F.col(k) for k in rest]), 1).over(w)
-        keep = (F.row_number().over(w) == 1) | ~prev.eqNullSafe(F.struct(*[F.col(k) for k in rest]))
+    others = [c for c in df.columns if c not in key and c != version]
+    if version is None:
+        aggs = [F.first(F.col(c)).alias(c) for c in others]
     else:
-        keep = F.row_number().over(w) == 1
-    return df.withColumn("__keep", keep).where(F.col("__keep")).drop("__keep")
+        aggs = [F.max_by(F.col(c), F.col(version)).alias(c) for c in others] + [F.max(version).alias(version)]
+    if not aggs:
+        return df.select(*key).distinct().select(*df.columns)
+    return df.groupBy(*key).agg(*aggs).select(*df.columns)
 
 
 def with_parsed_date(df: DataFrame, text_col: str = "date") -> DataFrame:
@@ -54,18 +46,17 @@ def with_parsed_date(df: DataFrame, text_col: str = "date") -> DataFrame:
     return df.withColumn(text_col, parse_iso_date(text_col))
 
 
-def current_rows(raw: DataFrame, key: Sequence[str] = SALES_KEY, series: Sequence[str] = SERIES,
-                 version: str = "loaded_at") -> DataFrame:
+def current_rows(raw: DataFrame, key: Sequence[str] = SALES_KEY, version: str = "loaded_at") -> DataFrame:
     """The current version of each keyed row of a feed whose dates are ISO text.
 
     Rows whose date text is not a valid ISO day are left out, NaN becomes NULL in floating columns, and per key the
-    row with the latest ``version`` is kept. The result is clustered by ``series`` and sorted by date within it.
+    row with the latest ``version`` is kept.
     """
     valid = raw.withColumn("date", parse_iso_date("date")).where(F.col("date").isNotNull())
     valid = valid.select(*[
         nan_to_null(f.name, f.dataType).alias(f.name) for f in valid.schema.fields
     ])
-    return latest_per_key(valid, key, version, cluster_by=series)
+    return latest_per_key(valid, key, version)
 
 
 def current_sales(raw_sales: DataFrame) -> DataFrame:
@@ -87,12 +78,11 @@ def latest_products(catalog: DataFrame) -> DataFrame:
 def distinct_weekly(raw_weekly: DataFrame) -> DataFrame:
     """Weekly sales with exact repeats once, date parsed, NaN sales as NULL.
 
-    Rows that share (store, dept, date) are exact copies, so one row per key is kept. The window is clustered by
-    the (store, dept) series, which the per-series features that follow reuse without another shuffle.
+    Rows that share (store, dept, date) are exact copies, so one row per key is kept, with map-side combining.
     """
     parsed = raw_weekly.withColumn("date", parse_iso_date("date")).withColumn(
         "weekly_sales", nan_to_null("weekly_sales"))
-    return latest_per_key(parsed, ["store", "dept", "date"], None, cluster_by=["store", "dept"])
+    return latest_per_key(parsed, ["store", "dept", "date"], None)
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame, key: Sequence[str], version: str) -> DataFrame:

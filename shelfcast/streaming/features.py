@@ -75,4 +75,4 @@ def feature_table(spark: SparkSession, target: str) -> DataFrame | None:
     log = read_log(spark, os.path.join(target, FEATURES))
     if log is None:
         return None
-    return latest_per_key(log, list(SALES_KEY), BATCH, cluster_by=list(SERIES)).drop(BATCH)
+    return latest_per_key(log, list(SALES_KEY), BATCH).drop(BATCH)

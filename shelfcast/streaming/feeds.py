@@ -8,7 +8,7 @@ is lost or counted twice across stops and restarts.
 
 The loaded rows form a change log. The *current* table is the log reduced to the latest ``loaded_at`` per key, which
 is independent of arrival order: a late row or a correction wins whenever it arrives, and an exact repeat changes
-nothing. Reading the current table is one window over the log, clustered by series; :func:`compact` writes that
+nothing. Reading the current table is one aggregation over the log with map-side combining; :func:`compact` writes that
 reduction as a snapshot so later reads start from it plus the batches that came after.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.dates import is_iso_date_text, parse_iso_date
 from shelfcast.functions.values import nan_to_null_all
-from shelfcast.operators.current import SALES_KEY, SERIES, latest_per_key
+from shelfcast.operators.current import SALES_KEY, latest_per_key
 
 BATCH = "batch_id"
 CHANGES = "changes"
@@ -100,7 +100,7 @@ def _latest_snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None
 
 
 def current_table(spark: SparkSession, target: str, schema: T.StructType, key: Sequence[str] = SALES_KEY,
-                  version: str = "loaded_at", series: Sequence[str] = SERIES) -> DataFrame:
+                  version: str = "loaded_at") -> DataFrame:
     """The current rows: per key, the loaded row with the latest ``version`` over the snapshot and later batches."""
     typed = T.StructType([T.StructField(f.name, T.DateType() if f.name == "date" else f.dataType, True)
                           for f in schema.fields])
@@ -108,7 +108,7 @@ def current_table(spark: SparkSession, target: str, schema: T.StructType, key: S
     changes = read_log(spark, os.path.join(target, CHANGES), typed, after=upto).drop(BATCH)
     if snapshot is not None:
         changes = snapshot.select(*typed.names).unionByName(changes)
-    return latest_per_key(changes, key, version, cluster_by=series)
+    return latest_per_key(changes, key, version)
 
 
 def compact(spark: SparkSession, target: str, schema: T.StructType, **current) -> str:

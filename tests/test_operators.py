@@ -202,7 +202,7 @@ def test_latest_per_key_and_merge(spark):
         (1, None, "2024-01-01", 1, 10), (1, None, "2024-01-01", 2, 20), (1, None, "2024-01-01", 2, 20),
         (1, 7, "2024-01-01", 1, 30), (2, 7, "2024-01-02", 5, 40)],
         "s INT, p INT, d STRING, v INT, x INT")
-    out = latest_per_key(df, ["s", "p", "d"], "v", cluster_by=["s", "p"])
+    out = latest_per_key(df, ["s", "p", "d"], "v")
     def rows(frame):
         return sorted(((r["s"], -1 if r["p"] is None else r["p"], r["d"], r["v"], r["x"]) for r in frame.collect()))
 

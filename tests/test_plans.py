@@ -26,9 +26,11 @@ def test_whole_table_jobs_avoid_single_partition(spark, sf):
         assert "SinglePartition" not in text
 
 
-def test_series_features_share_one_shuffle(spark, sf):
+def test_dedup_combines_map_side_and_features_share_one_shuffle(spark, sf):
     text = plan(daily.rolling_features(spark, sf))
-    assert text.count("Exchange hashpartitioning") == 1
+    assert "partial_max_by" in text
+    assert text.count("Exchange hashpartitioning") == 2
+    assert text.count("Window [") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf):
