@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import calendar_columns, parse_iso_date
 from shelfcast.functions.values import nan_to_null
 from shelfcast.operators import outliers, series
+from shelfcast.operators.copies import collapse_copies, expand_copies
 from shelfcast.operators.current import distinct_weekly, latest_per_key
 from shelfcast.operators.fill import MARKDOWNS, fill_markdowns
 from shelfcast.operators.joins import enrich
@@ -145,12 +146,19 @@ def _enriched_weekly(spark: SparkSession, data_dir: str, facts: DataFrame) -> Da
 def prepare_weekly_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None, **layout) -> DataFrame:
     """Weekly sales enriched with store conditions and attributes, markdowns zero-filled, every other gap filled
     down the whole (store, dept, date)-ordered table (forward, then backward), plus calendar columns. Written as a
-    table."""
+    table.
+
+    Repeated rows are kept in the output. Copies of a row fill identically, so the fill runs over distinct rows with
+    a copy count and the copies are generated again afterwards: a heavily repeated row never piles up in the one
+    range bucket its key belongs to.
+    """
     facts = _parsed_weekly(spark, data_dir)
     enriched = fill_markdowns(_enriched_weekly(spark, data_dir, facts))
     enriched = enriched.select(*[nan_to_null(f.name, f.dataType).alias(f.name) for f in enriched.schema.fields])
     to_fill = [c for c in enriched.columns if c not in TABLE_ORDER and c not in MARKDOWNS]
-    filled = series.fill_gaps(enriched, to_fill, TABLE_ORDER, (), forward=True, backward=True, **layout)
+    counted = collapse_copies(enriched)
+    filled = series.fill_gaps(counted, to_fill, TABLE_ORDER, (), forward=True, backward=True, **layout)
+    filled = expand_copies(filled)
     out = filled.select("*", *[c.alias(n) for n, c in calendar_columns("date").items()])
     return publish(out, output_dir(spark, "prepare_weekly_sales", out_dir))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_columns, is_iso_date_text, parse_iso_date, weekend_flag
 from shelfcast.operators import outliers, quality, series, splitting
+from shelfcast.operators.copies import collapse_copies, expand_copies
 from shelfcast.operators.current import latest_per_key, merge_latest
 from shelfcast.operators.features import interaction_features
 from shelfcast.operators.fill import fill_markdowns, fill_mean
@@ -278,3 +279,13 @@ def test_interactions_chain_and_skip(spark):
     assert (rows[0]["u_x_p"], rows[0]["promo_x_u"], rows[0]["u_x_p_x_promo"]) == (3.0, 2, 3.0)
     assert rows[1]["u_x_p"] is None and rows[1]["promo_x_u"] == 0
     assert rows[2]["u_x_p"] is None and rows[2]["promo_x_u"] is None
+
+
+def test_copies_collapse_and_expand_round_trip(spark):
+    rows = [(1, None)] * 7 + [(2, 3.0)] * 2 + [(None, None)]
+    df = spark.createDataFrame(rows, "a INT, b DOUBLE")
+    counted = collapse_copies(df)
+    assert counted.count() == 3
+    for chunk in (1, 3, 100):
+        back = expand_copies(counted, chunk_rows=chunk)
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
