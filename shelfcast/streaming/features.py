@@ -4,8 +4,9 @@ Each micro-batch is first loaded into the change log (see :mod:`shelfcast.stream
 touches, (store_id, product_id) pairs, are the only ones whose features can change: a late row or a correction
 alters its own row's features and those of the rows after it in the same series, never another series. So the
 batch recomputes exactly those series from the current table (a semi-join with the touched keys, which adaptive
-execution broadcasts when the key set is small) and writes the fresh rows under its batch id. The feature table is
-the newest version of each row over all batches.
+execution broadcasts when the key set is small) and writes the fresh rows under its batch id. The change log is laid
+out by a hash bucket of the series, so the batch reads only the buckets it touched (at most 64 bucket ids reach the
+driver). The feature table is the newest version of each row over all batches.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ from shelfcast.operators import series
 from shelfcast.operators.current import SALES_KEY, SERIES, latest_per_key
 from shelfcast.streaming.feeds import (
     BATCH,
-    CHANGES,
     QUARANTINE,
     current_table,
     read_feed,
     read_log,
     run_stream,
+    series_bucket,
     split_batch,
     write_batch,
+    write_changes,
 )
 
 FEATURES = "features"
@@ -54,10 +56,11 @@ def maintain_features(spark: SparkSession, source: str, target: str, schema: T.S
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good, bad = split_batch(batch)
-        write_batch(good, os.path.join(target, CHANGES), batch_id)
+        write_changes(good, target, batch_id)
         write_batch(bad, os.path.join(target, QUARANTINE), batch_id)
         touched = good.select(*SERIES).distinct()
-        cur = current_table(spark, target, schema)
+        buckets = [r[0] for r in good.select(series_bucket().alias("b")).distinct().collect()]
+        cur = current_table(spark, target, schema, buckets=buckets)
         cond = None
         for k in SERIES:
             term = cur[k].eqNullSafe(touched[k])

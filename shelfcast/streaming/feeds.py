@@ -31,6 +31,13 @@ BATCH = "batch_id"
 CHANGES = "changes"
 QUARANTINE = "quarantine"
 SNAPSHOTS = "snapshots"
+BUCKET = "series_bucket"
+SERIES_BUCKETS = 64
+
+
+def series_bucket(columns: Sequence[str] = ("store_id", "product_id"), buckets: int = SERIES_BUCKETS):
+    """A stable hash bucket of the series key; the change log is laid out by it so a reader can prune."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, file_glob: str | None = None,
@@ -54,9 +61,17 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows to ``folder/batch_id=<id>``, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(os.path.join(folder, f"{BATCH}={batch_id}"))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(os.path.join(folder, f"{BATCH}={batch_id}"))
+
+
+def write_changes(good: DataFrame, target: str, batch_id: int) -> None:
+    """Append one batch's loadable rows to the change log, laid out by series bucket."""
+    write_batch(good.withColumn(BUCKET, series_bucket()), os.path.join(target, CHANGES), batch_id, BUCKET)
 
 
 def _missing_path(error: AnalysisException) -> bool:
@@ -65,11 +80,13 @@ def _missing_path(error: AnalysisException) -> bool:
 
 
 def read_log(spark: SparkSession, folder: str, schema: T.StructType | None = None,
-             after: int | None = None) -> DataFrame | None:
-    """All batches written to ``folder`` with their ``batch_id``; an empty table (or None without a schema) when
-    nothing has been written yet. Works on any file system Spark reads, since it lists nothing itself."""
+             after: int | None = None, partitions: Sequence[T.StructField] = ()) -> DataFrame | None:
+    """All batches written to ``folder`` with their ``batch_id`` (and any ``partitions`` columns below it); an empty
+    table (or None without a schema) when nothing has been written yet. Works on any file system Spark reads, since
+    it lists nothing itself."""
     try:
-        reader = spark.read.schema(T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])) \
+        reader = spark.read.schema(T.StructType(schema.fields + list(partitions) +
+                                                [T.StructField(BATCH, T.LongType())])) \
             if schema is not None else spark.read
         log = reader.parquet(folder)
     except AnalysisException as error:
@@ -77,7 +94,8 @@ def read_log(spark: SparkSession, folder: str, schema: T.StructType | None = Non
             raise
         if schema is None:
             return None
-        return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("long"))
+        empty = spark.createDataFrame([], T.StructType(schema.fields + list(partitions)))
+        return empty.withColumn(BATCH, F.lit(None).cast("long"))
     log = log.withColumn(BATCH, F.col(BATCH).cast("long"))
     if after is not None:
         log = log.where(F.col(BATCH) > F.lit(after))
@@ -100,20 +118,31 @@ def _latest_snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None
 
 
 def current_table(spark: SparkSession, target: str, schema: T.StructType, key: Sequence[str] = SALES_KEY,
-                  version: str = "loaded_at") -> DataFrame:
-    """The current rows: per key, the loaded row with the latest ``version`` over the snapshot and later batches."""
+                  version: str = "loaded_at", buckets: Sequence[int] | None = None) -> DataFrame:
+    """The current rows: per key, the loaded row with the latest ``version`` over the snapshot and later batches.
+
+    With ``buckets``, only the series in those hash buckets are read; the bucket filter prunes whole folders of
+    the change log before any file is opened.
+    """
     typed = T.StructType([T.StructField(f.name, T.DateType() if f.name == "date" else f.dataType, True)
                           for f in schema.fields])
     snapshot, upto = _latest_snapshot(spark, target)
-    changes = read_log(spark, os.path.join(target, CHANGES), typed, after=upto).drop(BATCH)
+    changes = read_log(spark, os.path.join(target, CHANGES), typed, after=upto,
+                       partitions=[T.StructField(BUCKET, T.IntegerType())])
+    if buckets is not None:
+        changes = changes.where(F.col(BUCKET).isin(list(buckets)))
+    changes = changes.drop(BATCH, BUCKET)
     if snapshot is not None:
-        changes = snapshot.select(*typed.names).unionByName(changes)
+        snap = snapshot.select(*typed.names)
+        if buckets is not None:
+            snap = snap.where(series_bucket().isin(list(buckets)))
+        changes = snap.unionByName(changes)
     return latest_per_key(changes, key, version)
 
 
 def compact(spark: SparkSession, target: str, schema: T.StructType, **current) -> str:
     """Write the current table as a snapshot covering every batch so far; returns its folder."""
-    changes = read_log(spark, os.path.join(target, CHANGES))
+    changes = read_log(spark, os.path.join(target, CHANGES), schema=None)
     last = None if changes is None else changes.agg(F.max(BATCH)).first()[0]
     upto = -1 if last is None else int(last)
     folder = os.path.join(target, SNAPSHOTS, f"upto={upto}")
@@ -139,7 +168,7 @@ def ingest_feed(spark: SparkSession, source: str, target: str, schema: T.StructT
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good, bad = split_batch(batch)
-        write_batch(good, os.path.join(target, CHANGES), batch_id)
+        write_changes(good, target, batch_id)
         write_batch(bad, os.path.join(target, QUARANTINE), batch_id)
         batch.unpersist()
 
