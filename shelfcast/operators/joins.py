@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 
 def enrich(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left",
-           right_suffix: str | None = "_y", left_suffix: str | None = None) -> DataFrame:
+           right_suffix: str | None = "_y", left_suffix: str | None = None, null_safe: bool = True) -> DataFrame:
     """Join ``right`` onto ``left`` by ``on`` with null-safe key equality.
 
     The output has the left columns in order, then the right non-key columns. A non-key name on both sides keeps
@@ -35,7 +35,31 @@ def enrich(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "lef
                        *[F.col(c).alias(r_names[c]) for c in right_cols])
     cond = None
     for i, k in enumerate(on):
-        term = lhs[l_names[k]].eqNullSafe(rhs[f"__key_{i}"])
+        a, b = lhs[l_names[k]], rhs[f"__key_{i}"]
+        term = a.eqNullSafe(b) if null_safe else a == b
         cond = term if cond is None else cond & term
     joined = lhs.join(rhs, cond, how)
     return joined.select(*[F.col(l_names[c]) for c in left.columns], *[F.col(r_names[c]) for c in right_cols])
+
+
+def enrich_rare_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], nullable: Sequence[str],
+                      how: str = "left", right_suffix: str | None = "_y",
+                      left_suffix: str | None = None) -> DataFrame:
+    """:func:`enrich` for keys whose ``nullable`` columns are rarely NULL.
+
+    Rows whose nullable keys are all present join with plain equality. Such a join can reuse a hash partitioning
+    both sides already have on the key columns (for example from a deduplicating aggregation on the same key), so
+    neither side is shuffled again. A null-safe condition would compare expressions of the keys instead and force a
+    new shuffle. The rare rows with a NULL key join among themselves null-safely, which gives the same result as a
+    null-safe join of the whole tables.
+    """
+    present_l = None
+    present_r = None
+    for c in nullable:
+        pl, pr = F.col(c).isNotNull(), F.col(c).isNotNull()
+        present_l = pl if present_l is None else present_l & pl
+        present_r = pr if present_r is None else present_r & pr
+    main = enrich(left.where(present_l), right.where(present_r), on, how, right_suffix, left_suffix,
+                  null_safe=False)
+    rest = enrich(left.where(~present_l), right.where(~present_r), on, how, right_suffix, left_suffix)
+    return main.unionByName(rest)

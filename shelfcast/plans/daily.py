@@ -28,7 +28,7 @@ from shelfcast.operators.current import current_sales, current_stock, latest_pro
 from shelfcast.operators.features import interaction_features as add_interactions
 from shelfcast.operators.features import select_numeric as numeric_only
 from shelfcast.operators.fill import fill_mean as mean_fill
-from shelfcast.operators.joins import enrich
+from shelfcast.operators.joins import enrich, enrich_rare_nulls
 from shelfcast.operators.quantiles import approx_quantiles, column_quantiles
 from shelfcast.operators.scaling import fit_scaler
 from shelfcast.operators.splitting import split_whole_table
@@ -212,7 +212,7 @@ def join_current_sales_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = sales(spark, data_dir).select("store_id", "product_id", "date", "units_sold", "revenue")
     stock = current_stock(load(spark, data_dir, "stock_levels")).select(
         "store_id", "product_id", "date", "on_hand", "on_order", "unit_cost")
-    return enrich(cur, stock, ["store_id", "product_id", "date"], how="inner")
+    return enrich_rare_nulls(cur, stock, ["store_id", "product_id", "date"], ["product_id"], how="inner")
 
 
 def _as_loaded(raw: DataFrame) -> DataFrame:
