@@ -13,7 +13,7 @@ from shelfcast.operators.copies import collapse_copies, expand_copies
 from shelfcast.operators.current import latest_per_key, merge_latest
 from shelfcast.operators.features import interaction_features
 from shelfcast.operators.fill import fill_markdowns, fill_mean
-from shelfcast.operators.joins import enrich
+from shelfcast.operators.joins import enrich, enrich_rare_nulls
 from shelfcast.operators.scaling import fit_scaler, fit_scalers
 
 Y = [10.0, 12.0, None, 11.0, 13.0, 100.0, 12.0, 14.0]
@@ -289,3 +289,13 @@ def test_copies_collapse_and_expand_round_trip(spark):
     for chunk in (1, 3, 100):
         back = expand_copies(counted, chunk_rows=chunk)
         assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_rare_null_join_equals_null_safe_join(spark):
+    left = spark.createDataFrame([(1, None, 1.0), (1, 5, 2.0), (2, 5, 3.0), (3, None, 4.0)], "s INT, p INT, v DOUBLE")
+    right = spark.createDataFrame([(1, None, "a"), (1, 5, "b"), (1, 5, "c"), (3, 9, "d")], "s INT, p INT, w STRING")
+    for how in ("inner", "left"):
+        want = enrich(left, right, ["s", "p"], how=how)
+        got = enrich_rare_nulls(left, right, ["s", "p"], ["p"], how=how)
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
