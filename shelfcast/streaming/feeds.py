@@ -70,8 +70,12 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | N
 
 
 def write_changes(good: DataFrame, target: str, batch_id: int) -> None:
-    """Append one batch's loadable rows to the change log, laid out by series bucket."""
-    write_batch(good.withColumn(BUCKET, series_bucket()), os.path.join(target, CHANGES), batch_id, BUCKET)
+    """Append one batch's loadable rows to the change log, laid out by series bucket.
+
+    The batch is first clustered by bucket, so each bucket gets one file per batch instead of one per task.
+    """
+    bucketed = good.withColumn(BUCKET, series_bucket())
+    write_batch(bucketed.repartition(F.col(BUCKET)), os.path.join(target, CHANGES), batch_id, BUCKET)
 
 
 def _missing_path(error: AnalysisException) -> bool:
