@@ -8,7 +8,10 @@ exact:
 1. **Range buckets.** A bounded sample of the order keys is collected and cut into ``k`` sorted boundaries. A row's
    fine bucket is found by a binary search over the boundaries written as nested ``CASE`` expressions, so it is a
    pure function of the row: stable when a task is retried or the plan is evaluated twice. Boundaries are taken over
-   the whole composite key, so a leading column with few values (one hot store) still splits evenly.
+   the whole composite key, so a leading column with few values (one hot store) still splits evenly. A table that
+   needs more than ``max_buckets`` buckets is instead range-partitioned once by Spark's own range partitioner (which
+   searches its boundaries inside the shuffle) and written with each row's partition id as its bucket; the written
+   ids fix the assignment, so every later pass sees the same buckets however many there are.
 2. **Exact counts.** One aggregation counts rows per fine bucket (``k`` numbers reach the driver), which gives every
    bucket's exact starting position in the global order.
 3. **Partitions with halos.** Adjacent fine buckets are grouped into partitions of about ``rows_per_part`` rows. A
@@ -118,11 +121,25 @@ class TableOrder:
         dtypes = {f.name: f.dataType for f in df.schema.fields}
         self.key_cols = [(F.col(c), dtypes[c]) for c in self.order_by]
         self.n = df.count()
-        self.bounds = self._sample_bounds()
-        self.bucket = _bucket_expr(self.key_cols, self.bounds)
-
-    def _sample_bounds(self) -> list[tuple]:
-        k = min(self.max_buckets, max(1, math.ceil(self.n / max(1, self.rows_per_part // 4))))
+        wanted = max(1, math.ceil(self.n / max(1, self.rows_per_part // 4)))
+        if wanted > self.max_buckets:
+            self.df = self._staged(wanted)
+            self.bounds = []
+            self.n_buckets = wanted
+            self.bucket = F.col(BUCKET)
+        else:
+            self.bounds = self._sample_bounds(wanted)
+            self.n_buckets = len(self.bounds) + 1
+            self.bucket = _bucket_expr(self.key_cols, self.bounds)
+
+    def _staged(self, buckets: int) -> DataFrame:
+        """The input range-partitioned into ``buckets`` by the order and written with each row's range id."""
+        ranged = self.df.repartitionByRange(buckets, *order_columns(self.df, self.order_by))
+        path = new_output_dir(self.spark, "range-staged")
+        ranged.withColumn(BUCKET, F.spark_partition_id()).write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _sample_bounds(self, k: int) -> list[tuple]:
         if k <= 1 or self.n == 0:
             return []
         fraction = min(1.0, self.oversample * k / self.n)
@@ -141,7 +158,7 @@ class TableOrder:
         """Count rows per fine bucket, with optional extra aggregates per bucket, in one pass."""
         aggs = [F.count(F.lit(1)).alias("__n")] + [c.alias(name) for name, c in (aggregates or {}).items()]
         rows = self.df.groupBy(self.bucket.alias(BUCKET)).agg(*aggs).collect()
-        nb = len(self.bounds) + 1
+        nb = self.n_buckets
         counts = [0] * nb
         extra: list[dict] = [{} for _ in range(nb)]
         for r in rows:
@@ -188,9 +205,8 @@ class TableOrder:
         for p, (s, e) in enumerate(layout.parts):
             for b in range(s, e):
                 home[b] = p
-        target_arr = F.array(*[F.array(*[F.lit(t) for t in ts]) if ts else F.array().cast("array<int>")
-                               for ts in targets])
-        home_arr = F.array(*[F.lit(h) for h in home])
+        target_arr = F.lit(targets).cast("array<array<int>>")
+        home_arr = F.lit(home).cast("array<int>")
         tagged = self.df.withColumn(BUCKET, self.bucket)
         tagged = tagged.withColumn(PART, F.explode(F.element_at(target_arr, F.col(BUCKET) + 1)))
         tagged = tagged.withColumn(HALO, F.element_at(home_arr, F.col(BUCKET) + 1) != F.col(PART))
@@ -201,7 +217,7 @@ class TableOrder:
 
     def with_positions(self, tagged: DataFrame, layout: Layout) -> DataFrame:
         """Add ``POS``: the exact 0-based global position of each row."""
-        first_pos = F.array(*[F.lit(layout.starts[hs]).cast("long") for hs, _ in layout.halo_parts])
+        first_pos = F.lit([layout.starts[hs] for hs, _ in layout.halo_parts]).cast("array<bigint>")
         return tagged.withColumn(
             POS, F.element_at(first_pos, F.col(PART) + 1) + F.row_number().over(self.window()) - 1)
 

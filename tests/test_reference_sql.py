@@ -104,3 +104,13 @@ def test_job_matches_reference_sql(spark, request, folder, name):
 def test_whole_table_job_with_many_partitions(spark, odd, name):
     df = JOBS[name](spark, odd, **SMALL)
     assert_matches_sql(df, odd, SQL[name], context=f"{name} in small partitions")
+
+
+# More buckets than the boundary expression allows: the table is range-partitioned by Spark and staged instead.
+STAGED = {"rows_per_part": 64, "max_buckets": 4}
+
+
+@pytest.mark.parametrize("name", sorted(WHOLE_TABLE))
+def test_whole_table_job_with_staged_range_buckets(spark, odd, name):
+    df = JOBS[name](spark, odd, **STAGED)
+    assert_matches_sql(df, odd, SQL[name], context=f"{name} with staged range buckets")
