@@ -54,12 +54,11 @@ def maintain_features(spark: SparkSession, source: str, target: str, schema: T.S
     checkpoint = checkpoint or os.path.join(target, "_checkpoint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         good, bad = split_batch(batch)
         write_changes(good, target, batch_id)
         write_batch(bad, os.path.join(target, QUARANTINE), batch_id)
         touched = good.select(*SERIES).distinct()
-        buckets = [r[0] for r in good.select(series_bucket().alias("b")).distinct().collect()]
+        buckets = [r[0] for r in touched.select(series_bucket().alias("b")).distinct().collect()]
         cur = current_table(spark, target, schema, buckets=buckets)
         cond = None
         for k in SERIES:
@@ -67,7 +66,6 @@ def maintain_features(spark: SparkSession, source: str, target: str, schema: T.S
             cond = term if cond is None else cond & term
         affected = cur.join(touched, cond, "left_semi")
         write_batch(build(affected), os.path.join(target, FEATURES), batch_id)
-        batch.unpersist()
 
     return run_stream(read_feed(spark, source, schema, file_glob, max_files_per_trigger), handle, checkpoint,
                       available_now)
