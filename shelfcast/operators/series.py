@@ -145,20 +145,27 @@ def fill_gaps(df: DataFrame, columns: Sequence[str], order_by: Sequence[str] = (
 def sample_exprs(w: WindowSpec, columns: Sequence[str], lookback: int, lookahead: int) -> dict[str, Column]:
     """Inputs ``__x``, targets ``__y`` and a completeness flag for the sample starting at each row.
 
-    Each element is an offset (``lead``) into the following rows. Spark evaluates offsets in constant time per row,
-    whereas an aggregate over a moving frame (such as ``collect_list``) is rebuilt for every row. Missing values
-    stay in place.
+    For one column each element is an offset (``lead``) into the following rows: Spark evaluates offsets in constant
+    time per row, whereas an aggregate over a moving frame (such as ``collect_list``) is rebuilt for every row. With
+    several columns the vectors come from one ``collect_list`` of row structs over the sample's frame, because one
+    offset per element and column makes a projection too large to compile quickly. Missing values stay in place
+    either way.
     """
     span = lookback + lookahead
+    if len(columns) == 1:
+        value = _value(columns[0])
+        x = F.array(*[F.lead(value, k).over(w) for k in range(lookback)])
+        y = F.array(*[F.lead(value, k).over(w) for k in range(lookback, span)])
+    else:
+        rows = F.collect_list(F.struct(*[_value(c).alias(f"v{i}") for i, c in enumerate(columns)])).over(
+            w.rowsBetween(Window.currentRow, span - 1))
 
-    def at(k: int) -> Column:
-        if len(columns) == 1:
-            return F.lead(_value(columns[0]), k).over(w)
-        return F.array(*[F.lead(_value(c), k).over(w) for c in columns])
+        def vectors(part: Column) -> Column:
+            return F.transform(part, lambda s: F.array(*[s[f"v{i}"] for i in range(len(columns))]))
 
-    return {"__x": F.array(*[at(k) for k in range(lookback)]),
-            "__y": F.array(*[at(k) for k in range(lookback, span)]),
-            "__complete": F.lead(F.lit(1), span - 1).over(w).isNotNull()}
+        x = vectors(F.slice(rows, 1, lookback))
+        y = vectors(F.slice(rows, lookback + 1, lookahead))
+    return {"__x": x, "__y": y, "__complete": F.lead(F.lit(1), span - 1).over(w).isNotNull()}
 
 
 def supervised_samples(df: DataFrame, columns: Sequence[str], lookback: int = 30, lookahead: int = 7,

@@ -42,6 +42,7 @@ BUCKET = "__bucket"
 PART = "__part"
 POS = "__pos"
 HALO = "__halo"
+MIN_SPREAD_ROWS = 50_000
 
 
 def _typed_lit(value, dtype: T.DataType) -> Column:
@@ -121,6 +122,11 @@ class TableOrder:
         dtypes = {f.name: f.dataType for f in df.schema.fields}
         self.key_cols = [(F.col(c), dtypes[c]) for c in self.order_by]
         self.n = df.count()
+        # Spread a mid-sized table over every task slot instead of leaving it in a few large partitions; below
+        # MIN_SPREAD_ROWS per partition the extra tasks cost more than they save. Large tables keep partitions of
+        # at most rows_per_part rows.
+        cores = max(1, self.spark.sparkContext.defaultParallelism)
+        self.rows_per_part = max(1, min(self.rows_per_part, max(math.ceil(self.n / cores), MIN_SPREAD_ROWS)))
         wanted = max(1, math.ceil(self.n / max(1, self.rows_per_part // 4)))
         if wanted > self.max_buckets:
             self.df = self._staged(wanted)
