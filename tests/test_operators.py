@@ -299,3 +299,21 @@ def test_rare_null_join_equals_null_safe_join(spark):
         got = enrich_rare_nulls(left, right, ["s", "p"], ["p"], how=how)
         assert got.columns == want.columns
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+@pytest.mark.parametrize("method", ["iqr", "zscore"])
+@pytest.mark.parametrize("action", ["remove", "cap", "ffill"])
+def test_handle_outliers_all_combinations(spark, method, action):
+    # Made-up series for the test: one spike far above the rest, and one gap.
+    values = [10.0, 11.0, 12.0, None, 11.0, 10.0, 12.0, 11.0, 10.0, 12.0, 11.0, 10.0, 500.0, 11.0, 12.0, 10.0]
+    df = spark.createDataFrame([(i, "g", v) for i, v in enumerate(values)], "i INT, g STRING, y DOUBLE")
+    out = outliers.handle_outliers(df, "y", method=method, action=action, partition_by=("g",), order_by=("i",))
+    got = col(out, "y")
+    if action == "remove":
+        assert 500.0 not in got and None in got and len(got) == len(values) - 1
+    elif action == "cap":
+        bounds = outliers.fit_bounds(df, "y", method)
+        assert got[3] is None and got[12] == pytest.approx(bounds.upper)
+        assert [v for j, v in enumerate(got) if j not in (3, 12)] == [v for j, v in enumerate(values) if j not in (3, 12)]
+    else:
+        assert got[3] == 12.0 and got[12] == 10.0
