@@ -1,8 +1,9 @@
 """Jobs over the weekly dataset: department sales per store and week, weekly store conditions, store attributes.
 
-Series are (store, dept) ordered by date. Per-series jobs deduplicate and compute their window features over one
-shuffle by series; the store-week and store attribute joins come after the windows, so a join that stays a
-sort-merge join does not force the windows to shuffle again.
+Series are (store, dept) ordered by date. Per-series jobs first collapse repeated rows with a map-side-combined
+grouping, then compute all their window features over one shuffle by series. Where features need only sales, the
+store-week and store attribute joins come after the windows, so a join that stays a sort-merge join does not force
+the windows to shuffle again.
 """
 
 from __future__ import annotations
