@@ -37,15 +37,19 @@ def build_session(master: str = "local[*]", app_name: str = "shelfcast", shuffle
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name shared storage. Only when it is unset (a local session in tests) is a fresh
-    local folder created and registered, so checkpoints and written tables have somewhere to go.
+    On a cluster this setting must name shared storage. When it is unset, the context's checkpoint directory is used
+    if one was set; only when neither exists (a local session in tests) is a fresh local folder created and
+    registered as the checkpoint directory, so checkpoints and written tables have somewhere to go.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if not folder:
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir()
+        if not folder:
+            folder = tempfile.mkdtemp(prefix="shelfcast-")
+            sc.setCheckpointDir(folder)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return folder
 
 
