@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Per Spark application, the folder chosen when spark.checkpoint.dir is unset, so every call agrees.
+_FALLBACK_FOLDERS: dict[str, str] = {}
+
 
 def build_session(master: str = "local[*]", app_name: str = "shelfcast", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -44,11 +47,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
     if not folder:
-        folder = sc.getCheckpointDir()
-        if not folder:
-            folder = tempfile.mkdtemp(prefix="shelfcast-")
-            sc.setCheckpointDir(folder)
-    elif sc.getCheckpointDir() is None:
+        app = sc.applicationId
+        if app not in _FALLBACK_FOLDERS:
+            _FALLBACK_FOLDERS[app] = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="shelfcast-")
+        folder = _FALLBACK_FOLDERS[app]
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder
 
