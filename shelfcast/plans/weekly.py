@@ -280,7 +280,8 @@ def scaled_train_test(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _weekly_flags(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    rows = materialized(load(spark, data_dir, "dept_weekly").select("store", "dept", "date", "weekly_sales"))
+    # A plain scan: re-reading it for the fit and for the flags is as cheap as reading a written copy.
+    rows = load(spark, data_dir, "dept_weekly").select("store", "dept", "date", "weekly_sales")
     bounds = outliers.fit_bounds(rows, "weekly_sales", method)
     return rows.withColumn("is_outlier", outliers.outlier_flag("weekly_sales", bounds))
 
@@ -297,7 +298,7 @@ def outliers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outliers_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales clamped to the mean plus or minus three sample deviations."""
-    rows = materialized(_weekly_rows(spark, data_dir).select("store", "dept", "date", "weekly_sales"))
+    rows = _weekly_rows(spark, data_dir).select("store", "dept", "date", "weekly_sales")
     return outliers.treat_outliers(rows, "weekly_sales", outliers.fit_bounds(rows, "weekly_sales", "zscore"), "cap")
 
 
