@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import quality
@@ -20,10 +22,16 @@ def missing_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated rows of the sales feed on all columns and on the (store_id, product_id, date) key."""
+    """Repeated rows of the sales feed on all columns and on the (store_id, product_id, date) key.
+
+    The two groupings are independent jobs and are submitted together.
+    """
     raw = load(spark, data_dir, "store_product_daily")
     key = ["store_id", "product_id", "date"]
-    rows = [("all", quality.duplicate_rows(raw)), (",".join(key), quality.duplicate_rows(raw, key))]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        whole = pool.submit(quality.duplicate_rows, raw)
+        keyed = pool.submit(quality.duplicate_rows, raw, key)
+        rows = [("all", whole.result()), (",".join(key), keyed.result())]
     return spark.createDataFrame(rows, "subset STRING, duplicate_rows BIGINT")
 
 
