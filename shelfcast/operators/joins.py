@@ -51,7 +51,7 @@ def enrich_rare_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], null
     both sides already have on the key columns (for example from a deduplicating aggregation on the same key), so
     neither side is shuffled again. A null-safe condition would compare expressions of the keys instead and force a
     new shuffle. The rare rows with a NULL key join among themselves null-safely, which gives the same result as a
-    null-safe join of the whole tables.
+    null-safe join of the whole tables. Key columns not listed in ``nullable`` must never be NULL.
     """
     present_l = None
     present_r = None

@@ -225,8 +225,8 @@ def join_sales_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a loaded sales row and a loaded stock row with equal (store_id, product_id, date)."""
     left = _as_loaded(load(spark, data_dir, "store_product_daily"))
     right = _as_loaded(load(spark, data_dir, "stock_levels"))
-    return enrich(left, right, ["store_id", "product_id", "date"], how="inner", right_suffix="_y",
-                  left_suffix="_x")
+    return enrich_rare_nulls(left, right, ["store_id", "product_id", "date"], ["product_id", "date"], how="inner",
+                             right_suffix="_y", left_suffix="_x")
 
 
 def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
