@@ -64,3 +64,27 @@ def test_whole_table_split_is_complete_disjoint_and_ordered(spark, data, part, t
     first = {(r["a"], r["b"]) for r in df.withColumn("rn", F.row_number().over(w)).where(
         F.col("rn") <= len(train)).collect()}
     assert first == {(r["a"], r["b"]) for r in got if r["split"] == "train"}
+
+
+values = st.lists(st.one_of(st.none(), st.just(float("nan")), st.sampled_from([0.0, 1.0, 1.0, 7.5]),
+                            st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=80)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(data=values, max_collect=st.sampled_from([2, 10, 100_000]))
+def test_exact_quantiles_match_brute_force(spark, data, max_collect):
+    from shelfcast.operators.quantiles import column_quantiles
+
+    df = spark.createDataFrame([(v,) for v in data], "v DOUBLE")
+    present = sorted(v for v in data if v is not None and v == v)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    n, got = column_quantiles(df, ["v"], probs, max_collect=max_collect, accuracy=50)["v"]
+    assert n == len(present)
+    for p, q in zip(probs, got):
+        if not present:
+            assert q is None
+            continue
+        x = (len(present) - 1) * p
+        lo, hi = int(x // 1), -int(-x // 1)
+        want = present[lo] + (x - lo) * (present[hi] - present[lo])
+        assert abs(q - want) <= 1e-9 * max(1.0, abs(want))
