@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import new_output_dir
+from shelfcast.session import Scratch, new_output_dir
 from shelfcast.sources.tables import read_table
 
 
@@ -34,6 +34,6 @@ def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
 
     For inputs that several jobs read (fit statistics, then apply them): an expensive lineage such as a dedup
     shuffle runs once, a lost executor later re-reads files instead of rerunning it, and each later pass reads only
-    the columns it needs.
+    the columns it needs. The copy is deleted when the application ends.
     """
-    return publish(df, new_output_dir(df.sparkSession, name))
+    return Scratch(df.sparkSession, name).table(df, "table")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -14,15 +15,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 _FALLBACK_FOLDERS: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", app_name: str = "shelfcast", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "shelfcast", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the operators expect.
 
     Adaptive execution stays on: it coalesces small shuffle partitions, splits skewed join partitions and turns a
-    sort-merge join into a broadcast join only after measuring the smaller side at run time.
+    sort-merge join into a broadcast join only after measuring the smaller side at run time. Without
+    ``shuffle_partitions``, a local session uses 8 and a cluster keeps its own setting.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (builder
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -41,14 +47,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name shared storage. When it is unset, the context's checkpoint directory is used
-    if one was set; only when neither exists (a local session in tests) is a fresh local folder created and
-    registered as the checkpoint directory, so checkpoints and written tables have somewhere to go.
+    if one was set. When neither exists, a session on one machine gets a fresh local folder, registered as the
+    checkpoint directory; on a cluster that would put each executor's files on its own disk, so it is an error.
     """
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
     if not folder:
         app = sc.applicationId
         if app not in _FALLBACK_FOLDERS:
+            if not sc.getCheckpointDir() and not re.match(r"local(\[|$)", sc.master):
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
             _FALLBACK_FOLDERS[app] = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="shelfcast-")
         folder = _FALLBACK_FOLDERS[app]
     if sc.getCheckpointDir() is None:
@@ -59,3 +67,28 @@ def shared_folder(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_folder(spark), "shelfcast-output", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+class Scratch:
+    """Intermediate tables of one run, written to the shared folder so that a lost executor costs no recomputation.
+
+    ``drop`` deletes a table once later steps are written. Whatever is left goes when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = new_output_dir(spark, job)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files.mkdirs(self._path(self.folder))
+        self._files.deleteOnExit(self._path(self.folder))
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as Parquet under ``name`` and read back."""
+        path = os.path.join(self.folder, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            self._files.delete(self._path(os.path.join(self.folder, name)), True)
