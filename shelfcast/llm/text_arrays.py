@@ -45,14 +45,14 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def blocks(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``BLOCK`` bytes of text."""
+def blocks(batch: pa.RecordBatch, text: str = "text", size: int = BLOCK) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most ``size`` bytes of text, or one text."""
     if not batch.num_rows:
         return
     _, offsets = flat(batch.column(text))
     at = 0
     while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK, side="right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
         yield batch.slice(at, end - at)
         at = end
 
