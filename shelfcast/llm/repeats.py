@@ -36,20 +36,27 @@ SHARD_BYTES, SHARD_RUNS = 4 << 20, 8000
 MARK = 1
 
 
+def sliding(function: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of each ``width`` neighbouring values."""
+    step = 1
+    while 2 * step <= width:
+        values, step = function(values[:-step], values[step:]), 2 * step
+    return function(values[:step - width], values[width - step:]) if width > step else values
+
+
 def anchored_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The runs of all texts: number of the text, first window, end of the last window, anchor, and hash of the run."""
+    """The runs of all texts: number of the text, first window, end of the last window, anchor, hash of the run, and
+    whether the anchor may occur twice in a window, as in text that repeats itself at short distance."""
     data, offsets = flat(texts)
     n, width = len(data), SIZE - ANCHOR + 1
     if n < SIZE:
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
     power, inverse = powers(n)
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * power[:n])])
-    least = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:n - ANCHOR + 1])
-    step = 1
-    while 2 * step <= width:
-        least, step = np.minimum(least[:-step], least[step:]), 2 * step
-    if width > step:
-        least = np.minimum(least[:step - width], least[width - step:])
+    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:n - ANCHOR + 1])
+    least = sliding(np.minimum, hashes, width)
+    chosen = np.flatnonzero(sliding(np.maximum, np.pad(least, width - 1), width) == hashes)
+    tied = hashes[chosen[1:]][(hashes[chosen[1:]] == hashes[chosen[:-1]]) & (np.diff(chosen) < width)]
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))[:len(least)]
     first = np.ones(len(least), dtype=bool)
     first[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
@@ -58,23 +65,25 @@ def anchored_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     end = np.minimum(np.append(start[1:], len(least)) + SIZE - 1, limit)
     start, end = (x[end - start >= SIZE] for x in (start, end))
     text = text[start]
-    return text, start - offsets[text], end - offsets[text], least[start].view(np.int64), mix((sums[end] - sums[start]) * inverse[start]).view(np.int64)
+    return (text, start - offsets[text], end - offsets[text], least[start].view(np.int64),
+            mix((sums[end] - sums[start]) * inverse[start]).view(np.int64), np.isin(least[start], tied).astype(np.int64))
 
 
 def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch):
-            anchor, n = np.unique(anchored_runs(block.column("text"))[3], return_counts=True)
+            *_, anchor, _, twice = anchored_runs(block.column("text"))
+            anchor, n = np.unique(np.append(anchor, anchor[twice == 1]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(n)], ["anchor", "n"])
 
 
 def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch):
-            text, start, end, anchor, run = anchored_runs(block.column("text"))
+            text, start, end, anchor, run, twice = anchored_runs(block.column("text"))
             yield pa.RecordBatch.from_arrays([block.column("id").take(pa.array(text)), block.column("check").take(pa.array(text)),
-                                              *map(pa.array, (start.astype(np.int32), end.astype(np.int32), anchor, run))],
-                                             ["id", "check", "start", "end", "anchor", "run"])
+                                              *map(pa.array, (start.astype(np.int32), end.astype(np.int32), anchor, run, twice))],
+                                             ["id", "check", "start", "end", "anchor", "run", "twice"])
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,12 +172,13 @@ def repeated_spans(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """The repeated stretches of each text (id, check, text), in bytes: ``id``, ``check`` and ``spans``, in any order."""
     anchors = texts.select("text").mapInArrow(count_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
     anchors = scratch.table(anchors.where("n > 1").select("anchor"), "anchors")
-    runs = texts.mapInArrow(list_runs, "id long, check long, start int, end int, anchor long, run long")
+    runs = texts.mapInArrow(list_runs, "id long, check long, start int, end int, anchor long, run long, twice long")
     runs = scratch.table(runs.join(anchors, "anchor"), "runs")
-    distinct = scratch.table(runs.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(F.struct("id", "check", "start", "end")).alias("at")), "distinct")
+    distinct = scratch.table(runs.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.max("twice").alias("twice"),
+                                                              F.min(F.struct("id", "check", "start", "end")).alias("at")), "distinct")
     whole = distinct.where("n > 1").select("anchor", "run", F.array(F.struct(F.lit(0).alias("start"), (F.col("at.end") - F.col("at.start")).alias("end"))).alias("spans"))
 
-    variety = distinct.groupBy("anchor").agg(F.count("*").alias("variety")).where("variety > 1")
+    variety = distinct.groupBy("anchor").agg(F.sum(1 + F.col("twice")).alias("variety")).where("variety > 1")
     mixed = distinct.join(scratch.table(variety, "variety"), "anchor").select("anchor", "run", "variety", "at.*")
     mixed = scratch.table(mixed, "mixed")
     narrow, wide = (mixed.where(f"variety {sign} {SHARD_RUNS}") for sign in ("<=", ">"))
