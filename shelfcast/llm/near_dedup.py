@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import component_labels
 from shelfcast.llm.tables import read_corpus, with_group_totals
-from shelfcast.llm.text_arrays import blocks, mix, shingles, word_hashes
+from shelfcast.llm.text_arrays import BLOCK, blocks, mix, shingles, word_hashes
 from shelfcast.session import Scratch
 
 SIMILARITY = 0.8
@@ -39,10 +39,14 @@ STEPS = 63
 
 
 def _pool() -> np.ndarray:
-    """The random numbers r, ln c and beta of the sampling scheme; each shingle and sample draws one triple."""
+    """Random numbers r, c and beta of the sampling scheme, as 1 / r, beta, r and ln c + r (beta - 1).
+
+    Each shingle draws one of the columns for each sample.
+    """
     random = np.random.default_rng(7)
     size = 1 << 16
-    return np.stack([random.gamma(2, 1, size), np.log(random.gamma(2, 1, size)), random.random(size)]).astype(np.float32)
+    r, c, beta = random.gamma(2, 1, size), random.gamma(2, 1, size), random.random(size)
+    return np.stack([1 / r, beta, r, np.log(c) + r * (beta - 1)]).astype(np.float32)
 
 
 def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,15 +91,14 @@ def sketch(texts: pa.Array, idf: np.ndarray, pool: np.ndarray) -> np.ndarray:
     present, first = np.unique(text, return_index=True)
     found = np.zeros((len(texts), BANDS), dtype=np.uint64)
     odd = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    counts = np.diff(np.append(first, len(keys)))
     for k in range(BANDS * ROWS if len(keys) else 0):
-        drawn = shingle * odd[k]
-        r, log_c, beta = pool[:, drawn >> np.uint64(48)]
-        t = np.floor(log_weight / r + beta)
-        log_a = log_c - r * (t - beta + 1)
-        # The smallest log_a of each text wins; its shingle and t ride along in the lower half.
-        rank = ((np.clip(log_a, -200, 50) + 200) * np.float32(1 << 23)).astype(np.uint64)
-        own = ((drawn >> np.uint64(16)) + t.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B1)) & np.uint64(0xFFFFFFFF)
-        sample = np.minimum.reduceat(rank << np.uint64(32) | own, first) & np.uint64(0xFFFFFFFF)
+        drawn = (shingle * odd[k] >> np.uint64(48)).view(np.int64)  # wrapping is the fastest mode of take, and never needed
+        t = np.floor(log_weight * np.take(pool[0], drawn, mode="wrap") + np.take(pool[1], drawn, mode="wrap"))
+        log_a = np.take(pool[3], drawn, mode="wrap") - np.take(pool[2], drawn, mode="wrap") * t
+        lowest = np.flatnonzero(log_a == np.repeat(np.minimum.reduceat(log_a, first), counts))
+        lowest = lowest[np.unique(text[lowest], return_index=True)[1]]  # the first of ties, in the order of keys
+        sample = mix(shingle[lowest] + t[lowest].astype(np.int64).astype(np.uint64))
         band = k // ROWS
         found[present, band] = mix(found[present, band] * np.uint64(31) + sample + np.uint64(band + 1))
     for i in np.setdiff1d(np.arange(len(texts)), present):
@@ -128,7 +131,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "t
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch):
+            for block in blocks(batch, size=BLOCK // 4):  # small arrays stay in the processor's cache
                 keys = sketch(block.column("text"), idf, pool).view(np.int64)
                 bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.ravel())
                 yield pa.RecordBatch.from_arrays([block.column("id"), block.column("digest"), bands], ["id", "digest", "bands"])
