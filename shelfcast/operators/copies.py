@@ -24,15 +24,13 @@ def collapse_copies(df: DataFrame) -> DataFrame:
 def expand_copies(df: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:
     """Each row repeated ``__copies`` times, the count column dropped.
 
-    Rows with at most ``chunk_rows`` copies expand where they are. Larger groups first become one row per chunk;
-    those few rows are spread over tasks by a shuffle, and each task generates its chunk.
+    A row first becomes one row for each ``chunk_rows`` copies. These few rows are spread over all tasks by a shuffle, and
+    each task generates the copies of its own.
     """
     cols = [c for c in df.columns if c != COPIES]
-    small = df.where(F.col(COPIES) <= F.lit(chunk_rows))
-    big = df.where(F.col(COPIES) > F.lit(chunk_rows))
-    chunked = big.withColumn(CHUNK, F.explode(F.sequence(F.lit(0), F.floor((F.col(COPIES) - 1) / chunk_rows))))
+    chunked = df.withColumn(CHUNK, F.explode(F.sequence(F.lit(0), F.floor((F.col(COPIES) - 1) / chunk_rows))))
     chunked = chunked.withColumn(
         COPIES, F.least(F.lit(chunk_rows).cast("long"), F.col(COPIES) - F.col(CHUNK) * F.lit(chunk_rows)))
-    spread = chunked.repartition(F.col(CHUNK)).drop(CHUNK)
-    both = small.unionByName(spread)
-    return both.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int")))).select(*cols)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunked.repartition(tasks, *[F.col(f"`{c}`") for c in cols], F.col(CHUNK)).drop(CHUNK)
+    return spread.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int")))).select(*cols)

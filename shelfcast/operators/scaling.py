@@ -66,6 +66,12 @@ class FittedScaler:
             exprs[c] = _value(c) * F.lit(s.scale) + F.lit(s.center)
         return df.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
 
+    @classmethod
+    def from_frame(cls, table: DataFrame, method: str) -> FittedScaler:
+        """The scaler of ``method`` from a table that ``to_frame`` made, perhaps in another session."""
+        rows = table.where(F.col("method") == method).collect()
+        return cls(method, {r["column_name"]: ColumnStats(r["n"], r["center"], r["scale"]) for r in rows})
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The statistics as a table: method, column_name, n, center, scale."""
         rows = [(self.method, c, s.n, s.center, s.scale) for c, s in self.stats.items()]
@@ -92,7 +98,7 @@ def fit_scalers(df: DataFrame, methods: Sequence[str], columns: Sequence[str] |
             n, mean, std, lo, hi = row[f"n{i}"], row[f"mean{i}"], row[f"std{i}"], row[f"min{i}"], row[f"max{i}"]
             constant = lo is not None and lo == hi
             if m == "standard":
-                center, scale = mean, (1.0 if constant or std == 0 else std)
+                center, scale = (lo, 1.0) if constant else (mean, std or 1.0)
             else:
                 center, scale = lo, (1.0 if constant else (None if hi is None else hi - lo))
             stats[c] = ColumnStats(int(n), center, scale)

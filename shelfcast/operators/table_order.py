@@ -5,13 +5,10 @@ fills that run from one store into the next, positional splits and samples cut f
 without ``partitionBy`` does this in a single task. This module spreads that work over many tasks and keeps it
 exact:
 
-1. **Range buckets.** A bounded sample of the order keys is collected and cut into ``k`` sorted boundaries. A row's
-   fine bucket is found by a binary search over the boundaries written as nested ``CASE`` expressions, so it is a
-   pure function of the row: stable when a task is retried or the plan is evaluated twice. Boundaries are taken over
-   the whole composite key, so a leading column with few values (one hot store) still splits evenly. A table that
-   needs more than ``max_buckets`` buckets is instead range-partitioned once by Spark's own range partitioner (which
-   searches its boundaries inside the shuffle) and written with each row's partition id as its bucket; the written
-   ids fix the assignment, so every later pass sees the same buckets however many there are.
+1. **Range buckets.** The table is range-partitioned once by Spark on the whole composite key, so a leading column with
+   few values (one hot store) still splits evenly, sorted within each partition, and written with every row's
+   partition as its bucket and a number that follows the order. The written numbers fix the assignment, so every later
+   pass sees the same buckets.
 2. **Exact counts.** One aggregation counts rows per fine bucket (``k`` numbers reach the driver), which gives every
    bucket's exact starting position in the global order.
 3. **Partitions with halos.** Adjacent fine buckets are grouped into partitions of about ``rows_per_part`` rows. A
@@ -21,8 +18,8 @@ exact:
 4. **Unbounded fills** need no copies: the last (first) non-missing value of every fine bucket comes out of the same
    counting pass, and each partition starts from the value carried in from the buckets before (after) it.
 
-The input is evaluated several times (sample, counts, main pass), so it is first written as a Parquet table in the
-shared folder, unless the caller says it is a cheap scan.
+Counting and range-partitioning both read the input, so it is first written as a Parquet table in the shared folder,
+unless the caller says it is a cheap scan. These copies are deleted when the application ends.
 """
 
 from __future__ import annotations
@@ -36,9 +33,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.session import new_output_dir
+from shelfcast.session import Scratch
 
 BUCKET = "__bucket"
+ROW = "__row"
 PART = "__part"
 POS = "__pos"
 HALO = "__halo"
@@ -49,37 +47,6 @@ def _typed_lit(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
-def _key_ge(cols: Sequence[tuple[Column, T.DataType]], bound: Sequence) -> Column:
-    """Lexicographic ``key >= bound`` with NULL sorting after every value."""
-    result: Column | None = None
-    for (c, dtype), v in reversed(list(zip(cols, bound))):
-        if v is None:
-            gt = F.lit(False)
-            eq = c.isNull()
-        else:
-            lit = _typed_lit(v, dtype)
-            gt = c.isNull() | (c > lit)
-            eq = c.isNotNull() & (c == lit)
-        result = (gt | eq) if result is None else (gt | (eq & result))
-    return result
-
-
-def _bucket_expr(cols: Sequence[tuple[Column, T.DataType]], bounds: Sequence[tuple]) -> Column:
-    """Index of the fine bucket of a row: the number of boundaries that are <= its key (binary search)."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_key_ge(cols, bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
-def _sort_key(row: Sequence) -> tuple:
-    return tuple((v is None, v) for v in row)
-
-
 def order_columns(df: DataFrame, order_by: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order_by]
 
@@ -89,7 +56,6 @@ class Layout:
     """Where every row of an ordered table lives: fine buckets, their counts and the partitions built on them."""
 
     order_by: list[str]
-    bounds: list[tuple]
     counts: list[int]
     starts: list[int]  # global position of the first row of each fine bucket
     parts: list[tuple[int, int]] = field(default_factory=list)  # home fine-bucket range [s, e) per partition
@@ -105,22 +71,15 @@ class TableOrder:
     """Plans exact, parallel whole-table order for one DataFrame and one order."""
 
     def __init__(self, df: DataFrame, order_by: Sequence[str], rows_per_part: int = 1_000_000,
-                 max_buckets: int = 512, oversample: int = 30, materialize: bool = True, seed: int = 7):
+                 materialize: bool = True):
         if not order_by:
             raise ValueError("order_by must name at least one column")
         self.spark = df.sparkSession
         self.order_by = list(order_by)
         self.rows_per_part = max(1, int(rows_per_part))
-        self.max_buckets = max(1, int(max_buckets))
-        self.oversample = oversample
-        self.seed = seed
+        scratch = Scratch(self.spark, "table-order")
         if materialize:
-            path = new_output_dir(self.spark, "ordered-input")
-            df.write.parquet(path)
-            df = self.spark.read.parquet(path)
-        self.df = df
-        dtypes = {f.name: f.dataType for f in df.schema.fields}
-        self.key_cols = [(F.col(c), dtypes[c]) for c in self.order_by]
+            df = scratch.table(df, "input")
         self.n = df.count()
         # Spread a mid-sized table over every task slot instead of leaving it in a few large partitions; below
         # MIN_SPREAD_ROWS per partition the extra tasks cost more than they save. Large tables keep partitions of
@@ -128,42 +87,18 @@ class TableOrder:
         cores = max(1, self.spark.sparkContext.defaultParallelism)
         self.rows_per_part = max(1, min(self.rows_per_part, max(math.ceil(self.n / cores), MIN_SPREAD_ROWS)))
         wanted = max(1, math.ceil(self.n / max(1, self.rows_per_part // 4)))
-        if wanted > self.max_buckets:
-            self.df = self._staged(wanted)
-            self.bounds = []
-            self.n_buckets = wanted
-            self.bucket = F.col(BUCKET)
-        else:
-            self.bounds = self._sample_bounds(wanted)
-            self.n_buckets = len(self.bounds) + 1
-            self.bucket = _bucket_expr(self.key_cols, self.bounds)
-
-    def _staged(self, buckets: int) -> DataFrame:
-        """The input range-partitioned into ``buckets`` by the order and written with each row's range id."""
-        ranged = self.df.repartitionByRange(buckets, *order_columns(self.df, self.order_by))
-        path = new_output_dir(self.spark, "range-staged")
-        ranged.withColumn(BUCKET, F.spark_partition_id()).write.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _sample_bounds(self, k: int) -> list[tuple]:
-        if k <= 1 or self.n == 0:
-            return []
-        fraction = min(1.0, self.oversample * k / self.n)
-        sample = self.df.select(*self.order_by).sample(False, fraction, seed=self.seed).collect()
-        keys = sorted((tuple(r) for r in sample), key=_sort_key)
-        if not keys:
-            return []
-        bounds: list[tuple] = []
-        for j in range(1, k):
-            b = keys[min(len(keys) - 1, j * len(keys) // k)]
-            if not bounds or _sort_key(b) > _sort_key(bounds[-1]):
-                bounds.append(b)
-        return bounds
+        ranged = df.repartitionByRange(wanted, *order_columns(df, self.order_by))
+        ranged = ranged.sortWithinPartitions(*order_columns(df, self.order_by))
+        self.df = scratch.table(ranged.select("*", F.spark_partition_id().alias(BUCKET),
+                                              F.monotonically_increasing_id().alias(ROW)), "ranged")
+        self.n_buckets = wanted
+        if materialize:
+            scratch.drop("input")
 
     def layout(self, aggregates: dict[str, Column] | None = None) -> Layout:
         """Count rows per fine bucket, with optional extra aggregates per bucket, in one pass."""
         aggs = [F.count(F.lit(1)).alias("__n")] + [c.alias(name) for name, c in (aggregates or {}).items()]
-        rows = self.df.groupBy(self.bucket.alias(BUCKET)).agg(*aggs).collect()
+        rows = self.df.groupBy(BUCKET).agg(*aggs).collect()
         nb = self.n_buckets
         counts = [0] * nb
         extra: list[dict] = [{} for _ in range(nb)]
@@ -175,7 +110,7 @@ class TableOrder:
         for c in counts:
             starts.append(acc)
             acc += c
-        return Layout(self.order_by, self.bounds, counts, starts, aggregates=extra)
+        return Layout(self.order_by, counts, starts, aggregates=extra)
 
     def plan_parts(self, layout: Layout, before: int = 0, after: int = 0) -> Layout:
         """Group fine buckets into partitions and choose the copied neighbours each partition needs."""
@@ -213,8 +148,7 @@ class TableOrder:
                 home[b] = p
         target_arr = F.lit(targets).cast("array<array<int>>")
         home_arr = F.lit(home).cast("array<int>")
-        tagged = self.df.withColumn(BUCKET, self.bucket)
-        tagged = tagged.withColumn(PART, F.explode(F.element_at(target_arr, F.col(BUCKET) + 1)))
+        tagged = self.df.withColumn(PART, F.explode(F.element_at(target_arr, F.col(BUCKET) + 1)))
         tagged = tagged.withColumn(HALO, F.element_at(home_arr, F.col(BUCKET) + 1) != F.col(PART))
         return tagged
 
@@ -230,34 +164,29 @@ class TableOrder:
 
 def framed_features(df: DataFrame, order_by: Sequence[str],
                     build: Callable[[WindowSpec], dict[str, Column]], before: int = 0, after: int = 0,
-                    rows_per_part: int = 1_000_000, max_buckets: int = 512,
-                    materialize: bool = True) -> DataFrame:
+                    rows_per_part: int = 1_000_000, materialize: bool = True) -> DataFrame:
     """Add window features over the whole table's order.
 
     ``build(w)`` returns named expressions over ``w``, a window already ordered by ``order_by``; frames built from it
     may reach at most ``before`` rows back and ``after`` rows ahead. ``POS`` (the global position) is available to
     the expressions as a column. Returns every input row once with the new columns and ``POS``.
     """
-    order = TableOrder(df, order_by, rows_per_part=rows_per_part, max_buckets=max_buckets,
-                       materialize=materialize)
+    order = TableOrder(df, order_by, rows_per_part=rows_per_part, materialize=materialize)
     layout = order.plan_parts(order.layout(), before=before, after=after)
     tagged = order.with_positions(order.partitioned(layout), layout)
     features = build(order.window())
     out = tagged.select(*tagged.columns, *[c.alias(n) for n, c in features.items()])
-    return out.where(~F.col(HALO)).drop(BUCKET, PART, HALO)
+    return out.where(~F.col(HALO)).drop(BUCKET, ROW, PART, HALO)
 
 
 def fill_in_order(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], forward: bool = True,
-                  backward: bool = True, rows_per_part: int = 1_000_000, max_buckets: int = 512,
-                  materialize: bool = True) -> DataFrame:
+                  backward: bool = True, rows_per_part: int = 1_000_000, materialize: bool = True) -> DataFrame:
     """Fill NULLs in ``columns`` down the whole table: from the nearest earlier non-NULL value (forward), then,
     where there is none, from the nearest later one (backward). Column order and types are kept."""
-    order = TableOrder(df, order_by, rows_per_part=rows_per_part, max_buckets=max_buckets,
-                       materialize=materialize)
-    key = F.struct(*[e for c in order.order_by for e in (F.col(c).isNull(), F.col(c))])
+    order = TableOrder(df, order_by, rows_per_part=rows_per_part, materialize=materialize)
     aggregates = {}
     for i, c in enumerate(columns):
-        present = F.when(F.col(c).isNotNull(), key)
+        present = F.when(F.col(c).isNotNull(), F.col(ROW))
         aggregates[f"__last{i}"] = F.max_by(F.col(c), present)
         aggregates[f"__first{i}"] = F.min_by(F.col(c), present)
     layout = order.plan_parts(order.layout(aggregates))
@@ -298,28 +227,24 @@ def fill_in_order(df: DataFrame, columns: Sequence[str], order_by: Sequence[str]
     return out
 
 
-def positions_in_order(df: DataFrame, order_by: Sequence[str], rows_per_part: int = 1_000_000,
-                       max_buckets: int = 512, materialize: bool = True) -> DataFrame:
+def positions_in_order(df: DataFrame, order_by: Sequence[str], rows_per_part: int = 1_000_000, materialize: bool = True) -> DataFrame:
     """Every row with ``POS``, its exact 0-based position in the whole table's order."""
-    return framed_features(df, order_by, lambda w: {}, rows_per_part=rows_per_part, max_buckets=max_buckets,
-                           materialize=materialize)
+    return framed_features(df, order_by, lambda w: {}, rows_per_part=rows_per_part, materialize=materialize)
 
 
 def split_at_position(df: DataFrame, order_by: Sequence[str], cut: Callable[[int], int],
                       label: str = "split", first: str = "train", second: str = "test",
-                      rows_per_part: int = 1_000_000, max_buckets: int = 512,
-                      materialize: bool = True) -> DataFrame:
+                      rows_per_part: int = 1_000_000, materialize: bool = True) -> DataFrame:
     """Label the first ``cut(n)`` rows of the whole table's order ``first`` and the rest ``second``.
 
     Only the one fine bucket that contains the cut needs its rows numbered; every other row is labelled by its
     bucket alone, with no shuffle.
     """
-    order = TableOrder(df, order_by, rows_per_part=rows_per_part, max_buckets=max_buckets,
-                       materialize=materialize)
+    order = TableOrder(df, order_by, rows_per_part=rows_per_part, materialize=materialize)
     layout = order.layout()
     n = layout.total
     k = int(cut(n))
-    tagged = order.df.withColumn(BUCKET, order.bucket)
+    tagged = order.df.drop(ROW)
     if k >= n:
         return tagged.withColumn(label, F.lit(first)).drop(BUCKET)
     if k <= 0:

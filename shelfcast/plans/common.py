@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfcast.session import Scratch, new_output_dir
 from shelfcast.sources.tables import read_table
@@ -29,6 +31,17 @@ def publish_as(df: DataFrame, folder: str, name: str) -> DataFrame:
     return publish(df, os.path.join(folder, name))
 
 
+def read_versions(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """All finished versions of a table (``folder/version=<n>``) with their number; without any, an empty table."""
+    schema = StructType([*schema.fields, StructField("version", LongType())])
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
     """``df`` written once as a Parquet table in the shared folder and read back.
 

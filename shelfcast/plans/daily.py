@@ -32,7 +32,8 @@ from shelfcast.operators.joins import enrich, enrich_rare_nulls
 from shelfcast.operators.quantiles import approx_quantiles, column_quantiles
 from shelfcast.operators.scaling import fit_scaler
 from shelfcast.operators.splitting import split_whole_table
-from shelfcast.plans.common import load, materialized, output_dir, publish, publish_as
+from shelfcast.plans.common import load, materialized, output_dir, publish, publish_as, read_versions
+from shelfcast.plans.loading import split_loadable
 
 SERIES = ("store_id", "product_id")
 ORDER = ("date",)
@@ -100,10 +101,7 @@ def chronological_split(spark: SparkSession, data_dir: str, out_dir: str | None
     labelled = split_whole_table(cur, ("date", "store_id", "product_id"), 0.2, **layout)
     folder = output_dir(spark, "chronological_split", out_dir)
     labelled.write.partitionBy("split").parquet(folder)
-    train = spark.read.parquet(os.path.join(folder, "split=train"))
-    test = spark.read.parquet(os.path.join(folder, "split=test"))
-    return (train.withColumn("split", F.lit("train"))
-            .unionByName(test.withColumn("split", F.lit("test"))))
+    return spark.read.schema(labelled.schema).parquet(folder)  # a side without rows has no folder
 
 
 def _units_bounds(cur: DataFrame) -> outliers.Bounds:
@@ -236,26 +234,32 @@ def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Loaded sales (invalid dates set aside) with every catalog revision of the product, numeric gaps filled
-    with the column mean over the joined rows, plus calendar and weekend columns. Written as a table."""
-    loaded = _as_loaded(load(spark, data_dir, "store_product_daily"))
+    """Loaded sales with every catalog revision of the product, numeric gaps filled with the column mean over the
+    joined rows, plus calendar and weekend columns. Rows with an invalid date are set aside with the reason. The folder
+    gets two tables, ``sales`` (returned) and ``quarantine``."""
+    loaded, rejected = split_loadable(load(spark, data_dir, "store_product_daily"), [])
     joined = enrich(loaded, nan_to_null_all(load(spark, data_dir, "product_catalog")), ["product_id"])
-    filled = mean_fill(joined, ["units_sold", "revenue", "unit_price", "pack_size", "base_price"])
+    folder = output_dir(spark, "prepare_daily_sales", out_dir)
+    publish_as(rejected, folder, "quarantine")
+    filled = mean_fill(materialized(joined, "joined-sales"), ["units_sold", "revenue", "unit_price", "pack_size", "base_price"])
     out = filled.select("*", *[c.alias(n) for n, c in calendar_columns("date").items()],
                         weekend_flag("date").alias("is_weekend"))
-    return publish(out, output_dir(spark, "prepare_daily_sales", out_dir))
+    return publish_as(out, folder, "sales")
 
 
-def upsert_product_catalog(spark: SparkSession, data_dir: str, current_dir: str | None = None) -> DataFrame:
+def upsert_product_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the catalog's revisions into the current product table (one row per product, latest revision).
 
-    With ``current_dir`` holding an earlier current table, the revisions are merged into it and a new version is
-    written beside it; the merge is order-free and idempotent.
+    ``target`` keeps one folder for each version of the table. The revisions are merged into the latest version, if
+    there is one, and written as the next. The merge is order-free and idempotent.
     """
     updates = nan_to_null_all(load(spark, data_dir, "product_catalog"))
-    current = spark.read.parquet(current_dir) if current_dir else None
+    target = output_dir(spark, "product_catalog_current", target)
+    versions = read_versions(spark, target, updates.schema)
+    latest = versions.agg(F.max("version")).first()[0]
+    current = None if latest is None else versions.where(F.col("version") == latest).drop("version")
     merged = merge_latest(current, updates, ["product_id"], "updated_at")
-    return publish(merged, output_dir(spark, "product_catalog_current", None))
+    return publish(merged, os.path.join(target, f"version={(latest or 0) + 1}"), "overwrite")
 
 
 def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs over the daily feeds.
 
-Each job streams the feed's Parquet files in ``data_dir`` (``<feed>*.parquet``: the delivered file and any that land
-later under the same prefix) with the feed's declared schema into a target folder under the shared folder, runs
+Each job streams what matches ``<feed>*.parquet`` in ``data_dir`` (the delivered file or folder of part files, and any
+that land later under the same prefix) with the feed's declared schema into a target folder under the shared folder, runs
 until the available input is processed, and returns the resulting table. Run again with the same target, a job
 resumes from its checkpoint and reads only files it has not seen.
 """
@@ -42,7 +42,7 @@ def stream_daily_features(spark: SparkSession, data_dir: str, target: str | None
     """Stream the sales feed and keep per-series lag and 7-row mean features of units sold current."""
     target = output_dir(spark, "daily_stream_features", target)
     maintain_features(spark, data_dir, target, RAW_SCHEMAS[SALES], file_glob=_glob(SALES)).awaitTermination()
-    return feature_table(spark, target)
+    return feature_table(spark, target, RAW_SCHEMAS[SALES])
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

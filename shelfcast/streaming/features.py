@@ -71,9 +71,8 @@ def maintain_features(spark: SparkSession, source: str, target: str, schema: T.S
                       available_now)
 
 
-def feature_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest computed version of every row's features (None before the first batch)."""
-    log = read_log(spark, os.path.join(target, FEATURES))
-    if log is None:
-        return None
-    return latest_per_key(log, list(SALES_KEY), BATCH).drop(BATCH)
+def feature_table(spark: SparkSession, target: str, schema: T.StructType,
+                  build: Callable[[DataFrame], DataFrame] = daily_unit_features) -> DataFrame:
+    """The newest computed version of every row's features; an empty table before the first batch."""
+    shape = build(current_table(spark, target, schema)).schema
+    return latest_per_key(read_log(spark, os.path.join(target, FEATURES), shape), list(SALES_KEY), BATCH).drop(BATCH)

@@ -15,6 +15,7 @@ reduction as a snapshot so later reads start from it plus the batches that came
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,10 @@ SNAPSHOTS = "snapshots"
 BUCKET = "series_bucket"
 SERIES_BUCKETS = 64
 
+# The list of finished snapshots: the last batch that one covers, when it was written, and its folder.
+SNAPSHOT_LIST = T.StructType([T.StructField("upto", T.LongType()), T.StructField("written", T.LongType()),
+                              T.StructField("folder", T.StringType())])
+
 
 def series_bucket(columns: Sequence[str] = ("store_id", "product_id"), buckets: int = SERIES_BUCKETS):
     """A stable hash bucket of the series key; the change log is laid out by it so a reader can prune."""
@@ -43,13 +48,12 @@ def series_bucket(columns: Sequence[str] = ("store_id", "product_id"), buckets:
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, file_glob: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet files landing in folder ``source`` as a stream, with the declared schema (streams do not
-    infer). ``file_glob`` selects the feed's files by name when several feeds share a folder."""
+    infer). ``file_glob`` selects the feed by name when several feeds share a folder; what matches is a file or a folder
+    of part files."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(os.path.join(source, file_glob) if file_glob else source)
 
 
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,10 +76,11 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | N
 def write_changes(good: DataFrame, target: str, batch_id: int) -> None:
     """Append one batch's loadable rows to the change log, laid out by series bucket.
 
-    The batch is first clustered by bucket, so each bucket gets one file per batch instead of one per task.
+    The batch is first clustered by bucket, so a small batch gets one file per bucket; adaptive execution splits a
+    bucket that is too large for one task.
     """
     bucketed = good.withColumn(BUCKET, series_bucket())
-    write_batch(bucketed.repartition(F.col(BUCKET)), os.path.join(target, CHANGES), batch_id, BUCKET)
+    write_batch(bucketed.hint("rebalance", BUCKET), os.path.join(target, CHANGES), batch_id, BUCKET)
 
 
 def _missing_path(error: AnalysisException) -> bool:
@@ -106,19 +111,14 @@ def read_log(spark: SparkSession, folder: str, schema: T.StructType | None = Non
     return log
 
 
-def _latest_snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None, int | None]:
-    """The newest committed snapshot and the last batch it covers. Folders of a failed write stay hidden, since
-    Spark only publishes a write's files when the job commits."""
-    try:
-        snaps = spark.read.parquet(os.path.join(target, SNAPSHOTS))
-    except AnalysisException as error:
-        if not _missing_path(error):
-            raise
-        return None, None
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
+def _latest_snapshot(spark: SparkSession, target: str, schema: T.StructType) -> tuple[DataFrame | None, int | None]:
+    """The newest finished snapshot and the last batch it covers. A snapshot counts from when it stands in the list of
+    snapshots, which is written last, so an interrupted one is never read."""
+    listed = read_log(spark, os.path.join(target, SNAPSHOTS), SNAPSHOT_LIST)
+    newest = listed.agg(F.max(F.struct("upto", "written", "folder")).alias("s")).first()["s"]
+    if newest is None:
         return None, None
-    return snaps.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+    return spark.read.schema(schema).parquet(os.path.join(target, newest["folder"])), newest["upto"]
 
 
 def current_table(spark: SparkSession, target: str, schema: T.StructType, key: Sequence[str] = SALES_KEY,
@@ -130,7 +130,7 @@ def current_table(spark: SparkSession, target: str, schema: T.StructType, key: S
     """
     typed = T.StructType([T.StructField(f.name, T.DateType() if f.name == "date" else f.dataType, True)
                           for f in schema.fields])
-    snapshot, upto = _latest_snapshot(spark, target)
+    snapshot, upto = _latest_snapshot(spark, target, typed)
     changes = read_log(spark, os.path.join(target, CHANGES), typed, after=upto,
                        partitions=[T.StructField(BUCKET, T.IntegerType())])
     if buckets is not None:
@@ -149,9 +149,12 @@ def compact(spark: SparkSession, target: str, schema: T.StructType, **current) -
     changes = read_log(spark, os.path.join(target, CHANGES), schema=None)
     last = None if changes is None else changes.agg(F.max(BATCH)).first()[0]
     upto = -1 if last is None else int(last)
-    folder = os.path.join(target, SNAPSHOTS, f"upto={upto}")
-    current_table(spark, target, schema, **current).write.mode("overwrite").parquet(folder)
-    return folder
+    run = time.time_ns()
+    folder = f"snapshot-{upto}-{run}"
+    current_table(spark, target, schema, **current).write.parquet(os.path.join(target, folder))
+    entry = spark.createDataFrame([(upto, run, folder)], SNAPSHOT_LIST).coalesce(1)
+    write_batch(entry, os.path.join(target, SNAPSHOTS), run)
+    return os.path.join(target, folder)
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

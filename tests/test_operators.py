@@ -17,7 +17,7 @@ from shelfcast.operators.joins import enrich, enrich_rare_nulls
 from shelfcast.operators.scaling import fit_scaler, fit_scalers
 
 Y = [10.0, 12.0, None, 11.0, 13.0, 100.0, 12.0, 14.0]
-TINY = {"rows_per_part": 2, "max_buckets": 8}
+TINY = {"rows_per_part": 2}
 
 
 def golden(spark):
@@ -178,7 +178,7 @@ def test_whole_table_mode_equals_single_window_with_null_keys_and_skew(spark):
     rows = [(1 if i % 3 else 2, None if i % 17 == 0 else i, float(i % 7) if i % 5 else None) for i in range(400)]
     df = spark.createDataFrame(rows, "a INT, b INT, y DOUBLE").dropDuplicates(["a", "b"])
     order = ("a", "b")
-    got = series.with_rolling(df, "y", (4,), ("mean", "max"), order, (), rows_per_part=16, max_buckets=32)
+    got = series.with_rolling(df, "y", (4,), ("mean", "max"), order, (), rows_per_part=16)
     w = Window.orderBy(F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()).rowsBetween(-3, 0)
     want = df.select("a", "b", F.avg("y").over(w).alias("m"), F.max("y").over(w).alias("x"))
     g = {(r["a"], r["b"]): (r["y_rolling_mean_4"], r["y_rolling_max_4"]) for r in got.collect()}
@@ -191,7 +191,7 @@ def test_whole_table_mode_equals_single_window_with_null_keys_and_skew(spark):
 def test_whole_table_fill_keeps_types_and_carries_over_partitions(spark):
     rows = [(i, "t" if i == 3 else None, i * 1.0 if i in (5, 40) else None) for i in range(60)]
     df = spark.createDataFrame(rows, "i INT, s STRING, y DOUBLE")
-    out = series.fill_gaps(df, ["s", "y"], ("i",), (), forward=True, backward=True, rows_per_part=4, max_buckets=16)
+    out = series.fill_gaps(df, ["s", "y"], ("i",), (), forward=True, backward=True, rows_per_part=4)
     assert out.schema == df.schema
     got = {r["i"]: (r["s"], r["y"]) for r in out.collect()}
     assert all(got[i][0] == "t" for i in range(60))

@@ -22,7 +22,7 @@ def test_no_python_and_no_single_partition(spark, sf, job):
 
 def test_whole_table_jobs_avoid_single_partition(spark, sf):
     for job in (weekly.lag_features_table_order, weekly.rolling_features_table_order, daily.fill_table_order):
-        text = plan(job(spark, sf, rows_per_part=200, max_buckets=16))
+        text = plan(job(spark, sf, rows_per_part=200))
         assert "SinglePartition" not in text
 
 

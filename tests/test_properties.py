@@ -28,7 +28,7 @@ def _same(x, y):
 @given(data=rows, part=st.integers(1, 8), buckets=st.integers(1, 12))
 def test_whole_table_frames_and_fills_match_single_window(spark, data, part, buckets):
     df = _table(spark, data)
-    layout = {"rows_per_part": part, "max_buckets": buckets, "materialize": False}
+    layout = {"rows_per_part": part, "materialize": False}
     got = series.with_rolling(df, "v", (3,), ("mean", "min"), ("a", "b"), (), **layout)
     got = series.with_lags(got, "v", (2,), ("a", "b"), (), **layout)
     got = series.fill_gaps(got, ["v"], ("a", "b"), (), forward=True, backward=True, **layout)
@@ -51,7 +51,7 @@ def test_whole_table_frames_and_fills_match_single_window(spark, data, part, buc
 @given(data=rows, part=st.integers(1, 8), test_size=st.sampled_from([0.0, 0.2, 0.5, 0.7, 1.0]))
 def test_whole_table_split_is_complete_disjoint_and_ordered(spark, data, part, test_size):
     df = _table(spark, data)
-    out = splitting.split_whole_table(df, ("a", "b"), test_size, rows_per_part=part, max_buckets=8,
+    out = splitting.split_whole_table(df, ("a", "b"), test_size, rows_per_part=part,
                                       materialize=False)
     got = out.collect()
     n = df.count()

@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql
 SQL = reference_sql()
 
 # Small partitions make the whole-table jobs spread over many range buckets, halos and carried fill values.
-SMALL = {"rows_per_part": 64, "max_buckets": 64}
+SMALL = {"rows_per_part": 64}
 
 JOBS = {
     "weekly_sales_overview": weekly.weekly_sales_overview,
@@ -107,7 +107,7 @@ def test_whole_table_job_with_many_partitions(spark, odd, name):
 
 
 # More buckets than the boundary expression allows: the table is range-partitioned by Spark and staged instead.
-STAGED = {"rows_per_part": 64, "max_buckets": 4}
+STAGED = {"rows_per_part": 64}
 
 
 @pytest.mark.parametrize("name", sorted(WHOLE_TABLE))

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shelfcast.operators.current import current_sales
+from shelfcast.plans import streams
 from shelfcast.sources.schemas import RAW_SCHEMAS
 from shelfcast.streaming.features import daily_unit_features, feature_table, maintain_features
 from shelfcast.streaming.feeds import compact, current_table, ingest_feed
@@ -62,7 +63,7 @@ def test_features_follow_late_rows(spark, odd):
     for i, drop in enumerate(drops):
         _write_drop(drop, landing, i)
         maintain_features(spark, landing, target, SALES, file_glob="store_product_daily*.parquet").awaitTermination()
-    got = feature_table(spark, target)
+    got = feature_table(spark, target, SALES)
     want = daily_unit_features(current_sales(raw))
     g = {(r[0], r[1], r[2]): r for r in got.collect()}
     w = {(r[0], r[1], r[2]): r for r in want.collect()}
@@ -88,3 +89,24 @@ def test_quality_monitor_counts_repeats_across_drops(spark, odd):
     assert {r["repeated_rows"] for r in out.values()} == {repeats}
     assert out["units_sold"]["missing"] == everything.where(F.col("units_sold").isNull()).count()
     assert out["revenue"]["missing"] == everything.where(F.col("revenue").isNull() | F.isnan("revenue")).count()
+
+
+def test_tables_stored_as_folders_stream_like_files(spark, odd):
+    folder = tempfile.mkdtemp(prefix="parts-", dir="/tmp")
+    raw = spark.read.schema(SALES).parquet(os.path.join(odd, "store_product_daily.parquet"))
+    raw.repartition(3).write.parquet(os.path.join(folder, "store_product_daily.parquet"))
+    for job in (streams.ingest_daily_sales_stream, streams.stream_daily_features, streams.stream_quality_monitor):
+        got, want = job(spark, folder), job(spark, odd)
+        assert got.count() > 0
+        assert sorted(map(_key, got.collect())) == sorted(map(_key, want.select(*got.columns).collect()))
+
+
+def test_interrupted_and_repeated_snapshots_stay_readable(spark, odd):
+    target = tempfile.mkdtemp(prefix="target-", dir="/tmp")
+    ingest_feed(spark, odd, target, SALES, "store_product_daily*.parquet").awaitTermination()
+    rows = current_table(spark, target, SALES).count()
+    os.makedirs(os.path.join(target, "snapshot-0-1"))  # what an interrupted snapshot leaves behind
+    assert current_table(spark, target, SALES).count() == rows
+    compact(spark, target, SALES)
+    compact(spark, target, SALES)
+    assert current_table(spark, target, SALES).count() == rows
