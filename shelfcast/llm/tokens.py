@@ -137,6 +137,8 @@ class Tokenizer:
 
         All units advance together, one byte at a time; each start of a piece walks the trie.
         """
+        if not units:
+            return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
         size = np.array([len(u) for u in units])
         ends = np.cumsum(size)
         data = np.frombuffer(b"".join(units), dtype=np.uint8).astype(np.int32)
@@ -156,13 +158,13 @@ class Tokenizer:
             matches.append((at[hit], np.full(hit.sum(), length), self.trie.value[state[hit]]))
             more = at + length < limit[at]
             at, state = at[more], state[more]
-        start, length, piece = (np.concatenate(m) if matches else np.zeros(0, np.int64) for m in zip(*matches))
+        start, length, piece = (np.concatenate(m) for m in zip(*matches))
         order = np.argsort(left[start], kind="stable")  # the ends of the units first
         start, length, piece = start[order], length[order], piece[order]
-        steps = np.searchsorted(left[start], np.arange(1, (size.max() if n else 0) + 2))
+        steps = np.searchsorted(left[start], np.arange(1, size.max() + 2))
         by_left = np.argsort(left, kind="stable")
-        places = np.searchsorted(left[by_left], np.arange(1, (size.max() if n else 0) + 2))
-        taken, chosen = np.ones(n, dtype=np.int64), self.byte_ids[data] if n else np.zeros(0, np.int32)
+        places = np.searchsorted(left[by_left], np.arange(1, size.max() + 2))
+        taken, chosen = np.ones(n, dtype=np.int64), self.byte_ids[data]
         value = np.zeros(n + 1)
         for k in range(len(steps) - 1):
             here = by_left[places[k]:places[k + 1]]
