@@ -262,6 +262,21 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str, target: str | Non
     return publish(merged, os.path.join(target, f"version={(latest or 0) + 1}"), "overwrite")
 
 
+def weekly_category_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current sales per store, product category and week (Saturday to Friday, dated by its Friday), as a table.
+
+    Sales are first summed per product, so only those sums meet the catalog, and products need no distinct count.
+    """
+    friday = F.date_add("date", F.pmod(4 - F.weekday("date"), F.lit(7)))
+    products = (sales(spark, data_dir).groupBy("store_id", "product_id", friday.alias("date"))
+                .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue")))
+    catalog = latest_products(load(spark, data_dir, "product_catalog")).select("product_id", "category")
+    weekly = (products.join(catalog, "product_id", "left").groupBy("store_id", "category", "date")
+              .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("weekly_sales"),
+                   F.count("product_id").alias("products")))
+    return publish(weekly, output_dir(spark, "weekly_category_sales", out_dir))
+
+
 def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns of the raw sales feed, every row, values unchanged."""
     return numeric_only(load(spark, data_dir, "store_product_daily"))

@@ -19,7 +19,7 @@ from shelfcast.operators.current import distinct_weekly, latest_per_key
 from shelfcast.operators.fill import MARKDOWNS, fill_markdowns
 from shelfcast.operators.joins import enrich
 from shelfcast.operators.quantiles import approx_quantiles
-from shelfcast.operators.scaling import fit_scaler, fit_scalers
+from shelfcast.operators.scaling import FittedScaler, fit_scaler, fit_scalers
 from shelfcast.operators.splitting import split_per_series
 from shelfcast.plans.common import load, materialized, output_dir, publish, publish_as
 
@@ -257,6 +257,34 @@ def scaler_statistics(spark: SparkSession, data_dir: str, out_dir: str | None =
     return publish(table.coalesce(1), output_dir(spark, "scaler_statistics", out_dir))
 
 
+HOLDOUT_START = "2025-01-01"
+CONDITIONS = ("temperature", "fuel_price", *MARKDOWNS, "cpi", "unemployment")
+
+
+def _store_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "store_weekly_features").select("store", parse_iso_date("date").alias("date"), *CONDITIONS)
+
+
+def save_condition_scaler(spark: SparkSession, data_dir: str, stats_dir: str) -> None:
+    """Fit standard scaling of the store conditions on the training weeks and write its statistics."""
+    training = _store_conditions(spark, data_dir).where(F.col("date") < F.lit(HOLDOUT_START).cast("date"))
+    publish(fit_scaler(training, "standard", list(CONDITIONS)).to_frame(spark).coalesce(1), stats_dir)
+
+
+def scale_holdout_conditions(spark: SparkSession, data_dir: str, stats_dir: str | None = None) -> DataFrame:
+    """Store conditions of the holdout weeks, standardised with saved statistics of the training weeks.
+
+    ``stats_dir`` holds what ``save_condition_scaler`` wrote, and it is an error if it holds nothing. Without it, the
+    statistics are fitted and saved first.
+    """
+    if stats_dir is None:
+        stats_dir = output_dir(spark, "condition_scaler", None)
+        save_condition_scaler(spark, data_dir, stats_dir)
+    scaler = FittedScaler.from_frame(spark.read.parquet(stats_dir), "standard")
+    holdout = _store_conditions(spark, data_dir).where(F.col("date") >= F.lit(HOLDOUT_START).cast("date"))
+    return scaler.transform(holdout, CONDITIONS)
+
+
 def chronological_split_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (store, dept) series split at 80% of its rows: earlier weeks train, later weeks test."""
     weekly = distinct_weekly(load(spark, data_dir, "dept_weekly")).select("store", "dept", "date", "weekly_sales")

@@ -12,6 +12,8 @@ SQL = reference_sql()
 SMALL = {"rows_per_part": 64}
 
 JOBS = {
+    "weekly_category_sales": daily.weekly_category_sales,
+    "scale_holdout_conditions": weekly.scale_holdout_conditions,
     "weekly_sales_overview": weekly.weekly_sales_overview,
     "weekly_feature_table": weekly.weekly_feature_table,
     "prepare_weekly_holdout": weekly.prepare_weekly_holdout,
