@@ -232,8 +232,12 @@ def tokenize(docs: DataFrame, model: str, carry: list[str] | None = None, text:
             for block in blocks(batch, size=4 * BLOCK):
                 texts = block.column("text").fill_null("")
                 ids = tokenizer.encode(texts.to_pylist())
-                restored = pc.equal(tokenizer.decode(ids), texts.cast(pa.binary()))
-                yield pa.RecordBatch.from_arrays([block.column("doc"), ids.value_lengths(), ids, restored], ["doc", "n_tokens", "tokens", "restored"])
+                restored, at = [], 0
+                for part in blocks(block, size=BLOCK // 2):  # decoding needs several numbers for each byte
+                    own = part.column("text").fill_null("").cast(pa.binary())
+                    restored.append(pc.equal(tokenizer.decode(ids.slice(at, len(own))), own))
+                    at += len(own)
+                yield pa.RecordBatch.from_arrays([block.column("doc"), ids.value_lengths(), ids, pa.concat_arrays(restored)], ["doc", "n_tokens", "tokens", "restored"])
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("doc"), F.col(text).alias("text"))
     return rows.mapInArrow(encoded, StructType([rows.schema["doc"], StructField("n_tokens", IntegerType()),
