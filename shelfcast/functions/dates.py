@@ -26,6 +26,18 @@ def is_iso_date_text(text: str | Column) -> Column:
     return F.when(t.isNull(), F.lit(None).cast("boolean")).otherwise(parse_iso_date(t).isNotNull())
 
 
+def parse_date(text: str | Column, pattern: str | None = None) -> Column:
+    """The DATE that text names in a datetime ``pattern`` such as ``dd/MM/yyyy``, strict ISO text without one.
+
+    NULL for NULL text and for text that is not exactly what the pattern writes for a real day.
+    """
+    if pattern is None:
+        return parse_iso_date(text)
+    t = _col(text)
+    day = F.try_to_date(t, pattern)
+    return F.when(F.date_format(day, pattern) == t, day)
+
+
 def parse_iso_date(text: str | Column) -> Column:
     """The DATE named by strict ISO text, NULL for NULL or malformed text."""
     t = _col(text)
@@ -65,3 +77,10 @@ def cyclical_columns(column: str | Column, period: int, prefix: str) -> dict[str
     c = _col(column).cast("double")
     angle = F.lit(2.0 * math.pi) * c / F.lit(float(period))
     return {f"{prefix}_sin": F.sin(angle), f"{prefix}_cos": F.cos(angle)}
+
+
+def seasonal_columns(date: str | Column) -> dict[str, Column]:
+    """Day of the year, and month and weekday as points on the unit circle."""
+    d = _col(date)
+    return {"day_of_year": F.dayofyear(d), **cyclical_columns(F.month(d), 12, "month"),
+            **cyclical_columns(day_of_week(d), 7, "day_of_week")}

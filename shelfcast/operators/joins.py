@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -63,3 +63,44 @@ def enrich_rare_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], null
                   null_safe=False)
     rest = enrich(left.where(~present_l), right.where(~present_r), on, how, right_suffix, left_suffix)
     return main.unionByName(rest)
+
+
+def with_last_known(left: DataFrame, right: DataFrame, on: Sequence[str], date: str, found_date: str) -> DataFrame:
+    """Add to each left row the row of ``right`` with equal ``on`` and the latest ``date`` on or before its own.
+
+    NULL keys match NULL keys, and ``right`` has at most one row per key and date. All its other columns come from that
+    one row, NULLs included, with its date as ``found_date``; without such a row they are NULL. Both tables are stacked
+    and read once in date order per key, so the cost does not depend on how far apart the dates are. Column names must
+    not clash.
+    """
+    on = list(on)
+    extra = [c for c in right.columns if c not in (*on, date)]
+    own = [c for c in left.columns if c not in on]
+    found = F.struct(F.col(date).alias(found_date), *extra)
+    stacked = (right.select(*on, F.col(date).alias("__date"), F.lit(0).alias("__side"), found.alias("__found"))
+               .unionByName(left.select(*on, F.col(date).alias("__date"), F.lit(1).alias("__side"),
+                                        F.struct(*own).alias("__left")), allowMissingColumns=True))
+    before = Window.partitionBy(*on).orderBy("__date", "__side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matched = stacked.withColumn("__found", F.last("__found", ignorenulls=True).over(before)).where("__side = 1")
+    return matched.select(*[c if c in on else F.col(f"__left.{c}") for c in left.columns], f"__found.{found_date}",
+                          *[f"__found.{c}" for c in extra])
+
+
+def join_coverage(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """What a null-safe equality join on ``on`` would do, as one row of counts, without joining.
+
+    ``left_unmatched`` and ``right_unmatched`` count rows without a partner, ``matched_pairs`` the rows of an inner join,
+    and ``max_matches`` the most right rows that one left row has. Each side is counted per key where it is read, so a
+    frequent key costs one row per task.
+    """
+    keys = (left.select(*on, F.lit(1).alias("l"), F.lit(0).alias("r"))
+            .unionAll(right.select(*on, F.lit(0).alias("l"), F.lit(1).alias("r")))
+            .groupBy(*on).agg(F.sum("l").alias("l"), F.sum("r").alias("r")))
+    counts = {
+        "left_rows": F.sum("l"), "right_rows": F.sum("r"),
+        "left_unmatched": F.sum(F.when(F.col("r") == 0, F.col("l"))),
+        "right_unmatched": F.sum(F.when(F.col("l") == 0, F.col("r"))),
+        "matched_pairs": F.sum(F.col("l") * F.col("r")),
+        "max_matches": F.max(F.when(F.col("l") > 0, F.col("r"))),
+    }
+    return keys.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(n) for n, c in counts.items()])

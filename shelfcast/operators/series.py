@@ -54,18 +54,22 @@ def rolling_exprs(w: WindowSpec, column: str, windows: Sequence[int], stats: Seq
     return out
 
 
-def trend_expr(w: WindowSpec, column: str, window: int, position: Column) -> Column:
+def trend_expr(w: WindowSpec, column: str, window: int, position: Column, skip_missing: bool = False) -> Column:
     """Least-squares slope of ``column`` against row position over this row and the ``window - 1`` before it.
 
-    NULL when the frame has fewer than two rows or any missing value; 0 for a constant frame. ``position`` is any
-    column that grows by one per row in the window's order (the slope does not depend on where it starts).
+    NULL when the frame has fewer than two rows or any missing value; 0 for a constant frame. With ``skip_missing`` the
+    slope runs through the values that are there, of which it needs two. ``position`` is any column that grows by one
+    per row in the window's order (the slope does not depend on where it starts).
     """
     if window < 2:
         raise ValueError("a trend needs a window of at least 2 rows")
     frame = w.rowsBetween(1 - window, Window.currentRow)
     v = _value(column)
-    rows = F.count(F.lit(1)).over(frame)
-    return F.when((rows >= 2) & (F.count(v).over(frame) == rows), F.regr_slope(v, position).over(frame))
+    known = F.count(v).over(frame)
+    enough = known >= 2
+    if not skip_missing:
+        enough = enough & (known == F.count(F.lit(1)).over(frame))
+    return F.when(enough, F.regr_slope(v, position).over(frame))
 
 
 def with_lags(df: DataFrame, column: str, lags: Sequence[int] = (1, 7, 14, 30), order_by: Sequence[str] = ("date",),
@@ -142,6 +146,30 @@ def fill_gaps(df: DataFrame, columns: Sequence[str], order_by: Sequence[str] = (
     return table_order.fill_in_order(df, columns, order_by, forward=forward, backward=backward, **layout)
 
 
+def complete_days(df: DataFrame, date: str, partition_by: Sequence[str], empty: dict[str, object],
+                  flag: str = "has_row") -> DataFrame:
+    """One row per series and calendar day, from the first to the last date of each series.
+
+    ``date`` is a DATE, unique within a series. Each row brings forth the days up to the next row of its series, so one
+    window does the work and no calendar is joined. On those days the columns in ``empty`` take the values given there,
+    other columns are NULL, and ``flag`` is false.
+    """
+    following = F.lead(date).over(series_window(partition_by, [date]))
+    last = F.coalesce(F.date_sub(following, 1), F.col(date))
+    days = df.withColumn("__last", last).withColumn("__day", F.explode(F.sequence(F.col(date), F.col("__last"))))
+    present = F.col("__day") == F.col(date)
+    types = dict(df.dtypes)
+
+    def on_day(c: str) -> Column:
+        if c in partition_by:
+            return F.col(c)
+        if c == date:
+            return F.col("__day").alias(c)
+        return F.when(present, F.col(c)).otherwise(F.lit(empty.get(c)).cast(types[c])).alias(c)
+
+    return days.select(*[on_day(c) for c in df.columns], present.alias(flag))
+
+
 def sample_exprs(w: WindowSpec, columns: Sequence[str], lookback: int, lookahead: int) -> dict[str, Column]:
     """Inputs ``__x``, targets ``__y`` and a completeness flag for the sample starting at each row.
 

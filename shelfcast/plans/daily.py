@@ -10,6 +10,7 @@ many tasks.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from shelfcast.functions.dates import (
     day_of_week,
     is_iso_date_text,
     parse_iso_date,
+    seasonal_columns,
     weekend_flag,
 )
 from shelfcast.functions.values import nan_to_null, nan_to_null_all
@@ -28,12 +30,13 @@ from shelfcast.operators.current import current_sales, current_stock, latest_pro
 from shelfcast.operators.features import interaction_features as add_interactions
 from shelfcast.operators.features import select_numeric as numeric_only
 from shelfcast.operators.fill import fill_mean as mean_fill
-from shelfcast.operators.joins import enrich, enrich_rare_nulls
+from shelfcast.operators.joins import enrich, enrich_rare_nulls, with_last_known
 from shelfcast.operators.quantiles import approx_quantiles, column_quantiles
 from shelfcast.operators.scaling import fit_scaler
 from shelfcast.operators.splitting import split_whole_table
 from shelfcast.plans.common import load, materialized, output_dir, publish, publish_as, read_versions
 from shelfcast.plans.loading import split_loadable
+from shelfcast.sources.tables import table_path
 
 SERIES = ("store_id", "product_id")
 ORDER = ("date",)
@@ -213,6 +216,23 @@ def join_current_sales_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_rare_nulls(cur, stock, ["store_id", "product_id", "date"], ["product_id"], how="inner")
 
 
+def sales_with_last_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current sales rows with the last stock snapshot known by that day, and how many days old it is."""
+    cur = sales(spark, data_dir).select("store_id", "product_id", "date", "units_sold", "revenue")
+    stock = current_stock(load(spark, data_dir, "stock_levels")).select(
+        "store_id", "product_id", "date", "on_hand", "on_order", "unit_cost")
+    return with_last_known(cur, stock, SERIES, "date", "snapshot_date").withColumn(
+        "days_old", F.date_diff("date", "snapshot_date"))
+
+
+def complete_daily_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current sales with a row for every calendar day between a series' first and last; days without a row sold 0.
+    Written as a table."""
+    cur = sales(spark, data_dir).select("store_id", "product_id", "date", "units_sold", "revenue")
+    out = series.complete_days(cur, "date", SERIES, {"units_sold": 0, "revenue": 0.0})
+    return publish(out, output_dir(spark, "complete_daily_series", out_dir))
+
+
 def _as_loaded(raw: DataFrame) -> DataFrame:
     """Rows whose date text is NULL or valid, date parsed, NaN as NULL; repeats and corrections kept."""
     ok = raw.where(F.col("date").isNull() | is_iso_date_text("date"))
@@ -233,6 +253,30 @@ def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
                   ["product_id"])
 
 
+def filled_with_calendar(rows: DataFrame, fill: Sequence[str], date: str) -> DataFrame:
+    """Any table of dated rows with missing numbers in ``fill`` replaced by the column's mean, plus calendar and weekend
+    columns of ``date``. The rows are written once, because the means need them all before the first is filled."""
+    filled = mean_fill(materialized(rows, "rows-to-fill"), fill)
+    return filled.select("*", *[c.alias(n) for n, c in calendar_columns(date).items()],
+                         weekend_flag(date).alias("is_weekend"))
+
+
+def prepare_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines prepared like daily sales: part attributes, gaps filled with means, calendar and seasonal columns."""
+    lines = spark.read.parquet(table_path(data_dir, "lineitem")).select(
+        "l_orderkey", "l_partkey", "l_linenumber", "l_quantity", "l_extendedprice",
+        F.col("l_shipdate").cast("date").alias("ship_date"))
+    parts = spark.read.parquet(table_path(data_dir, "part")).select(
+        F.col("p_partkey").alias("l_partkey"), "p_brand", "p_type", "p_size", "p_retailprice")
+    joined = enrich(lines, parts.where("l_partkey IS NOT NULL"), ["l_partkey"])
+    out = filled_with_calendar(joined, ["l_quantity", "l_extendedprice", "p_size", "p_retailprice"], "ship_date")
+    season = seasonal_columns("ship_date")
+    return out.select("l_orderkey", "l_partkey", "l_linenumber", "l_quantity", "l_extendedprice", "p_brand", "p_type",
+                      "p_size", "p_retailprice", "ship_date", "year", "month", "week", "day_of_week", "quarter",
+                      season.pop("day_of_year").alias("day_of_year"), "is_weekend",
+                      *[c.alias(n) for n, c in season.items()])
+
+
 def prepare_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loaded sales with every catalog revision of the product, numeric gaps filled with the column mean over the
     joined rows, plus calendar and weekend columns. Rows with an invalid date are set aside with the reason. The folder
@@ -241,9 +285,7 @@ def prepare_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None
     joined = enrich(loaded, nan_to_null_all(load(spark, data_dir, "product_catalog")), ["product_id"])
     folder = output_dir(spark, "prepare_daily_sales", out_dir)
     publish_as(rejected, folder, "quarantine")
-    filled = mean_fill(materialized(joined, "joined-sales"), ["units_sold", "revenue", "unit_price", "pack_size", "base_price"])
-    out = filled.select("*", *[c.alias(n) for n, c in calendar_columns("date").items()],
-                        weekend_flag("date").alias("is_weekend"))
+    out = filled_with_calendar(joined, ["units_sold", "revenue", "unit_price", "pack_size", "base_price"], "date")
     return publish_as(out, folder, "sales")
 
 
@@ -303,11 +345,10 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day of year, ISO week, month, quarter, weekday and cyclical encodings of each distinct valid sales date."""
     dates = _valid_dates(spark, data_dir, "store_product_daily")
-    cal = calendar_columns("date")
-    enc = {**cyclical_columns(cal["month"], 12, "month"), **cyclical_columns(cal["day_of_week"], 7, "day_of_week")}
-    return dates.select("date", F.dayofyear("date").alias("day_of_year"), cal["week"].alias("week_of_year"),
+    cal, season = calendar_columns("date"), seasonal_columns("date")
+    return dates.select("date", season.pop("day_of_year").alias("day_of_year"), cal["week"].alias("week_of_year"),
                         cal["month"].alias("month"), cal["quarter"].alias("quarter"),
-                        cal["day_of_week"].alias("day_of_week"), *[c.alias(n) for n, c in enc.items()])
+                        cal["day_of_week"].alias("day_of_week"), *[c.alias(n) for n, c in season.items()])
 
 
 def cyclical_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

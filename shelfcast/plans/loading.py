@@ -2,7 +2,7 @@
 
 Inputs are read with their declared schema, from Parquet or from CSV files with a header. Date text is parsed
 strictly; a row whose date text is malformed is not loaded but written unchanged, with the reason, to a quarantine
-table beside the typed one. NaN becomes NULL. Nothing is deduplicated: repeats and corrections are loaded as they
+table beside the typed one. So is a CSV record with a cell that does not fit its column. NaN becomes NULL. Nothing is deduplicated: repeats and corrections are loaded as they
 came, for the current views downstream to resolve.
 """
 
@@ -12,39 +12,49 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast.functions.dates import is_iso_date_text, parse_iso_date
 from shelfcast.functions.values import nan_to_null_all
 from shelfcast.plans.common import output_dir
+from shelfcast.sources.cells import MISFIT, split_records, typed_cells
 from shelfcast.sources.schemas import RAW_SCHEMAS, WEEKLY_TABLES
 from shelfcast.sources.tables import read_csv_table, read_table, table_path
 
 
+FREE_TEXT = ("product_catalog",)  # tables whose text may hold line breaks
+
+EXPORT_COLUMNS = T.StructType([
+    T.StructField("product_id", T.LongType()), T.StructField("product_name", T.StringType()),
+    T.StructField("category", T.StringType()), T.StructField("subcategory", T.StringType()),
+    T.StructField("brand", T.StringType()), T.StructField("pack_size", T.IntegerType()),
+    T.StructField("base_price", T.DoubleType()), T.StructField("valid_from", T.DateType())])
+EXPORT_MISSING = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A raw input with its declared schema; a missing input raises."""
     if fmt == "parquet":
         return read_table(spark, data_dir, name)
     if fmt == "csv":
-        return read_csv_table(spark, table_path(data_dir, name, "csv"), RAW_SCHEMAS[name])
+        return read_csv_table(spark, table_path(data_dir, name, "csv"), RAW_SCHEMAS[name], name in FREE_TEXT)
     raise ValueError(f"unknown input format {fmt!r}")
 
 
 def _rejection(df: DataFrame, required: list[str]) -> Column:
     """Why a row cannot be loaded, or NULL when it can."""
-    reason = None
-    if "date" in df.columns:
-        reason = F.when(F.col("date").isNotNull() & ~is_iso_date_text("date"), F.lit("invalid date text"))
-    for c in reversed(required):
-        r = F.when(F.col(c).isNull(), F.lit(f"missing {c}"))
-        reason = r if reason is None else F.coalesce(r, reason)
-    return reason if reason is not None else F.lit(None).cast("string")
+    reasons = [F.col(MISFIT)] if MISFIT in df.columns else []
+    reasons += [F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in required]
+    if dict(df.dtypes).get("date") == "string":
+        reasons.append(F.when(F.col("date").isNotNull() & ~is_iso_date_text("date"), F.lit("invalid date text")))
+    return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
 def split_loadable(raw: DataFrame, required: list[str]) -> tuple[DataFrame, DataFrame]:
     """(typed rows, rejected rows with a ``reason`` column)."""
-    tagged = raw.withColumn("__reason", _rejection(raw, required))
+    tagged = raw.withColumn("__reason", _rejection(raw, required)).drop(MISFIT)
     good = tagged.where(F.col("__reason").isNull()).drop("__reason")
-    if "date" in good.columns:
+    if dict(good.dtypes).get("date") == "string":
         good = good.withColumn("date", parse_iso_date("date"))
     bad = tagged.where(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
     return nan_to_null_all(good), bad
@@ -74,9 +84,18 @@ def load_products(spark: SparkSession, data_dir: str, out_dir: str | None = None
                   fmt: str = "parquet") -> DataFrame:
     """The product master as delivered, every revision, NaN prices as NULL."""
     raw = read_input(spark, data_dir, "product_catalog", fmt)
-    folder = output_dir(spark, "load_products", out_dir)
-    nan_to_null_all(raw).write.parquet(os.path.join(folder, "product_catalog"))
-    return spark.read.parquet(os.path.join(folder, "product_catalog"))
+    return _load_one(spark, raw, [], output_dir(spark, "load_products", out_dir), "product_catalog")
+
+
+def load_product_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The records of all CSV files that suppliers' systems exported from the product master, as a typed table.
+
+    Dates are written day first. A record without a product or with a cell that does not fit goes to the quarantine.
+    """
+    files = spark.read.parquet(table_path(data_dir, "product_exports"))
+    records = split_records(files, "content", EXPORT_COLUMNS.names, keep=["export_id"])
+    raw = typed_cells(records, EXPORT_COLUMNS, ["export_id"], EXPORT_MISSING, "dd/MM/yyyy", scientific=False)
+    return _load_one(spark, raw, ["product_id"], output_dir(spark, "load_product_exports", out_dir), "product_exports")
 
 
 REQUIRED = {

@@ -5,8 +5,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import quality
+from shelfcast.operators.joins import join_coverage
 from shelfcast.plans.common import load, output_dir, publish
 from shelfcast.sources.schemas import DAILY_TABLES, WEEKLY_TABLES
 
@@ -56,3 +58,22 @@ def profile_all_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = {name: load(spark, data_dir, name) for name in WEEKLY_TABLES + DAILY_TABLES}
     report = quality.profile_tables(spark, tables)
     return publish(report.coalesce(1), output_dir(spark, "profile_all_tables", out_dir))
+
+
+JOINS = {
+    "features": ("dept_weekly", "store_weekly_features", ["store", "date"]),
+    "stores": ("dept_weekly", "store_profiles", ["store"]),
+    "products": ("store_product_daily", "product_catalog", ["product_id"]),
+    "inventory": ("store_product_daily", "stock_levels", ["store_id", "product_id", "date"]),
+}
+
+
+def join_coverage_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each join of the preparation jobs: rows without a partner and how far repeated keys multiply rows. All rows
+    count as stored, and date text is compared as it is. Written as a table."""
+    reports = [join_coverage(load(spark, data_dir, left), load(spark, data_dir, right), on)
+               .select(F.lit(name).alias("join_name"), "*") for name, (left, right, on) in JOINS.items()]
+    report = reports[0]
+    for other in reports[1:]:
+        report = report.unionByName(other)
+    return publish(report.coalesce(1), output_dir(spark, "join_coverage_report", out_dir))

@@ -196,6 +196,34 @@ def weekly_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return publish(out, output_dir(spark, "weekly_feature_table", out_dir))
 
 
+def weekly_holdout_feature_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The holdout weeks with the columns of the weekly feature table, ready for scoring. Written as a table.
+
+    Each series is its training weeks followed by its holdout weeks. Holdout sales are unknown, so lags and statistics
+    reach back to the training weeks and thin out with distance.
+    """
+    past = distinct_weekly(load(spark, data_dir, "dept_weekly")).select(*TABLE_ORDER, "weekly_sales",
+                                                                        F.lit(False).alias("is_holdout"))
+    ahead = load(spark, data_dir, "dept_weekly_holdout").select(
+        "store", "dept", parse_iso_date("date").alias("date"), F.lit(True).alias("is_holdout"))
+    feats = store_weeks(spark, data_dir).select("store", "date", *[nan_to_null(c).alias(c) for c in CONDITIONS])
+    joined = fill_markdowns(enrich(past.unionByName(ahead, allowMissingColumns=True), feats, ["store", "date"]))
+    order = ("is_holdout", "date")
+    filled = series.fill_gaps(joined, ["weekly_sales", "temperature", "fuel_price", "cpi", "unemployment"], order, SERIES,
+                              forward=True, backward=True)
+    filled = filled.withColumn("weekly_sales", F.when(~F.col("is_holdout"), F.col("weekly_sales")))
+    w = series.series_window(SERIES, order)
+    exprs = series.lag_exprs(w, "weekly_sales", (1, 7, 14, 30), name="lag_{k}")
+    exprs.update(series.rolling_exprs(w, "weekly_sales", (7, 30), ("mean", "std"), name="{s}_{n}"))
+    exprs["trend_30"] = series.trend_expr(w, "weekly_sales", 30, F.col("__pos"), skip_missing=True)
+    rows = filled.withColumn("__pos", F.row_number().over(w)).select("*", *[c.alias(n) for n, c in exprs.items()])
+    rows = enrich(rows.where("is_holdout"), load(spark, data_dir, "store_profiles"), ["store"])
+    cal = calendar_columns("date")
+    out = rows.select(*TABLE_ORDER, "temperature", "fuel_price", *MARKDOWNS, "cpi", "unemployment", "type", "size",
+                      *exprs, *[cal[c].alias(c) for c in ("year", "week", "month")])
+    return publish(out, output_dir(spark, "weekly_holdout_feature_rows", out_dir))
+
+
 def weekly_supervised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (store, dept): 30 weeks of [sales, temperature, first markdown] as input, the next 7 as target."""
     weekly = distinct_weekly(load(spark, data_dir, "dept_weekly")).select("store", "dept", "date", "weekly_sales")

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 
 RAW_TABLES = ("dept_weekly", "dept_weekly_holdout", "store_weekly_features", "store_profiles",
-              "store_product_daily", "stock_levels", "product_catalog")
+              "store_product_daily", "store_product_followup", "stock_levels", "product_catalog", "lineitem", "part")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.quantiles import approx_quantiles, exact_quantiles
 from shelfcast.plans import daily, weekly
@@ -33,6 +34,16 @@ def test_exact_quantiles_match_brute_force(spark, max_collect):
         assert q == pytest.approx(brute(values, p), abs=1e-9)
 
 
+def test_a_rank_between_two_frequent_values_takes_few_passes(spark):
+    # Made-up values: the lower quartile lies exactly on the border of two values that fill the whole column.
+    df = spark.range(400_001).select(F.when(F.col("id") <= 100_000, 1.0).otherwise(2.0).alias("v"))
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("quartiles", "count the passes")
+    assert exact_quantiles(df, "v", [0.25, 0.250001], max_collect=1000, accuracy=100) == (400_001, [1.0, pytest.approx(1.4)])
+    assert len(tracker.getJobIdsForGroup("quartiles")) <= 8
+    spark.sparkContext.setJobGroup("", "")
+
+
 def test_exact_quantiles_of_empty_column(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "v DOUBLE")
     assert exact_quantiles(df, "v", [0.25]) == (0, [None])

@@ -12,6 +12,11 @@ SQL = reference_sql()
 SMALL = {"rows_per_part": 64}
 
 JOBS = {
+    "join_coverage_report": quality.join_coverage_report,
+    "complete_daily_series": daily.complete_daily_series,
+    "sales_with_last_stock": daily.sales_with_last_stock,
+    "prepare_order_lines": daily.prepare_order_lines,
+    "weekly_holdout_feature_rows": weekly.weekly_holdout_feature_rows,
     "weekly_category_sales": daily.weekly_category_sales,
     "scale_holdout_conditions": weekly.scale_holdout_conditions,
     "weekly_sales_overview": weekly.weekly_sales_overview,
