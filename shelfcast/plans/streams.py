@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.plans.common import output_dir
 from shelfcast.sources.schemas import RAW_SCHEMAS
 from shelfcast.streaming.features import feature_table, maintain_features
-from shelfcast.streaming.feeds import current_table, ingest_feed
+from shelfcast.streaming.feeds import compact, current_table, ingest_feed
 from shelfcast.streaming.monitor import monitor_feed, quality_counts
 
 SALES = "store_product_daily"
+NEXT_SALES = "store_product_followup"
 STOCK = "stock_levels"
 
 
@@ -31,6 +32,19 @@ def ingest_daily_sales_stream(spark: SparkSession, data_dir: str, target: str |
     return current_table(spark, target, RAW_SCHEMAS[SALES])
 
 
+def compact_sales_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stream the sales feed into the current table, compact it into a snapshot, and stream the next delivery on top.
+
+    The second run reads a wider set of files with the first one's checkpoint, which records the files already taken in.
+    """
+    target = output_dir(spark, "sales_compacted", target)
+    schema = RAW_SCHEMAS[SALES]
+    ingest_feed(spark, data_dir, target, schema, _glob(SALES)).awaitTermination()
+    compact(spark, target, schema)
+    ingest_feed(spark, data_dir, target, schema, _glob(f"{{{SALES},{NEXT_SALES}}}")).awaitTermination()
+    return current_table(spark, target, schema)
+
+
 def ingest_stock_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the stock snapshots into the current stock table (latest loaded_at per store, product and day)."""
     target = output_dir(spark, "stock_current", target)

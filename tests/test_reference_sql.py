@@ -12,6 +12,7 @@ SQL = reference_sql()
 SMALL = {"rows_per_part": 64}
 
 JOBS = {
+    "compact_sales_current": streams.compact_sales_current,
     "join_coverage_report": quality.join_coverage_report,
     "complete_daily_series": daily.complete_daily_series,
     "sales_with_last_stock": daily.sales_with_last_stock,
