@@ -5,161 +5,78 @@ fills that run from one store into the next, positional splits and samples cut f
 without ``partitionBy`` does this in a single task. This module spreads that work over many tasks and keeps it
 exact:
 
-1. **Range buckets.** The table is range-partitioned once by Spark on the whole composite key, so a leading column with
-   few values (one hot store) still splits evenly, sorted within each partition, and written with every row's
-   partition as its bucket and a number that follows the order. The written numbers fix the assignment, so every later
-   pass sees the same buckets.
-2. **Exact counts.** One aggregation counts rows per fine bucket (``k`` numbers reach the driver), which gives every
-   bucket's exact starting position in the global order.
-3. **Partitions with halos.** Adjacent fine buckets are grouped into partitions of about ``rows_per_part`` rows. A
-   bounded frame that reaches ``before`` rows back (or ``after`` rows ahead) gets copies of just enough neighbouring
-   fine buckets, chosen from the exact counts. One shuffle then brings each partition together, a window partitioned
-   by it numbers the rows, and the copies are dropped after the frame is evaluated.
-4. **Unbounded fills** need no copies: the last (first) non-missing value of every fine bucket comes out of the same
-   counting pass, and each partition starts from the value carried in from the buckets before (after) it.
-
-Counting and range-partitioning both read the input, so it is first written as a Parquet table in the shared folder,
-unless the caller says it is a cheap scan. These copies are deleted when the application ends.
+1. **Numbered ranges.** The table is range-partitioned once on the whole composite key, so a leading column with few
+   values (one hot store) still splits evenly, sorted within each range, and written with a number that holds a row's
+   range and its place in it.
+2. **Exact positions.** The ranges are counted, and the counts added up give where each range starts. Joined back, they
+   give every row's position in the whole table. Only this small table, one row for each range, has a window without
+   partitions, and it never leaves Spark.
+3. **Parts.** A part holds ``part_rows`` neighbouring positions. A frame that reaches ``before`` rows back or ``after``
+   rows ahead gets copies of just those rows of the neighbouring parts, which are dropped once the frame is evaluated.
+4. **Unbounded fills** need no copies: each part starts from the last value known in the parts before it.
+
+The intermediate tables are written to the shared folder and deleted when the application ends.
 """
 
 from __future__ import annotations
 
-import bisect
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfcast.session import Scratch
 
-BUCKET = "__bucket"
-ROW = "__row"
-PART = "__part"
 POS = "__pos"
-HALO = "__halo"
-MIN_SPREAD_ROWS = 50_000
-
+ROW, RANGE, START, PART, HALO = "__row", "__range", "__start", "__part", "__halo"
 
-def _typed_lit(value, dtype: T.DataType) -> Column:
-    return F.lit(value).cast(dtype)
+#: ``monotonically_increasing_id`` holds the partition above this bit and the place in the partition below it.
+PLACE_BITS = 33
 
-
-def order_columns(df: DataFrame, order_by: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in order_by]
+#: Tables are cut for all task slots, but not into smaller parts than this, which would cost more than they save.
+MIN_SPREAD_ROWS = 50_000
 
 
 @dataclass
-class Layout:
-    """Where every row of an ordered table lives: fine buckets, their counts and the partitions built on them."""
-
-    order_by: list[str]
-    counts: list[int]
-    starts: list[int]  # global position of the first row of each fine bucket
-    parts: list[tuple[int, int]] = field(default_factory=list)  # home fine-bucket range [s, e) per partition
-    halo_parts: list[tuple[int, int]] = field(default_factory=list)  # fine-bucket range incl. copies per partition
-    aggregates: list[dict] = field(default_factory=list)  # per fine bucket, extra aggregate values
-
-    @property
-    def total(self) -> int:
-        return self.starts[-1] + self.counts[-1] if self.counts else 0
-
-
-class TableOrder:
-    """Plans exact, parallel whole-table order for one DataFrame and one order."""
+class Ordered:
+    """A table whose rows know their place: ``rows`` have ``POS``, the 0-based position in the whole table's order."""
 
-    def __init__(self, df: DataFrame, order_by: Sequence[str], rows_per_part: int = 1_000_000,
-                 materialize: bool = True):
-        if not order_by:
-            raise ValueError("order_by must name at least one column")
-        self.spark = df.sparkSession
-        self.order_by = list(order_by)
-        self.rows_per_part = max(1, int(rows_per_part))
-        scratch = Scratch(self.spark, "table-order")
-        if materialize:
-            df = scratch.table(df, "input")
-        self.n = df.count()
-        # Spread a mid-sized table over every task slot instead of leaving it in a few large partitions; below
-        # MIN_SPREAD_ROWS per partition the extra tasks cost more than they save. Large tables keep partitions of
-        # at most rows_per_part rows.
-        cores = max(1, self.spark.sparkContext.defaultParallelism)
-        self.rows_per_part = max(1, min(self.rows_per_part, max(math.ceil(self.n / cores), MIN_SPREAD_ROWS)))
-        wanted = max(1, math.ceil(self.n / max(1, self.rows_per_part // 4)))
-        ranged = df.repartitionByRange(wanted, *order_columns(df, self.order_by))
-        ranged = ranged.sortWithinPartitions(*order_columns(df, self.order_by))
-        self.df = scratch.table(ranged.select("*", F.spark_partition_id().alias(BUCKET),
-                                              F.monotonically_increasing_id().alias(ROW)), "ranged")
-        self.n_buckets = wanted
-        if materialize:
-            scratch.drop("input")
+    rows: DataFrame
+    total: int
+    part_rows: int
+    scratch: Scratch
 
-    def layout(self, aggregates: dict[str, Column] | None = None) -> Layout:
-        """Count rows per fine bucket, with optional extra aggregates per bucket, in one pass."""
-        aggs = [F.count(F.lit(1)).alias("__n")] + [c.alias(name) for name, c in (aggregates or {}).items()]
-        rows = self.df.groupBy(BUCKET).agg(*aggs).collect()
-        nb = self.n_buckets
-        counts = [0] * nb
-        extra: list[dict] = [{} for _ in range(nb)]
-        for r in rows:
-            b = r[BUCKET]
-            counts[b] = r["__n"]
-            extra[b] = {name: r[name] for name in (aggregates or {})}
-        starts, acc = [], 0
-        for c in counts:
-            starts.append(acc)
-            acc += c
-        return Layout(self.order_by, counts, starts, aggregates=extra)
+    def part_of(self, position: Column) -> Column:
+        return F.call_function("div", position, F.lit(self.part_rows).cast("long"))
 
-    def plan_parts(self, layout: Layout, before: int = 0, after: int = 0) -> Layout:
-        """Group fine buckets into partitions and choose the copied neighbours each partition needs."""
-        parts: list[tuple[int, int]] = []
-        s, acc = 0, 0
-        nb = len(layout.counts)
-        for b in range(nb):
-            acc += layout.counts[b]
-            if acc >= self.rows_per_part or b == nb - 1:
-                parts.append((s, b + 1))
-                s, acc = b + 1, 0
-        halo_parts = []
-        for s, e in parts:
-            hs = s
-            while hs > 0 and layout.starts[s] - layout.starts[hs] < before:
-                hs -= 1
-            he = e
-            while he < nb and layout.starts[he] - layout.starts[e] < after:
-                he += 1
-            halo_parts.append((hs, he))
-        layout.parts, layout.halo_parts = parts, halo_parts
-        return layout
 
-    def partitioned(self, layout: Layout) -> DataFrame:
-        """Rows tagged with their partition (copies included), the partition's first global position, and a halo
-        flag. Use :meth:`window` over the result; ``POS`` is added by :meth:`with_positions`."""
-        nb = len(layout.counts)
-        targets: list[list[int]] = [[] for _ in range(nb)]
-        for p, (hs, he) in enumerate(layout.halo_parts):
-            for b in range(hs, he):
-                targets[b].append(p)
-        home = [0] * nb
-        for p, (s, e) in enumerate(layout.parts):
-            for b in range(s, e):
-                home[b] = p
-        target_arr = F.lit(targets).cast("array<array<int>>")
-        home_arr = F.lit(home).cast("array<int>")
-        tagged = self.df.withColumn(PART, F.explode(F.element_at(target_arr, F.col(BUCKET) + 1)))
-        tagged = tagged.withColumn(HALO, F.element_at(home_arr, F.col(BUCKET) + 1) != F.col(PART))
-        return tagged
+def in_order(df: DataFrame, order_by: Sequence[str], rows_per_part: int = 1_000_000, materialize: bool = True) -> Ordered:
+    """Number all rows of ``df`` by ``order_by``, missing values last.
 
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(PART).orderBy(*order_columns(self.df, self.order_by))
-
-    def with_positions(self, tagged: DataFrame, layout: Layout) -> DataFrame:
-        """Add ``POS``: the exact 0-based global position of each row."""
-        first_pos = F.lit([layout.starts[hs] for hs, _ in layout.halo_parts]).cast("array<bigint>")
-        return tagged.withColumn(
-            POS, F.element_at(first_pos, F.col(PART) + 1) + F.row_number().over(self.window()) - 1)
+    ``df`` is read twice, so it is written first unless ``materialize`` is off because it is a cheap scan.
+    """
+    if not order_by:
+        raise ValueError("order_by must name at least one column")
+    scratch = Scratch(df.sparkSession, "table-order")
+    if materialize:
+        df = scratch.table(df, "input")
+    total = df.count()
+    slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    part_rows = max(1, min(int(rows_per_part), max(math.ceil(total / slots), MIN_SPREAD_ROWS)))
+    keys = [F.col(c).asc_nulls_last() for c in order_by]
+    ranged = df.repartitionByRange(max(1, math.ceil(total / part_rows)), *keys).sortWithinPartitions(*keys)
+    rows = scratch.table(ranged.withColumn(ROW, F.monotonically_increasing_id()), "ordered")
+    if materialize:
+        scratch.drop("input")
+    rows = rows.withColumn(RANGE, F.shiftright(ROW, PLACE_BITS))
+    earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(RANGE).agg(F.count(F.lit(1)).alias(START))
+    starts = scratch.table(counts.select(RANGE, F.coalesce(F.sum(START).over(earlier), F.lit(0)).alias(START)), "starts")
+    place = F.col(ROW).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    placed = rows.join(starts, RANGE).select(*df.columns, (F.col(START) + place).alias(POS))
+    return Ordered(placed, total, part_rows, scratch)
 
 
 def framed_features(df: DataFrame, order_by: Sequence[str],
@@ -167,95 +84,54 @@ def framed_features(df: DataFrame, order_by: Sequence[str],
                     rows_per_part: int = 1_000_000, materialize: bool = True) -> DataFrame:
     """Add window features over the whole table's order.
 
-    ``build(w)`` returns named expressions over ``w``, a window already ordered by ``order_by``; frames built from it
-    may reach at most ``before`` rows back and ``after`` rows ahead. ``POS`` (the global position) is available to
-    the expressions as a column. Returns every input row once with the new columns and ``POS``.
+    ``build(w)`` returns named expressions over ``w``, a window already in the table's order; frames built from it may
+    reach at most ``before`` rows back and ``after`` rows ahead. ``POS`` (the global position) is available to the
+    expressions as a column. Returns every input row once with the new columns and ``POS``.
     """
-    order = TableOrder(df, order_by, rows_per_part=rows_per_part, materialize=materialize)
-    layout = order.plan_parts(order.layout(), before=before, after=after)
-    tagged = order.with_positions(order.partitioned(layout), layout)
-    features = build(order.window())
-    out = tagged.select(*tagged.columns, *[c.alias(n) for n, c in features.items()])
-    return out.where(~F.col(HALO)).drop(BUCKET, ROW, PART, HALO)
+    ordered = in_order(df, order_by, rows_per_part, materialize)
+    position = F.col(POS)
+    first = ordered.part_of(F.greatest(position - after, F.lit(0)))
+    last = ordered.part_of(F.least(position + before, F.lit(ordered.total - 1)))
+    copied = (ordered.rows.select("*", F.explode(F.sequence(first, last)).alias(PART))
+              .withColumn(HALO, F.col(PART) != ordered.part_of(position)))
+    features = build(Window.partitionBy(PART).orderBy(POS))
+    return copied.select("*", *[c.alias(n) for n, c in features.items()]).where(~F.col(HALO)).drop(PART, HALO)
 
 
 def fill_in_order(df: DataFrame, columns: Sequence[str], order_by: Sequence[str], forward: bool = True,
                   backward: bool = True, rows_per_part: int = 1_000_000, materialize: bool = True) -> DataFrame:
     """Fill NULLs in ``columns`` down the whole table: from the nearest earlier non-NULL value (forward), then,
     where there is none, from the nearest later one (backward). Column order and types are kept."""
-    order = TableOrder(df, order_by, rows_per_part=rows_per_part, materialize=materialize)
-    aggregates = {}
-    for i, c in enumerate(columns):
-        present = F.when(F.col(c).isNotNull(), F.col(ROW))
-        aggregates[f"__last{i}"] = F.max_by(F.col(c), present)
-        aggregates[f"__first{i}"] = F.min_by(F.col(c), present)
-    layout = order.plan_parts(order.layout(aggregates))
-    tagged = order.partitioned(layout)
-    dtypes = {f.name: f.dataType for f in df.schema.fields}
-    w = order.window()
-    w_fwd = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_rev = Window.partitionBy(PART).orderBy(
-        *[F.col(c).desc_nulls_first() for c in order.order_by]).rowsBetween(Window.unboundedPreceding,
-                                                                             Window.currentRow)
-    nb = len(layout.counts)
-    filled = {}
+    ordered = in_order(df, order_by, rows_per_part, materialize)
+    rows = ordered.rows.withColumn(PART, ordered.part_of(F.col(POS)))
+
+    def nearest(column: str, order: Column, end: int, partition: Sequence[str] = ()) -> Column:
+        """The last known value up to ``end`` rows from here."""
+        return F.last(column, ignorenulls=True).over(
+            Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, end))
+
+    edges, carried, filled = [], [], {}
     for i, c in enumerate(columns):
-        carry_in, carry_back = [], []
-        for s, e in layout.parts:
-            before_val = None
-            for b in range(s - 1, -1, -1):
-                if layout.aggregates[b].get(f"__last{i}") is not None:
-                    before_val = layout.aggregates[b][f"__last{i}"]
-                    break
-            after_val = None
-            for b in range(e, nb):
-                if layout.aggregates[b].get(f"__first{i}") is not None:
-                    after_val = layout.aggregates[b][f"__first{i}"]
-                    break
-            carry_in.append(before_val)
-            carry_back.append(after_val)
-        dtype = dtypes[c]
-        fwd_arr = F.array(*[_typed_lit(v, dtype) for v in carry_in])
-        back_arr = F.array(*[_typed_lit(v, dtype) for v in carry_back])
-        parts = [F.col(c)]
+        known = F.when(F.col(c).isNotNull(), F.col(POS))
+        filled[c] = [F.col(c)]
         if forward:
-            parts += [F.last(F.col(c), ignorenulls=True).over(w_fwd), F.element_at(fwd_arr, F.col(PART) + 1)]
+            edges.append(F.max_by(c, known).alias(f"__last{i}"))
+            carried.append(nearest(f"__last{i}", F.asc(PART), -1).alias(f"__before{i}"))
+            filled[c] += [nearest(c, F.asc(POS), 0, [PART]), F.col(f"__before{i}")]
         if backward:
-            parts += [F.last(F.col(c), ignorenulls=True).over(w_rev), F.element_at(back_arr, F.col(PART) + 1)]
-        filled[c] = F.coalesce(*parts)
-    out = tagged.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in df.columns])
-    return out
-
-
-def positions_in_order(df: DataFrame, order_by: Sequence[str], rows_per_part: int = 1_000_000, materialize: bool = True) -> DataFrame:
-    """Every row with ``POS``, its exact 0-based position in the whole table's order."""
-    return framed_features(df, order_by, lambda w: {}, rows_per_part=rows_per_part, materialize=materialize)
+            edges.append(F.min_by(c, known).alias(f"__first{i}"))
+            carried.append(nearest(f"__first{i}", F.desc(PART), -1).alias(f"__after{i}"))
+            filled[c] += [nearest(c, F.desc(POS), 0, [PART]), F.col(f"__after{i}")]
+    if not edges:
+        return rows.select(*df.columns)
+    around = ordered.scratch.table(rows.groupBy(PART).agg(*edges).select(PART, *carried), "around")
+    return rows.join(around, PART).select(*[F.coalesce(*filled[c]).alias(c) if c in filled else F.col(c) for c in df.columns])
 
 
 def split_at_position(df: DataFrame, order_by: Sequence[str], cut: Callable[[int], int],
                       label: str = "split", first: str = "train", second: str = "test",
                       rows_per_part: int = 1_000_000, materialize: bool = True) -> DataFrame:
-    """Label the first ``cut(n)`` rows of the whole table's order ``first`` and the rest ``second``.
-
-    Only the one fine bucket that contains the cut needs its rows numbered; every other row is labelled by its
-    bucket alone, with no shuffle.
-    """
-    order = TableOrder(df, order_by, rows_per_part=rows_per_part, materialize=materialize)
-    layout = order.layout()
-    n = layout.total
-    k = int(cut(n))
-    tagged = order.df.drop(ROW)
-    if k >= n:
-        return tagged.withColumn(label, F.lit(first)).drop(BUCKET)
-    if k <= 0:
-        return tagged.withColumn(label, F.lit(second)).drop(BUCKET)
-    b_cut = bisect.bisect_right(layout.starts, k) - 1
-    while layout.counts[b_cut] == 0:
-        b_cut -= 1
-    by_bucket = tagged.where(F.col(BUCKET) != b_cut).withColumn(
-        label, F.when(F.col(BUCKET) < b_cut, F.lit(first)).otherwise(F.lit(second)))
-    w = Window.partitionBy(BUCKET).orderBy(*order_columns(order.df, order.order_by))
-    ranked = tagged.where(F.col(BUCKET) == b_cut).withColumn(
-        label, F.when(F.lit(layout.starts[b_cut]) + F.row_number().over(w) - 1 < F.lit(k), F.lit(first))
-        .otherwise(F.lit(second)))
-    return by_bucket.unionByName(ranked).drop(BUCKET)
+    """Label the first ``cut(n)`` rows of the whole table's order ``first`` and the rest ``second``."""
+    ordered = in_order(df, order_by, rows_per_part, materialize)
+    side = F.when(F.col(POS) < int(cut(ordered.total)), first).otherwise(second)
+    return ordered.rows.withColumn(label, side).drop(POS)
