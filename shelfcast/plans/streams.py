@@ -62,5 +62,5 @@ def stream_daily_features(spark: SparkSession, data_dir: str, target: str | None
 def stream_quality_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the sales feed and report running missing-value and repeated-row counts."""
     target = output_dir(spark, "sales_quality_monitor", target)
-    monitor_feed(spark, data_dir, target, RAW_SCHEMAS[SALES], _glob(SALES))
+    monitor_feed(spark, data_dir, target, RAW_SCHEMAS[SALES], _glob(SALES)).awaitTermination()
     return quality_counts(spark, target, RAW_SCHEMAS[SALES])

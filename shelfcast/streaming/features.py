@@ -6,7 +6,8 @@ alters its own row's features and those of the rows after it in the same series,
 batch recomputes exactly those series from the current table (a semi-join with the touched keys, which adaptive
 execution broadcasts when the key set is small) and writes the fresh rows under its batch id. The change log is laid
 out by a hash bucket of the series, so the batch reads only the buckets it touched (at most 64 bucket ids reach the
-driver). The feature table is the newest version of each row over all batches.
+driver). The feature table is the newest version of each row over all batches; :func:`compact_features` writes it as a
+snapshot, so that later reads skip the batches before it.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ from shelfcast.streaming.feeds import (
     BATCH,
     QUARANTINE,
     current_table,
+    last_batch,
+    latest_snapshot,
     read_feed,
     read_log,
     run_stream,
+    save_snapshot,
     series_bucket,
     split_batch,
     write_batch,
@@ -35,6 +39,7 @@ from shelfcast.streaming.feeds import (
 )
 
 FEATURES = "features"
+COMPACTED = "features_compacted"
 
 
 def daily_unit_features(current: DataFrame) -> DataFrame:
@@ -75,4 +80,15 @@ def feature_table(spark: SparkSession, target: str, schema: T.StructType,
                   build: Callable[[DataFrame], DataFrame] = daily_unit_features) -> DataFrame:
     """The newest computed version of every row's features; an empty table before the first batch."""
     shape = build(current_table(spark, target, schema)).schema
-    return latest_per_key(read_log(spark, os.path.join(target, FEATURES), shape), list(SALES_KEY), BATCH).drop(BATCH)
+    snapshot, upto = latest_snapshot(spark, os.path.join(target, COMPACTED), shape)
+    rows = read_log(spark, os.path.join(target, FEATURES), shape, after=upto)
+    if snapshot is not None:
+        rows = rows.unionByName(snapshot.withColumn(BATCH, F.lit(upto).cast("long")))
+    return latest_per_key(rows, list(SALES_KEY), BATCH).drop(BATCH)
+
+
+def compact_features(spark: SparkSession, target: str, schema: T.StructType,
+                     build: Callable[[DataFrame], DataFrame] = daily_unit_features) -> str:
+    """Write the feature table as a snapshot, from which later reads start; returns its folder."""
+    upto = last_batch(spark, os.path.join(target, FEATURES))
+    return save_snapshot(spark, feature_table(spark, target, schema, build), os.path.join(target, COMPACTED), upto)

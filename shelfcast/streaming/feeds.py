@@ -112,7 +112,7 @@ def read_log(spark: SparkSession, folder: str, schema: T.StructType | None = Non
     return log
 
 
-def _latest_snapshot(spark: SparkSession, target: str, schema: T.StructType) -> tuple[DataFrame | None, int | None]:
+def latest_snapshot(spark: SparkSession, target: str, schema: T.StructType) -> tuple[DataFrame | None, int | None]:
     """The newest finished snapshot and the last batch it covers. A snapshot counts from when it stands in the list of
     snapshots, which is written last, so an interrupted one is never read."""
     listed = read_log(spark, os.path.join(target, SNAPSHOTS), SNAPSHOT_LIST)
@@ -140,7 +140,7 @@ def current_table(spark: SparkSession, target: str, schema: T.StructType, key: S
     """
     typed = T.StructType([T.StructField(f.name, T.DateType() if f.name == "date" else f.dataType, True)
                           for f in schema.fields])
-    snapshot, upto = _latest_snapshot(spark, target, typed)
+    snapshot, upto = latest_snapshot(spark, target, typed)
     changes = read_log(spark, os.path.join(target, CHANGES), typed, after=upto,
                        partitions=[T.StructField(BUCKET, T.IntegerType())])
     if buckets is not None:
@@ -154,19 +154,29 @@ def current_table(spark: SparkSession, target: str, schema: T.StructType, key: S
     return latest_per_key(changes, key, ARRIVAL).drop(ARRIVAL)
 
 
-def compact(spark: SparkSession, target: str, schema: T.StructType, **current) -> str:
-    """Write the current table as a snapshot covering every batch so far; returns its folder."""
-    changes = read_log(spark, os.path.join(target, CHANGES), schema=None)
-    last = None if changes is None else changes.agg(F.max(BATCH)).first()[0]
-    upto = -1 if last is None else int(last)
+def last_batch(spark: SparkSession, folder: str) -> int:
+    """The newest batch written to ``folder``, -1 before the first."""
+    last = read_log(spark, folder, T.StructType([])).agg(F.max(BATCH)).first()[0]
+    return -1 if last is None else int(last)
+
+
+def save_snapshot(spark: SparkSession, table: DataFrame, target: str, upto: int) -> str:
+    """Write ``table`` as the snapshot that covers every batch up to ``upto``; returns its folder. It is listed last, so
+    that readers only find it whole."""
     run = time.time_ns()
     folder = f"snapshot-{upto}-{run}"
-    current_table(spark, target, schema, **current).write.parquet(os.path.join(target, folder))
+    table.write.parquet(os.path.join(target, folder))
     entry = spark.createDataFrame([(upto, run, folder)], SNAPSHOT_LIST).coalesce(1)
     write_batch(entry, os.path.join(target, SNAPSHOTS), run)
     return os.path.join(target, folder)
 
 
+def compact(spark: SparkSession, target: str, schema: T.StructType, **current) -> str:
+    """Write the current table as a snapshot covering every batch so far; returns its folder."""
+    upto = last_batch(spark, os.path.join(target, CHANGES))
+    return save_snapshot(spark, current_table(spark, target, schema, **current), target, upto)
+
+
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Run ``handle`` on every micro-batch. With ``available_now`` the query processes what is there and stops."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.current import current_sales
 from shelfcast.plans import streams
 from shelfcast.sources.schemas import RAW_SCHEMAS
-from shelfcast.streaming.features import daily_unit_features, feature_table, maintain_features
+from shelfcast.streaming.features import compact_features, daily_unit_features, feature_table, maintain_features
 from shelfcast.streaming.feeds import compact, current_table, ingest_feed
 from shelfcast.streaming.monitor import monitor_feed, quality_counts
 
@@ -63,6 +63,8 @@ def test_features_follow_late_rows(spark, odd):
     for i, drop in enumerate(drops):
         _write_drop(drop, landing, i)
         maintain_features(spark, landing, target, SALES, file_glob="store_product_daily*.parquet").awaitTermination()
+        if i == 1:
+            compact_features(spark, target, SALES)
     got = feature_table(spark, target, SALES)
     want = daily_unit_features(current_sales(raw))
     g = {(r[0], r[1], r[2]): r for r in got.collect()}
@@ -80,7 +82,7 @@ def test_quality_monitor_counts_repeats_across_drops(spark, odd):
     target = tempfile.mkdtemp(prefix="target-", dir="/tmp")
     for i, drop in enumerate(drops):
         _write_drop(drop, landing, i)
-        monitor_feed(spark, landing, target, SALES, "store_product_daily*.parquet")
+        monitor_feed(spark, landing, target, SALES, "store_product_daily*.parquet").awaitTermination()
     out = {r["column_name"]: r for r in quality_counts(spark, target, SALES).collect()}
     everything = drops[0].unionByName(drops[1]).unionByName(drops[2])
     n = everything.count()
