@@ -145,9 +145,12 @@ class Tokenizer:
         n = len(data)
         # Positions count bytes of the joined units. value[i] is the best score from position i to its unit's end, so
         # that the pieces can be read off from the start.
-        limit = np.repeat(ends, size)
-        left = limit - np.arange(n)
-        matches, state, at = [], np.zeros(n, dtype=np.int64), np.arange(n)
+        # Narrow numbers halve the memory and sort several times faster.
+        at = np.arange(n, dtype=np.int32)
+        limit = np.repeat(ends.astype(np.int32), size)
+        marks = np.arange(1, size.max() + 2, dtype=np.min_scalar_type(size.max() + 1))
+        left = (limit - at).astype(marks.dtype)
+        matches, state = [], np.zeros(n, dtype=np.int32)
         length = 0
         while len(at):
             state = self.trie.step(state, data[at + length])
@@ -155,16 +158,16 @@ class Tokenizer:
             at, state = at[live], state[live]
             length += 1
             hit = self.trie.value[state] >= 0
-            matches.append((at[hit], np.full(hit.sum(), length), self.trie.value[state[hit]]))
+            matches.append((at[hit], np.full(hit.sum(), length, dtype=np.int32), self.trie.value[state[hit]]))
             more = at + length < limit[at]
             at, state = at[more], state[more]
         start, length, piece = (np.concatenate(m) for m in zip(*matches))
         order = np.argsort(left[start], kind="stable")  # the ends of the units first
         start, length, piece = start[order], length[order], piece[order]
-        steps = np.searchsorted(left[start], np.arange(1, size.max() + 2))
+        steps = np.searchsorted(left[start], marks)
         by_left = np.argsort(left, kind="stable")
-        places = np.searchsorted(left[by_left], np.arange(1, size.max() + 2))
-        taken, chosen = np.ones(n, dtype=np.int64), self.byte_ids[data]
+        places = np.searchsorted(left[by_left], marks)
+        taken, chosen = np.ones(n, dtype=np.int32), self.byte_ids[data]
         value = np.zeros(n + 1)
         for k in range(len(steps) - 1):
             here = by_left[places[k]:places[k + 1]]
