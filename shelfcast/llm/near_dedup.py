@@ -7,8 +7,11 @@ exactly.
 
 Texts, not documents, are compared, so that copies cost nothing. Within a band's group every text is compared only to
 the group's centre, the text that shares most bands with others: edited copies resemble their original more than each
-other. Texts that this leaves without a link are grouped anew, until a pass finds no more links. The work is thus
+other. Texts that this leaves without a link are grouped anew, until a pass finds no more links. The work so far is
 linear in the size of each group.
+
+Then all pairs of a group that are still apart are looked at. A profile of each text, the weight of its shingles in 256
+buckets, gives an upper limit of each similarity, and only pairs whose limit is high enough are compared exactly.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ BUCKETS = 1 << 16
 #: Weights are told apart in so many steps from 1 to 2.
 STEPS = 63
 
+#: Buckets of a text's profile, and texts of a group whose profiles are set against each other in one step.
+PROFILE, PART = 256, 1024
+
 
 def _pool() -> np.ndarray:
     """Random numbers r, c and beta of the sampling scheme, as 1 / r, beta, r and ln c + r (beta - 1).
@@ -117,6 +123,51 @@ def similarities(left: pa.Array, right: pa.Array, idf: np.ndarray) -> np.ndarray
     return np.where(total > 0, common / np.maximum(total - common, 1e-9), equal)
 
 
+def profiles(batches: Iterator[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The weight of each text's shingles in each bucket."""
+    for batch in batches:
+        for block in blocks(batch):
+            keys, text, weight = weighted_sets(block.column("text"), idf)
+            bucket = (keys >> np.uint64(6)).astype(np.int64) % PROFILE
+            found = np.bincount(text * PROFILE + bucket, weight, block.num_rows * PROFILE).astype(np.float32)
+            lists = pa.ListArray.from_arrays(np.arange(block.num_rows + 1, dtype=np.int32) * PROFILE, found)
+            yield pa.RecordBatch.from_arrays([block.column("node"), lists], ["node", "profile"])
+
+
+def likely_pairs(cell: pa.Table, similarity: float) -> pa.Table:
+    """The pairs of two parts of a group, or of one part, that have different labels and may be similar enough."""
+    cell = cell.combine_chunks()
+    node, label, part = (cell.column(c).to_numpy() for c in ("node", "label", "part"))
+    profile = cell.column("profile").combine_chunks().flatten().to_numpy().reshape(-1, PROFILE)
+    total = profile.sum(axis=1)
+    left, right, limits = [], [], []
+    for i in range(len(node)):
+        others = np.flatnonzero((label != label[i]) & (np.minimum(total, total[i]) >= (similarity - 1e-3) * np.maximum(total, total[i]))
+                                & ((part > part[i]) | (part.min() == part.max()) & (node > node[i])))
+        common = np.minimum(profile[others], profile[i]).sum(axis=1)
+        limit = common / np.maximum(total[others] + total[i] - common, 1e-9)
+        high = limit >= similarity - 1e-3  # sums of rounded weights
+        left.append(np.full(high.sum(), node[i]))
+        right.append(node[others[high]])
+        limits.append(limit[high])
+    return pa.table([np.concatenate(c) for c in (left, right, limits)], ["node", "centre", "limit"])
+
+
+def pairs_apart(entries: DataFrame, profiled: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of texts in a common group (node, key, salt, label) that have different labels and may be similar
+    enough, with the upper ``limit`` of their similarity. Groups of two are left out: their only pair has been compared.
+    """
+    groups = with_group_totals(entries, ["key"], {"members": ("count(1)", "sum"), "low": ("min(label)", "min"), "high": ("max(label)", "max")},
+                               where="members > 2 AND low < high")
+    parts = (1 + F.col("members") / PART).cast("int")
+    cells = (groups.select("key", "node", "label", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("key", "node", "label", "part", F.least("part", "with").alias("a"), F.greatest("part", "with").alias("b")))
+    return (cells.join(profiled, "node").groupBy("key", "a", "b")
+            .applyInArrow(lambda cell: likely_pairs(cell, similarity), "node long, centre long, limit float")
+            .groupBy("node", "centre").agg(F.max("limit").alias("limit")))
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "text", id_col: str = "doc_id",
                  scratch: Scratch | None = None) -> DataFrame:
     """Each distinct text's ``digest`` with its class: ``class_id`` (the smallest id of its documents), ``class_size``
@@ -169,14 +220,17 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "t
         links = found if links is None else links.unionByName(found)
         linked = found.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
         open_entries, turn = scratch.table(open_entries.join(linked, "node", "left_anti"), f"open-{turn}"), turn + 1
-    scratch.drop("texts", "entries")
-
-    if links is None:
-        labelled = nodes.withColumn("label", F.col("node")).withColumn("links", F.lit(0).cast("long"))
-    else:
-        degree = links.select(F.explode(F.array("node", "centre")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-        labelled = (nodes.join(component_labels(links, "node", "centre", scratch), "node", "left").join(degree, "node", "left")
-                    .withColumns({"label": F.coalesce("label", "node"), "links": F.coalesce("links", F.lit(0))}))
+
+    # What no centre has linked.
+    profiled = scratch.table(texts.mapInArrow(lambda batches: profiles(batches, idf), "node long, profile array<float>"), "profiles")
+    apart = pairs_apart(open_entries.withColumn("label", F.col("node")), profiled, similarity).select("node", "centre")
+    found = scratch.table(apart.join(texts, "node").join(others, "centre").mapInArrow(compare, "node long, centre long"), "links-apart")
+    links = found if links is None else links.unionByName(found)
+    scratch.drop("texts", "entries", "profiles")
+
+    degree = links.select(F.explode(F.array("node", "centre")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    labelled = (nodes.join(component_labels(links, "node", "centre", scratch), "node", "left").join(degree, "node", "left")
+                .withColumns({"label": F.coalesce("label", "node"), "links": F.coalesce("links", F.lit(0))}))
     labelled = labelled.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(64)))
     return scratch.table(
         with_group_totals(labelled, ["label"], {"class_id": ("min(first_id)", "min"), "class_size": ("sum(copies)", "sum"),

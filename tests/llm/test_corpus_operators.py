@@ -111,6 +111,15 @@ def test_near_duplicates(docs):
     assert near_dedup.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_among_unlike_texts_with_the_same_boilerplate(spark):
+    start = prose(50, 100)
+    texts = [f"{start} {prose(1000 + i // 2, 2)} {prose(2000 + i // 2 + 1000 * (i % 2), 6)}" for i in range(120)]
+    texts += [f"{start} {prose(5000 + i, 12)}" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert found == {i: i - i % 2 if i < 120 else i for i in range(320)}
+
+
 def test_sampling_estimates_weighted_similarity():
     idf, pool = np.ones(near_dedup.BUCKETS, dtype=np.float32), near_dedup._pool()
     left = [prose(i, 400) for i in range(60)]
