@@ -10,7 +10,7 @@ the group's centre, the text that shares most bands with others: edited copies r
 other. Texts that this leaves without a link are grouped anew, until a pass finds no more links. The work so far is
 linear in the size of each group.
 
-Then all pairs of a group that are still apart are looked at. A profile of each text, the weight of its shingles in 256
+Then all pairs of a group that no chain of links joins are looked at. A profile of each text, the weight of its shingles in 256
 buckets, gives an upper limit of each similarity, and only pairs whose limit is high enough are compared exactly.
 """
 
@@ -221,15 +221,28 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "t
         linked = found.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
         open_entries, turn = scratch.table(open_entries.join(linked, "node", "left_anti"), f"open-{turn}"), turn + 1
 
-    # What no centre has linked.
+    def labels_of(links: DataFrame) -> DataFrame:
+        return component_labels(links, "node", "centre", Scratch(docs.sparkSession, "near-duplicate-labels"))
+
+    # What is still apart: each text with its likeliest partner first, as that joins most classes, and then all the rest.
+    links = pairs.limit(0) if links is None else links
+    labels = labels_of(links)
     profiled = scratch.table(texts.mapInArrow(lambda batches: profiles(batches, idf), "node long, profile array<float>"), "profiles")
-    apart = pairs_apart(open_entries.withColumn("label", F.col("node")), profiled, similarity).select("node", "centre")
-    found = scratch.table(apart.join(texts, "node").join(others, "centre").mapInArrow(compare, "node long, centre long"), "links-apart")
-    links = found if links is None else links.unionByName(found)
-    scratch.drop("texts", "entries", "profiles")
+    labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = scratch.table(pairs_apart(labelled, profiled, similarity), "apart")
+    likeliest = apart.groupBy("node").agg(F.max_by("centre", F.struct("limit", "centre")).alias("centre"))
+    for turn, pairs in enumerate((likeliest, apart.select("node", "centre").join(likeliest, ["node", "centre"], "left_anti"))):
+        own, other = (labels.select(F.col("node").alias(c), F.col("label").alias(f"{c}_label")) for c in ("node", "centre"))
+        pairs = (pairs.join(own, "node", "left").join(other, "centre", "left")
+                 .where("coalesce(node_label, node) <> coalesce(centre_label, centre)").select("node", "centre"))
+        found = scratch.table(pairs.join(texts, "node").join(others, "centre").mapInArrow(compare, "node long, centre long"), f"links-apart-{turn}")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = labels_of(links)
+    scratch.drop("texts", "entries", "profiles", "apart")
 
     degree = links.select(F.explode(F.array("node", "centre")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    labelled = (nodes.join(component_labels(links, "node", "centre", scratch), "node", "left").join(degree, "node", "left")
+    labelled = (nodes.join(labels, "node", "left").join(degree, "node", "left")
                 .withColumns({"label": F.coalesce("label", "node"), "links": F.coalesce("links", F.lit(0))}))
     labelled = labelled.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(64)))
     return scratch.table(

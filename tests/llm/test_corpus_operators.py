@@ -120,6 +120,18 @@ def test_near_copies_among_unlike_texts_with_the_same_boilerplate(spark):
     assert found == {i: i - i % 2 if i < 120 else i for i in range(320)}
 
 
+def test_chains_of_edited_copies_stay_in_one_class(spark):
+    rows = []
+    for chain in range(12):
+        text = prose(200 + chain, 100).split()
+        for version in range(16):
+            for edit in range(2):
+                text[((2 * version + edit) * 37 + 11) % 100] = f"edit{version}x{edit}"
+            rows.append((100 * chain + version, " ".join(text)))
+    found = {r["id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i - i % 100 for i, _ in rows}
+
+
 def test_sampling_estimates_weighted_similarity():
     idf, pool = np.ones(near_dedup.BUCKETS, dtype=np.float32), near_dedup._pool()
     left = [prose(i, 400) for i in range(60)]
