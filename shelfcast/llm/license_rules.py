@@ -1,11 +1,11 @@
 """Signatures of licences in normalised text: words in lower case with single spaces and no punctuation."""
 
-#: Name of the licence, a word that stands in every match, and the pattern of its name.
+#: Name of the licence, whole words of which every match has one, and the pattern of its name.
 NAMES = [
-    ("0bsd", "bsd", r"(?:0 ?bsd|bsd (?:0 clause|zero clause))"),
+    ("0bsd", "bsd 0bsd", r"(?:0 ?bsd|bsd (?:0 clause|zero clause))"),
     ("afl-3.0", "academic", r"academic free license(?: version)?(?: v?3(?: 0)?)?"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: version)?(?: v?3(?: 0)?)?"),
-    ("agpl-3.0", "agpl", r"agpl(?: ?v?3(?: 0)?)?"),
+    ("agpl-3.0", "agpl agpl3 agplv3", r"agpl(?: ?v?3(?: 0)?)?"),
     ("apache-1.0", "apache", r"apache(?: software)? license version 1 0"),
     ("apache-1.1", "apache", r"apache(?: software)? license version 1 1"),
     ("apache-2.0", "apache", r"apache(?: software)? license(?: version)? v?2(?: 0)?"),
@@ -40,9 +40,9 @@ NAMES = [
     ("gfdl-1.3", "documentation", r"(?:gnu )?free documentation license"),
     ("gpl-1.0", "general", r"(?<!lesser )(?<!affero )general public license version 1"),
     ("gpl-2.0", "general", r"(?<!lesser )(?<!affero )general public license(?: as published by the free software foundation)?(?: either)? version 2"),
-    ("gpl-2.0", "gpl", r"gpl ?v?2(?: 0)?"),
+    ("gpl-2.0", "gpl gpl2 gplv2", r"gpl ?v?2(?: 0)?"),
     ("gpl-3.0", "general", r"(?<!lesser )(?<!affero )general public license(?: as published by the free software foundation)?(?: either)? version 3"),
-    ("gpl-3.0", "gpl", r"gpl ?v?3(?: 0)?"),
+    ("gpl-3.0", "gpl gpl3 gplv3", r"gpl ?v?3(?: 0)?"),
     ("hpnd", "historical", r"historical permission notice and disclaimer"),
     ("isc", "isc", r"isc license"),
     ("isc", "permission", r"permission to use copy modify and(?: or)? distribute this software for any purpose"),
@@ -50,7 +50,7 @@ NAMES = [
     ("lgpl-2.1", "lesser", r"lesser general public license(?: version)? v?2(?: 1)?"),
     ("lgpl-3.0", "lesser", r"lesser general public license(?: version)? v?3(?: 0)?"),
     ("lgpl", "lesser", r"lesser general public license"),
-    ("lgpl", "lgpl", r"lgpl(?: ?v?[23](?: [01])?)?"),
+    ("lgpl", "lgpl lgpl2 lgpl3 lgplv2 lgplv3", r"lgpl(?: ?v?[23](?: [01])?)?"),
     ("lppl-1.3c", "latex", r"latex project public license"),
     ("mit", "mit", r"mit(?: x11)? license"),
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
@@ -98,7 +98,8 @@ GRANT = r"(?:licensed|released|distributed|published|available|redistribute it)
 def rules() -> list[tuple[str, str, str, float]]:
     """Label, keyword, pattern and weight of every signature; the weight is also its priority.
 
-    Each licence can be stated by an SPDX identifier, granted, or only named.
+    Each licence can be stated by an SPDX identifier, granted, or only named. A signature with several keywords is
+    listed with each of them.
     """
     names = list(NAMES)
     for terms, long_name in CREATIVE_COMMONS:
@@ -108,6 +109,6 @@ def rules() -> list[tuple[str, str, str, float]]:
             names += [(label, "cc", f"cc {terms.replace('-', ' ')}{number}"),
                       (label, "creative", f"creative commons {long_name}(?: international| unported)?{number}")]
     found = {(label, "spdx", f"spdx license identifier {label.replace('-', ' ').replace('.', ' ')}", 1.0) for label, _, _ in names}
-    found |= {(label, word, GRANT + name, 0.9) for label, word, name in names}
-    found |= {(label, word, name, 0.6) for label, word, name in names}
+    found |= {(label, word, GRANT + name, 0.9) for label, words, name in names for word in words.split()}
+    found |= {(label, word, name, 0.6) for label, words, name in names for word in words.split()}
     return sorted(found)

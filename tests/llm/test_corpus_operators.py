@@ -102,6 +102,18 @@ def test_license_scan(docs):
     assert license_scan.license_scan(docs.limit(0)).count() == 0
 
 
+def test_short_forms_of_licences(spark):
+    forms = {"0BSD": "0bsd", "BSD-0-Clause": "0bsd", "AGPL": "agpl-3.0", "AGPL3": "agpl-3.0", "AGPLv3": "agpl-3.0", "GPL2": "gpl-2.0",
+             "GPLv2": "gpl-2.0", "GPL v2": "gpl-2.0", "GPL3": "gpl-3.0", "GPLv3": "gpl-3.0", "GPL-3.0": "gpl-3.0", "LGPL": "lgpl",
+             "LGPL2": "lgpl", "LGPL3": "lgpl", "LGPLv2": "lgpl", "LGPLv2.1": "lgpl", "LGPLv3": "lgpl", "GPLv3, GPL 3": "gpl-3.0 gpl-3.0"}
+    rows = [(form, before + form) for form in forms for before in ("", "licensed under the ")]
+    found = rows_of(license_scan.license_scan(spark.createDataFrame(rows, "form string, text string")))
+    assert len(found) == len(rows)
+    for r in found:
+        assert " ".join(d["label"] for d in r["detections"]) == forms[r["doc"]["form"]]
+        assert r["detections"][0]["weight"] == (0.9 if r["doc"]["text"].startswith("licensed") else 0.6)
+
+
 def test_near_duplicates(docs):
     found = {r["doc"]["doc_id"]: r for r in rows_of(near_dedup.near_duplicate_classes(docs))}
     assert {i for i, r in found.items() if r["class_id"] == 0} == {0, 1, 2, 3}
