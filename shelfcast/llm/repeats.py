@@ -46,7 +46,7 @@ def sliding(function: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 def anchored_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """The runs of all texts: number of the text, first window, end of the last window, anchor, hash of the run, and
-    whether the anchor may occur twice in a window, as in text that repeats itself at short distance."""
+    whether the anchor may occur twice in the run, as in text that repeats itself at short distance."""
     data, offsets = flat(texts)
     n, width = len(data), SIZE - ANCHOR + 1
     if n < SIZE:
@@ -56,7 +56,7 @@ def anchored_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:n - ANCHOR + 1])
     least = sliding(np.minimum, hashes, width)
     chosen = np.flatnonzero(sliding(np.maximum, np.pad(least, width - 1), width) == hashes)
-    tied = hashes[chosen[1:]][(hashes[chosen[1:]] == hashes[chosen[:-1]]) & (np.diff(chosen) < width)]
+    tied = hashes[chosen[1:]][(hashes[chosen[1:]] == hashes[chosen[:-1]]) & (np.diff(chosen) <= width)]
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))[:len(least)]
     first = np.ones(len(least), dtype=bool)
     first[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])

@@ -169,6 +169,13 @@ def test_repeated_passages(docs, monkeypatch):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_lines_repeated_in_a_row_are_cut(spark):
+    random.seed(8)
+    rows = [(n, "".join(random.choices("abcdefghijklmnop", k=n - 1) + ["\n"]) * 4) for n in (136, 137, 138)]
+    found = rows_of(repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {r["doc"]["doc_id"]: r["n_removed"] for r in found} == {n: 4 * n for n, _ in rows}
+
+
 @pytest.mark.parametrize("letters", ["ab", "abcdefgh", "a"])
 def test_repeated_windows(letters):
     random.seed(len(letters))
