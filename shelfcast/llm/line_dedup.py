@@ -2,7 +2,8 @@
 
 Every line leads from each document that has it to the first one that does, so a document is aligned with at most one
 partner for each of its lines, and a line in many documents makes no more pairs than it has documents. Patience diff
-aligns two documents on the lines that each has once, and extends the matches to their neighbours.
+aligns two documents on the lines that each has once, and extends the matches to their neighbours. Passages that it
+leaves, as their lines occur several times or in another order, are found by the hashes of runs of lines.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.tables import read_corpus, with_group_totals
+from shelfcast.llm.text_arrays import mix, powers
 from shelfcast.session import Scratch
 
 #: Characters of an aligned block that is worth cutting, and of a line that can lead to another document.
@@ -70,12 +73,39 @@ def patience_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int
     return blocks
 
 
+def run_hashes(lines: list[int], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each run of lines from ``start`` to ``end``."""
+    power, inverse = powers(len(lines))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(np.array(lines, dtype=np.int64).view(np.uint64)) * power[:len(lines)])])
+    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
+def shared_blocks(earlier: list[int], later: list[int], sizes: list[int]) -> list[tuple[int, int]]:
+    """Runs of lines (start, end) of ``later`` made up of blocks of sufficient size that ``earlier`` has anywhere."""
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.arange(len(total))
+    # The shortest sufficient blocks from each line on, and up to each line.
+    start = np.concatenate([at, np.searchsorted(total, total - MIN_BLOCK, side="right") - 1])
+    end = np.concatenate([np.searchsorted(total, total + MIN_BLOCK), at])
+    there = (start >= 0) & (end < len(total))
+    start, end = start[there], end[there]
+    wanted, edges = run_hashes(later, start, end), np.zeros(len(total), dtype=np.int64)
+    for length in np.unique(end - start):
+        first = np.arange(len(earlier) - length + 1)
+        found = (end - start == length) & np.isin(wanted, run_hashes(earlier, first, first + length))
+        np.add.at(edges, start[found], 1)
+        np.add.at(edges, end[found], -1)
+    change = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(edges) > 0, [0]]).astype(np.int8)))
+    return list(zip(change[::2].tolist(), change[1::2].tolist()))
+
+
 def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The blocks of each pair's later document that are long enough, as (row, start, end)."""
     for batch in batches:
         found = []
         for row, earlier, later, sizes in zip(*(batch.column(c).to_pylist() for c in ("row", "earlier", "later", "sizes"))):
             found += [(row, a, b) for a, b in patience_blocks(earlier, later) if sum(sizes[a:b]) >= MIN_BLOCK]
+            found += [(row, a, b) for a, b in shared_blocks(earlier, later, sizes)]
         yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))],
                                          ["row", "start", "end"])
 

@@ -195,6 +195,14 @@ def test_line_blocks_are_cut_from_the_later_document(spark):
     assert line_dedup.patience_blocks([1, 2, 3, 4, 5], [9, 2, 3, 8, 4, 5]) == [(1, 3), (4, 6)]
 
 
+def test_passages_that_occur_twice_are_cut(spark):
+    passage = [prose(i, 15) for i in range(40, 44)]
+    twice = ["top", *passage, "between", *passage, "end"]
+    rows = [(1, "\n".join(twice)), (2, "\n".join(["a", *passage, "b"])), (3, "\n".join(["c", *passage, "d", *passage, "e"]))]
+    found = {r["doc"]["doc_id"]: r["kept_text"] for r in rows_of(line_dedup.repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string")))}
+    assert found == {1: rows[0][1], 2: "a\nb", 3: "c\nd\ne"}
+
+
 def test_audit_finds_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", prose(i, 80) if i != 5 else None) for i in range(2500)], "page_id long, url string, html string")
     records = fixity.archive_records(pages).cache()
