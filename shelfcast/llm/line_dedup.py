@@ -1,7 +1,8 @@
 """Line deduplication by alignment: passages that an earlier document already has are cut from later ones.
 
-Every line leads from each document that has it to the first one that does, so a document is aligned with at most one
-partner for each of its lines, and a line in many documents makes no more pairs than it has documents. Patience diff
+Every line, and every run of lines as long as a block, leads from each document that has it to the first one that does.
+So a document is aligned with few partners for each of its lines, and a line in many documents makes no more pairs than
+it has documents. Patience diff
 aligns two documents on the lines that each has once, and extends the matches to their neighbours. Passages that it
 leaves, as their lines occur several times or in another order, are found by the hashes of runs of lines.
 """
@@ -24,6 +25,9 @@ from shelfcast.session import Scratch
 #: Characters of an aligned block that is worth cutting, and of a line that can lead to another document.
 MIN_BLOCK, MIN_LINE = 200, 20
 
+#: Characters of the runs of lines that can lead to another document.
+LEADS = (MIN_BLOCK,)
+
 
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, given in order of their first part, whose second part increases too."""
@@ -110,6 +114,21 @@ def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["row", "start", "end"])
 
 
+def leading_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of the shortest run of lines from each line on that has the characters of a block, without outer spaces."""
+    for batch in batches:
+        rows, hashes = [], []
+        for row, lines, widths in zip(*(batch.column(c).to_pylist() for c in ("row", "hashes", "widths"))):
+            total = np.concatenate([[0], np.cumsum(widths)])
+            for size in LEADS:
+                end = np.searchsorted(total, total + size)
+                start = np.flatnonzero(end < len(total))
+                hashes.append(np.unique(run_hashes(lines, start, end[start])).view(np.int64))
+                rows.append(np.full(len(hashes[-1]), row))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows)), pa.array(np.concatenate(hashes))], ["row", "hash"])
+
+
 def repeated_blocks(docs: DataFrame, carry: list[str] | None = None, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Every row of ``docs`` with the blocks of lines that it shares with an earlier document.
 
@@ -124,11 +143,14 @@ def repeated_blocks(docs: DataFrame, carry: list[str] | None = None, text: str =
                        lines.alias("lines"))
     rows = scratch.table(rows.orderBy("id").select("doc", "lines", F.monotonically_increasing_id().alias("row")), "rows")
     hashed = scratch.table(rows.select("row", F.transform("lines", lambda x: F.xxhash64(F.trim(x))).alias("hashes"),
-                                       F.transform("lines", lambda x: F.length(x)).alias("sizes")), "hashed")
+                                       F.transform("lines", lambda x: F.length(x)).alias("sizes"),
+                                       F.transform("lines", lambda x: F.length(F.trim(x))).alias("widths")), "hashed")
 
     entries = (hashed.select("row", F.explode(F.array_distinct(F.arrays_zip("hashes", "sizes"))).alias("line"))
                .where(F.col("line.sizes") >= MIN_LINE)
-               .select("row", F.col("line.hashes").alias("hash"), F.pmod(F.xxhash64("row"), F.lit(64)).alias("salt")))
+               .select("row", F.col("line.hashes").alias("hash"))
+               .unionByName(hashed.select("row", "hashes", "widths").mapInArrow(leading_runs, "row long, hash long"))
+               .withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(64))))
     pairs = (with_group_totals(entries, ["hash"], {"first": ("min(row)", "min"), "last": ("max(row)", "max")}, where="first < last")
              .where("row > first").select("row", "first").distinct())
     pairs = scratch.table(pairs, "pairs")

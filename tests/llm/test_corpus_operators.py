@@ -203,6 +203,13 @@ def test_passages_that_occur_twice_are_cut(spark):
     assert found == {1: rows[0][1], 2: "a\nb", 3: "c\nd\ne"}
 
 
+def test_passages_are_found_whose_lines_occur_alone_before(spark):
+    passage = [prose(i, 15) for i in range(60, 64)]
+    texts = [*(f"{prose(70 + i, 5)}\n{line}\n{prose(80 + i, 5)}" for i, line in enumerate(passage)), "\n".join(["a", *passage, "b"]), "\n".join(["c", *passage, "d"])]
+    found = rows_of(line_dedup.repeated_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {r["doc"]["doc_id"]: r["kept_text"] for r in found} == dict(enumerate([*texts[:5], "c\nd"]))
+
+
 def test_audit_finds_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", prose(i, 80) if i != 5 else None) for i in range(2500)], "page_id long, url string, html string")
     records = fixity.archive_records(pages).cache()
