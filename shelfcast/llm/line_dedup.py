@@ -1,6 +1,6 @@
 """Line deduplication by alignment: passages that an earlier document already has are cut from later ones.
 
-Every line, and every run of lines as long as a block, leads from each document that has it to the first one that does.
+Every line, and every run of lines of 20 or 200 characters, leads from each document that has it to the first one that does.
 So a document is aligned with few partners for each of its lines, and a line in many documents makes no more pairs than
 it has documents. Patience diff
 aligns two documents on the lines that each has once, and extends the matches to their neighbours. Passages that it
@@ -26,7 +26,7 @@ from shelfcast.session import Scratch
 MIN_BLOCK, MIN_LINE = 200, 20
 
 #: Characters of the runs of lines that can lead to another document.
-LEADS = (MIN_BLOCK,)
+LEADS = (MIN_LINE, MIN_BLOCK)
 
 
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -115,7 +115,7 @@ def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def leading_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of the shortest run of lines from each line on that has the characters of a block, without outer spaces."""
+    """The hash of the shortest run of lines from each line on that has enough characters, without outer spaces."""
     for batch in batches:
         rows, hashes = [], []
         for row, lines, widths in zip(*(batch.column(c).to_pylist() for c in ("row", "hashes", "widths"))):

@@ -210,6 +210,13 @@ def test_passages_are_found_whose_lines_occur_alone_before(spark):
     assert {r["doc"]["doc_id"]: r["kept_text"] for r in found} == dict(enumerate([*texts[:5], "c\nd"]))
 
 
+def test_passages_of_short_lines_are_cut(spark):
+    verse = [f"    {prose(i, 2)[:12]}" for i in range(90, 105)]  # under 200 characters without the indent
+    rows = [(i, "\n".join([f"a{i}", *verse, f"b{i}"])) for i in range(3)]
+    found = rows_of(line_dedup.repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {r["doc"]["doc_id"]: r["kept_text"] for r in found} == {0: rows[0][1], 1: "a1\nb1", 2: "a2\nb2"}
+
+
 def test_audit_finds_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", prose(i, 80) if i != 5 else None) for i in range(2500)], "page_id long, url string, html string")
     records = fixity.archive_records(pages).cache()
