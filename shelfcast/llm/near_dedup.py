@@ -171,7 +171,8 @@ def pairs_apart(entries: DataFrame, profiled: DataFrame, similarity: float) -> D
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "text", id_col: str = "doc_id",
                  scratch: Scratch | None = None) -> DataFrame:
     """Each distinct text's ``digest`` with its class: ``class_id`` (the smallest id of its documents), ``class_size``
-    (documents), ``keep_id`` (the largest id of the text that stays) and ``links`` (texts compared and found similar).
+    (documents), ``keep_id`` (the largest id of the text that stays), ``keep_text`` (whether it is this text) and ``links``
+    (texts compared and found similar).
 
     Null equals the empty text. Null ids rank below all others; a class without any other has a null id.
     """
@@ -247,15 +248,15 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "t
     labelled = labelled.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(64)))
     return scratch.table(
         with_group_totals(labelled, ["label"], {"class_id": ("min(first_id)", "min"), "class_size": ("sum(copies)", "sum"),
-                                                "keep_id": ("max(last_id)", "max")})
-        .select("digest", "class_id", "class_size", "keep_id", "links"), "classes")
+                                                "keep": ("max(struct(last_id, digest))", "max")})
+        .select("digest", "class_id", "class_size", F.col("keep.last_id").alias("keep_id"),
+                (F.col("digest") == F.col("keep.digest")).alias("keep_text"), "links"), "classes")
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Every row of ``docs``, as struct ``doc``, with the class of near-duplicates that it belongs to.
 
-    Adds ``class_id``, ``class_size``, ``keep_id`` and ``links`` as in ``text_classes``, and ``kept``, which is true for
-    one row of each class: that of the largest id, or any one of several such rows. Texts of fewer than five words are
+    Adds the row's ``id`` and the columns of ``text_classes``. Texts of fewer than five words are
     compared as one shingle, texts without words only with equal ones. An empty table gives an empty result. Columns
     of ``docs`` may have any name.
     """
@@ -263,12 +264,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, text
     classes = text_classes(docs, similarity, text, id_col, scratch)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"),
                        F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("digest"))
-    return rows.join(classes, "digest").select("doc", "id", "class_id", "class_size", "keep_id", "links")
+    return rows.join(classes, "digest").select("doc", "id", "digest", "class_id", "class_size", "keep_id", "keep_text", "links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class of near-duplicates: that of the largest id."""
-    found = near_duplicate_classes(docs, similarity).where("id <=> keep_id")
+    """``docs`` with one document of each class of near-duplicates: that of the largest id, or any one of several equal rows."""
+    found = near_duplicate_classes(docs, similarity).where("id <=> keep_id AND keep_text").dropDuplicates(["digest"])
     return found.select("doc.*")
 
 
@@ -277,4 +278,4 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder).select("doc_id", "text")
     found = near_duplicate_classes(docs)
     return found.select(F.col("id").alias("doc_id"), "class_id", "class_size", "links", "keep_id",
-                        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
+                        (F.col("id").eqNullSafe(F.col("keep_id")) & F.col("keep_text")).alias("kept"))

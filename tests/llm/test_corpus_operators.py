@@ -123,6 +123,13 @@ def test_near_duplicates(docs):
     assert near_dedup.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_class_stays(spark):
+    texts = [prose(i, 80) for i in range(2)]
+    rows = [(None, texts[0]), (None, f"{texts[0]} again"), (None, texts[0]), (7, texts[1]), (7, f"{texts[1]} again"), (7, texts[1]), (3, texts[1])]
+    found = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r["doc_id"]) for r in found) == ["7", "None"]
+
+
 def test_near_copies_among_unlike_texts_with_the_same_boilerplate(spark):
     start = prose(50, 100)
     texts = [f"{start} {prose(1000 + i // 2, 2)} {prose(2000 + i // 2 + 1000 * (i % 2), 6)}" for i in range(120)]
