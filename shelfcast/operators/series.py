@@ -6,7 +6,8 @@ same series share that shuffle and sort because Catalyst merges windows with the
 ``partition_by`` the order runs down the whole table, crossing series, and the work is spread over many tasks by
 :mod:`shelfcast.operators.table_order` instead of a single-task window.
 
-Frames count rows, not days, and include the current row. Values are read as DOUBLE and infinities count as missing.
+Frames count rows, not days, and include the current row. Values are read as DOUBLE. Infinities count as missing in statistics
+and trends; lags and samples return them unchanged.
 """
 
 from __future__ import annotations
@@ -27,13 +28,19 @@ def _value(column: str) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
+def _stored(column: str) -> Column:
+    """The column as DOUBLE with NaN turned into NULL."""
+    v = F.col(column).cast("double")
+    return F.when(~F.isnan(v), v)
+
+
 def series_window(partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition_by).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
 
 
 def lag_exprs(w: WindowSpec, column: str, lags: Sequence[int], name: str = "{c}_lag_{k}") -> dict[str, Column]:
     """``column`` k rows earlier (a negative k reads ahead), as DOUBLE."""
-    return {name.format(c=column, k=k): F.lag(_value(column), k).over(w) for k in lags}
+    return {name.format(c=column, k=k): F.lag(_stored(column), k).over(w) for k in lags}
 
 
 def rolling_exprs(w: WindowSpec, column: str, windows: Sequence[int], stats: Sequence[str] = ROLLING_STATS,
@@ -181,11 +188,11 @@ def sample_exprs(w: WindowSpec, columns: Sequence[str], lookback: int, lookahead
     """
     span = lookback + lookahead
     if len(columns) == 1:
-        value = _value(columns[0])
+        value = _stored(columns[0])
         x = F.array(*[F.lead(value, k).over(w) for k in range(lookback)])
         y = F.array(*[F.lead(value, k).over(w) for k in range(lookback, span)])
     else:
-        rows = F.collect_list(F.struct(*[_value(c).alias(f"v{i}") for i, c in enumerate(columns)])).over(
+        rows = F.collect_list(F.struct(*[_stored(c).alias(f"v{i}") for i, c in enumerate(columns)])).over(
             w.rowsBetween(Window.currentRow, span - 1))
 
         def vectors(part: Column) -> Column:

@@ -34,6 +34,7 @@ from shelfcast.operators.joins import enrich, enrich_rare_nulls, with_last_known
 from shelfcast.operators.quantiles import approx_quantiles, column_quantiles
 from shelfcast.operators.scaling import fit_scaler
 from shelfcast.operators.splitting import split_whole_table
+from shelfcast.operators.summaries import daily_summaries, trailing_fences
 from shelfcast.plans.common import load, materialized, output_dir, publish, publish_as, read_versions
 from shelfcast.plans.loading import split_loadable
 from shelfcast.sources.tables import table_path
@@ -386,3 +387,13 @@ def approx_quartile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         q = row[f"q{i}"] or [None, None, None]
         rows.append((c, row[f"n{i}"], q[0], q[1], q[2]))
     return spark.createDataFrame(rows, "column_name STRING, n BIGINT, p25 DOUBLE, p50 DOUBLE, p75 DOUBLE")
+
+
+def fences_from_stored_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outlier fences of the sales measures for the 30 days ending on each day.
+
+    Writes a small summary per day and measure, and the fences follow from those alone. Fences of any other range of days can be
+    had from them too, with :func:`shelfcast.operators.summaries.fences_between`.
+    """
+    summaries = publish_as(daily_summaries(sales(spark, data_dir), MEASURES), output_dir(spark, "sales_summaries", out_dir), "summaries")
+    return trailing_fences(summaries)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import quality
 from shelfcast.operators.joins import join_coverage
+from shelfcast.operators.keys import minimal_keys
 from shelfcast.plans.common import load, output_dir, publish
 from shelfcast.sources.schemas import DAILY_TABLES, WEEKLY_TABLES
+from shelfcast.sources.tables import table_path
 
 
 def missing_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +79,25 @@ def join_coverage_report(spark: SparkSession, data_dir: str, out_dir: str | None
     for other in reports[1:]:
         report = report.unionByName(other)
     return publish(report.coalesce(1), output_dir(spark, "join_coverage_report", out_dir))
+
+
+#: These tell deliveries apart, not things.
+DELIVERY_TIMES = ("loaded_at", "updated_at")
+
+
+def candidate_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The smallest column sets that identify the rows of each raw table, up to one repeated row in a hundred.
+
+    Corrections repeat the key of an earlier row, so an exact search would miss it. The searches of the tables run side by
+    side. Written as a table.
+    """
+    def search(name: str) -> list[tuple]:
+        rows = spark.read.parquet(table_path(data_dir, name))
+        found = minimal_keys(rows, [c for c in rows.columns if c not in DELIVERY_TIMES])
+        return [(name, list(key), repeated, has_null) for key, repeated, has_null in found]
+
+    tables = (*DAILY_TABLES, *WEEKLY_TABLES, "store_product_followup", "product_exports")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        keys = [key for found in pool.map(search, tables) for key in found]
+    report = spark.createDataFrame(keys, "table_name STRING, key_columns ARRAY<STRING>, repeated_rows BIGINT, has_null BOOLEAN")
+    return publish(report.coalesce(1), output_dir(spark, "candidate_keys", out_dir))

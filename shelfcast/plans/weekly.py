@@ -18,7 +18,7 @@ from shelfcast.operators.copies import collapse_copies, expand_copies
 from shelfcast.operators.current import distinct_weekly, latest_per_key
 from shelfcast.operators.fill import MARKDOWNS, fill_markdowns
 from shelfcast.operators.joins import enrich
-from shelfcast.operators.quantiles import approx_quantiles
+from shelfcast.operators.quantiles import near_quantiles
 from shelfcast.operators.scaling import FittedScaler, fit_scaler, fit_scalers
 from shelfcast.operators.splitting import split_per_series
 from shelfcast.plans.common import load, materialized, output_dir, publish, publish_as
@@ -359,11 +359,10 @@ def outliers_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outliers_iqr_approx(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Weekly rows flagged with quartiles from a mergeable sketch (rank error ``rank_error``): one aggregation
-    job, for columns too large for exact quantiles. The quartiles used are reported on every row."""
+    """Weekly rows flagged with quartiles from a mergeable sketch (rank error ``rank_error``), for columns too large for exact
+    quantiles. The quartiles used are reported on every row."""
     rows = load(spark, data_dir, "dept_weekly").select("store", "dept", "date", "weekly_sales")
-    q = approx_quantiles(rows, ["weekly_sales"], [0.25, 0.75], rank_error).first()["q0"]
-    q1, q3 = (q if q else (None, None))
+    q1, q3 = near_quantiles(rows, "weekly_sales", [0.25, 0.75], rank_error)
     bounds = outliers.Bounds("iqr", None if q1 is None else q1 - 1.5 * (q3 - q1),
                              None if q1 is None else q3 + 1.5 * (q3 - q1), q1=q1, q3=q3)
     return rows.select("store", "dept", "date", "weekly_sales", F.lit(q1).cast("double").alias("q1"),

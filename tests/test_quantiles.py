@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.quantiles import approx_quantiles, exact_quantiles
+from shelfcast.operators.quantiles import approx_quantiles, exact_quantiles, near_quantiles
 from shelfcast.plans import daily, weekly
 
 
@@ -89,3 +89,12 @@ def test_outliers_iqr_approx_flags_within_fences(spark, odd):
             assert r["is_outlier"] is True
         elif narrowest[0] <= v <= narrowest[1]:
             assert r["is_outlier"] is False
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 10, 400, 2000, 30000])
+def test_near_quantiles_stay_within_a_thousandth_of_the_ranks(spark, n):
+    values = np.random.default_rng(n).permutation(n) ** 1.5
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double").repartition(3)
+    found = near_quantiles(df, "v", [0.25, 0.75])
+    for p, q in zip((0.25, 0.75), found):
+        assert q is None if n == 0 else np.quantile(values, p - 0.001) - 1e-9 <= q <= np.quantile(values, p + 0.001) + 1e-9

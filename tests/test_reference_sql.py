@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfcast.plans import daily, loading, quality, streams, weekly
+from shelfcast.plans import daily, drift, history, loading, quality, streams, weekly
 from shelfcast.plans.oracle import reference_sql
 from tests.support import assert_matches_sql
 
@@ -12,6 +12,9 @@ SQL = reference_sql()
 SMALL = {"rows_per_part": 64}
 
 JOBS = {
+    "drift_report": drift.drift_report,
+    "hampel_outliers": history.hampel_outliers,
+    "smoothed_level": history.smoothed_level,
     "compact_sales_current": streams.compact_sales_current,
     "join_coverage_report": quality.join_coverage_report,
     "complete_daily_series": daily.complete_daily_series,
@@ -112,13 +115,3 @@ def test_job_matches_reference_sql(spark, request, folder, name):
 def test_whole_table_job_with_many_partitions(spark, odd, name):
     df = JOBS[name](spark, odd, **SMALL)
     assert_matches_sql(df, odd, SQL[name], context=f"{name} in small partitions")
-
-
-# More buckets than the boundary expression allows: the table is range-partitioned by Spark and staged instead.
-STAGED = {"rows_per_part": 64}
-
-
-@pytest.mark.parametrize("name", sorted(WHOLE_TABLE))
-def test_whole_table_job_with_staged_range_buckets(spark, odd, name):
-    df = JOBS[name](spark, odd, **STAGED)
-    assert_matches_sql(df, odd, SQL[name], context=f"{name} with staged range buckets")
