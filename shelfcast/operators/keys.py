@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +32,13 @@ def exact_combinations(df: DataFrame, sets: Sequence[tuple[str, ...]]) -> list[i
     return counts
 
 
-def next_sets(columns: Sequence[str], sets: Iterable[tuple[str, ...]]) -> list[tuple[str, ...]]:
-    """The sets with one more column of which every smaller set is in ``sets``."""
-    known = set(sets)
-    grown = [own + (c,) for own in known for c in columns[columns.index(own[-1]) + 1 if own else 0:]]
-    return sorted(own for own in grown if all(part in known for part in combinations(own, len(own) - 1)))
+def smallest_hitting(edges: Iterable[frozenset[str]]) -> set[frozenset[str]]:
+    """The smallest sets that share a column with each of ``edges``."""
+    found = {frozenset()}
+    for edge in edges:
+        grown = {own | {c} for own in found if not own & edge for c in edge} | {own for own in found if own & edge}
+        found = {own for own in grown if not any(other < own for other in grown)}
+    return found
 
 
 def minimal_keys(df: DataFrame, columns: Sequence[str], tolerance: float = 0.01) -> list[tuple[tuple[str, ...], int, bool]]:
@@ -45,25 +46,59 @@ def minimal_keys(df: DataFrame, columns: Sequence[str], tolerance: float = 0.01)
     whether any of the set's columns has a NULL.
 
     Rows equal in all columns of ``df`` count once, and a key may repeat in at most the share ``tolerance`` of them. NULL equals NULL and
-    NaN equals NaN. Larger sets are only looked at while no part of them is a key. Only counts reach the driver.
+    NaN equals NaN.
+
+    Most column sets are never looked at. Every set within one that is no key is no key either, so a key has a column outside each
+    of the largest sets that are none. The smallest such sets are tried. What turns out to be no key is grown until it is a
+    largest one, and the search ends when all tried sets are keys. Only counts reach the driver.
     """
     columns = list(columns)
     rows = df.distinct().count()
     if not rows:
         return []
     allowed = math.floor(tolerance * rows + 1e-6)
-    if rows - 1 <= allowed:
-        return [((), rows - 1, False)]
     scratch = Scratch(df.sparkSession, "keys")
     values = scratch.table(df.select(*[F.col(f"`{c}`") for c in columns]).distinct(), "values")
     nulls = dict(zip(columns, values.agg(*[F.bool_or(F.col(f"`{c}`").isNull()) for c in columns]).first()))
-    keys, others = [], [()]
-    while sets := next_sets(columns, others):
-        estimates = estimated_combinations(values, sets)
-        near = [own for own, count in zip(sets, estimates) if count * (1 + 6 * ERROR) >= rows - allowed]
-        repeated = {own: rows - count for own, count in zip(near, exact_combinations(values, near))}
-        found = [own for own in near if repeated[own] <= allowed]
-        keys += [(own, repeated[own], any(nulls[c] for c in own)) for own in found]
-        others = [own for own in sets if own not in set(found)]
+    repeated: dict[frozenset[str], int] = {frozenset(): rows - 1}  # of exactly counted sets
+    others: set[frozenset[str]] = set()  # sets that are no keys
+
+    def is_key(own: frozenset[str]) -> bool:
+        return any(own >= known for known, count in repeated.items() if count <= allowed)
+
+    def settle(sets: Iterable[frozenset[str]]) -> None:
+        """Find out which of the sets are keys, as far as it does not follow from others."""
+        open_sets = sorted({own for own in sets if own not in repeated and not any(own <= other for other in others)}, key=sorted)
+        if open_sets:
+            names = [tuple(c for c in columns if c in own) for own in open_sets]
+            estimates = estimated_combinations(values, names)
+            near = [i for i, count in enumerate(estimates) if count * (1 + 6 * ERROR) >= rows - allowed]
+            counts = exact_combinations(values, [names[i] for i in near])
+            repeated.update({open_sets[i]: rows - count for i, count in zip(near, counts)})
+            others.update(own for own in open_sets if repeated.get(own, rows) > allowed)
+
+    if rows - 1 > allowed:
+        others.add(frozenset())
+    largest: set[frozenset[str]] = set()
+    while True:
+        tried = smallest_hitting([frozenset(columns) - own for own in largest])
+        settle(tried)
+        growing = {own: columns for own in tried if not is_key(own)}
+        if not growing:
+            break
+        while growing:
+            # Columns are added one after another; a set is no key up to some column, which is then left out.
+            chains = {own: [own | set(left[:k]) for k in range(1, len(left) + 1)] for own, left in growing.items()}
+            settle(grown for chain in chains.values() for grown in chain if not is_key(grown))
+            following = {}
+            for own, chain in chains.items():
+                kept = sum(not is_key(grown) for grown in chain)
+                last, left = own | set(growing[own][:kept]), growing[own][kept + 1:]
+                if left:
+                    following[last] = left
+                else:
+                    largest.add(last)
+            growing = following
     scratch.drop("values")
-    return keys
+    found = sorted(tuple(c for c in columns if c in own) for own in tried)
+    return [(own, repeated[frozenset(own)], any(nulls[c] for c in own)) for own in sorted(found, key=len)]
