@@ -212,8 +212,10 @@ def without_repeats(docs: DataFrame, carry: list[str] | None = None, text: str =
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     body = F.coalesce(F.col(text), F.lit(""))
+    # Rows without an id are told apart by 128 bits of their text.
+    digest = lambda part: F.xxhash64(F.lit(part), F.col(id_col).isNull(), body)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("doc"),
-                       F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.crc32(body).alias("check"), body.alias("text"))
+                       F.coalesce(F.col(id_col).cast("long"), digest(1)).alias("id"), digest(2).alias("check"), body.alias("text"))
     spans = scratch.table(repeated_spans(rows.select("id", "check", "text"), scratch), "spans")
     schema = StructType([rows.schema["doc"], *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")],
                          StructField("kept_sha256", StringType())])

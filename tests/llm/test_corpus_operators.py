@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -92,6 +93,28 @@ def test_contamination_counts_covered_words(spark, docs, texts):
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_contamination_in_blocks_of_windows(docs, texts, monkeypatch):
+    items = [(i, t) for i, t in enumerate(texts[:6])]
+    benchmark = docs.sparkSession.createDataFrame(items, "item_id long, text string")
+    shuffled = docs.repartition(5)
+    whole = sorted(map(str, decontaminate.contamination(shuffled, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 150)
+    assert sorted(map(str, decontaminate.contamination(shuffled, benchmark).collect())) == whole
+
+
+def test_repeats_of_texts_without_ids_and_with_equal_checksums(spark):
+    shared, seen = prose(20, 60), {}
+    for i in range(400_000):
+        text = f"{shared} {i}"
+        if seen.setdefault(zlib.crc32(text.encode()), text) != text:
+            break
+    other = seen[zlib.crc32(text.encode())]
+    rows = [(None, text), (None, other), (None, f"{prose(21, 50)} {i}"), (None, None)]
+    found = {r["doc"]["text"]: r for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    cut = len(os.path.commonprefix([text, other]).encode())
+    assert [(found[t]["n_bytes"], found[t]["n_removed"]) for _, t in rows] == [(len((t or "").encode()), cut if t in (text, other) else 0) for _, t in rows]
+
+
 def test_license_scan(docs):
     found = {r["doc"]["doc_id"]: r for r in rows_of(license_scan.license_scan(docs))}
     apache = found[13]
