@@ -54,3 +54,21 @@ def filled_gaps(values: np.ndarray, offsets: np.ndarray, stiffness: float = 10.0
         count = np.bincount(series, known, len(offsets) - 1)
         spread = np.where(count >= 2, misfit / (count - 1), np.nan)[series]
         return np.where(known, values, level), np.where(known, 0.0, np.sqrt(spread / weight))
+
+
+def median_slopes(values: np.ndarray, offsets: np.ndarray, window: int = 30) -> np.ndarray:
+    """The median slope between any two known values among each row and the ``window`` - 1 rows before it, per row (Theil and Sen's).
+
+    Up to a quarter of the values can be far off without moving it much. NaN with fewer than two known values.
+    """
+    starts = np.repeat(offsets[:-1], np.diff(offsets))
+    first, second = np.triu_indices(window, 1)
+    found = np.full(len(values), np.nan)
+    for rows in np.array_split(np.arange(len(values)), len(values) * len(first) // 5_000_000 + 1):
+        at = rows[:, None] - np.arange(window)
+        frame = np.where(at >= starts[rows][:, None], values[np.maximum(at, 0)], np.nan)
+        slopes = np.sort((frame[:, first] - frame[:, second]) / (second - first), axis=1)  # NaN comes last
+        count = np.sum(~np.isnan(slopes), axis=1)
+        middle = [np.take_along_axis(slopes, np.maximum(count - 1 + k, 0)[:, None] // 2, axis=1)[:, 0] for k in (0, 1)]
+        found[rows] = np.where(count > 0, (middle[0] + middle[1]) / 2, np.nan)
+    return found

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.current import distinct_weekly
+from shelfcast.functions.dates import parse_iso_date
+from shelfcast.operators.as_known import features_as_known as known_features
+from shelfcast.operators.current import distinct_weekly, latest_per_key
 from shelfcast.operators.seasonality import decompose, shifts
 from shelfcast.operators.series import series_window
-from shelfcast.operators.smoothing import filled_gaps, running_level
+from shelfcast.operators.smoothing import filled_gaps, median_slopes, running_level
 from shelfcast.operators.whole_series import map_series, numbers, with_columns
 from shelfcast.plans import daily, weekly
-from shelfcast.plans.common import load
+from shelfcast.plans.common import load, output_dir, publish
 
 #: Weeks and yearly positions are counted from this Friday.
 FIRST_WEEK = date(2022, 1, 7)
@@ -45,6 +47,15 @@ def smoothed_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_series(rows, weekly.SERIES, weekly.ORDER, smoothed, _added(rows, "level DOUBLE, trend DOUBLE"))
 
 
+def robust_trend(spark: SparkSession, data_dir: str, window: int = 30) -> DataFrame:
+    """Each weekly series with the median slope of its last ``window`` rows, which single spikes do not bend."""
+    def sloped(table: pa.Table, offsets: np.ndarray) -> pa.Table:
+        return with_columns(table, robust_trend=median_slopes(numbers(table, "weekly_sales"), offsets, window))
+
+    rows = _weekly_series(spark, data_dir)
+    return map_series(rows, weekly.SERIES, weekly.ORDER, sloped, _added(rows, "robust_trend DOUBLE"))
+
+
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales as a smooth trend, a yearly season and a remainder, for series with two years of known sales."""
     def decomposed(table: pa.Table, offsets: np.ndarray) -> pa.Table:
@@ -111,3 +122,25 @@ def hampel_outliers(spark: SparkSession, data_dir: str, frame: int = 30, limit:
     outlier = F.coalesce(F.abs(F.col("units_sold") - F.col("median")) > limit * F.col("deviation"), F.lit(False))
     capped = F.when(~outlier, F.col("units_sold").cast("double")).when(F.col("units_sold") < F.col("median"), low).otherwise(high)
     return scored.select(*daily.SERIES, "date", "units_sold", "median", "deviation", outlier.alias("is_outlier"), capped.alias("capped"))
+
+
+def features_as_known(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily training features made only from the rows that had been delivered when each day began. Written as a table.
+
+    Late rows and corrections count from the day after their delivery, so a model trained on these features sees what it will
+    see in use.
+    """
+    def known(table: pa.Table, offsets: np.ndarray) -> pa.Table:
+        days = [table[c].to_numpy().astype("datetime64[D]").astype(np.int64) for c in ("date", "loaded_at")]
+        series = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        found = known_features(series, *days, numbers(table, "units_sold"))
+        rows = table.drop_columns(["loaded_at"]).take(pa.array(found["row"]))
+        whole = {c: pa.array(found[c], from_pandas=True).cast(pa.int64()) for c in ("known_days", "lag_1", "lag_7")}
+        return pa.table({**{c: rows[c] for c in rows.column_names}, "known_days": whole["known_days"],
+                         "last_date": pa.array(found["last"], from_pandas=True).cast(pa.int32()).cast(pa.date32()), "lag_1": whole["lag_1"],
+                         "lag_7": whole["lag_7"], **{c: pa.array(found[c], from_pandas=True) for c in ("mean_7", "mean_30")}})
+
+    versions = load(spark, data_dir, "store_product_daily").select(*daily.SERIES, parse_iso_date("date").alias("date"), "units_sold", "loaded_at")
+    versions = latest_per_key(versions.where("date IS NOT NULL"), [*daily.SERIES, "date", "loaded_at"], None)
+    schema = _added(versions.drop("loaded_at"), "known_days LONG, last_date DATE, lag_1 LONG, lag_7 LONG, mean_7 DOUBLE, mean_30 DOUBLE")
+    return publish(map_series(versions, daily.SERIES, ("date", "loaded_at"), known, schema), output_dir(spark, "features_as_known", out_dir))

@@ -13,6 +13,8 @@ SMALL = {"rows_per_part": 64}
 
 JOBS = {
     "drift_report": drift.drift_report,
+    "features_as_known": history.features_as_known,
+    "robust_trend": history.robust_trend,
     "hampel_outliers": history.hampel_outliers,
     "smoothed_level": history.smoothed_level,
     "compact_sales_current": streams.compact_sales_current,
