@@ -14,7 +14,7 @@ from shelfcast.session import Scratch
 
 WINDOW = 10
 
-#: Up to so many windows, each of some hundred bytes, are broadcast; more are joined by shuffling.
+#: Up to so many windows, each of some hundred bytes, are broadcast at once. More are looked up block by block.
 BROADCAST_WINDOWS = 500_000
 
 
@@ -56,10 +56,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, t
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("doc"),
                        F.monotonically_increasing_id().alias("row"), words_of(F.col(text)).alias("words"))
+    if blocks > 1:  # each block reads the rows anew, and they must keep their numbers
+        rows = scratch.table(rows, "rows")
     # The hashes of all lengths stand one after another. The null at the end keeps texts without any match.
     places = (rows.withColumn("hashes", F.concat(*[_hashes(F.col("words"), n) for n in lengths],
                                                  F.array(F.lit(None).cast("bigint"))))
-              .select("doc", "row", "words", F.posexplode("hashes").alias("at", "hash")))
+              # The outer form needs no filter for empty arrays, for which Spark would compute all hashes a second time.
+              .select("doc", "row", "words", F.posexplode_outer("hashes").alias("at", "hash")))
     start, passed = F.lit(None).cast("int"), F.lit(0)
     for n in lengths:
         start = F.when(F.col("length") == n, F.col("at") - passed).otherwise(start)
