@@ -7,10 +7,11 @@ exactly.
 
 Texts, not documents, are compared, so that copies cost nothing. Within a band's group every text is compared only to
 the group's centre, the text that shares most bands with others: edited copies resemble their original more than each
-other. Texts that this leaves without a link are grouped anew, until a pass finds no more links. The work so far is
-linear in the size of each group.
+other. Texts that this leaves without a link are grouped anew, a few times. The work so far is linear in the size of each
+group.
 
-Then all pairs of a group that no chain of links joins are looked at. A profile of each text, the weight of its shingles in 256
+Then all pairs of a group that no chain of links joins are looked at. In a group that is one large class and some outsiders,
+these are the outsiders' pairs alone. A profile of each text, the weight of its shingles in 256
 buckets, gives an upper limit of each similarity, and only pairs whose limit is high enough are compared exactly.
 """
 
@@ -40,6 +41,9 @@ BUCKETS = 1 << 16
 #: Weights are told apart in so many steps from 1 to 2.
 STEPS = 63
 
+#: How often texts without a link are set against a new centre.
+TURNS = 4
+
 #: Buckets of a text's profile, and texts of a group whose profiles are set against each other in one step.
 PROFILE, PART = 256, 1024
 
@@ -156,11 +160,18 @@ def likely_pairs(cell: pa.Table, similarity: float) -> pa.Table:
 def pairs_apart(entries: DataFrame, profiled: DataFrame, similarity: float) -> DataFrame:
     """The pairs of texts in a common group (node, key, salt, label) that have different labels and may be similar
     enough, with the upper ``limit`` of their similarity. Groups of two are left out: their only pair has been compared.
+
+    A group is cut into parts of its usual label, ``major``, and parts of all other texts. Parts of the usual label need no
+    comparison with each other, so its texts are copied only for each part of the others.
     """
     groups = with_group_totals(entries, ["key"], {"members": ("count(1)", "sum"), "low": ("min(label)", "min"), "high": ("max(label)", "max")},
-                               where="members > 2 AND low < high")
-    parts = (1 + F.col("members") / PART).cast("int")
-    cells = (groups.select("key", "node", "label", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
+                               where="members > 2 AND low < high").drop("low", "high")
+    groups = with_group_totals(groups, ["key"], {"major": ("mode(label, true)", lambda labels: F.mode(labels, True))})
+    groups = with_group_totals(groups, ["key"], {"others": ("count_if(label <> major)", "sum")})
+    parts, major_parts = ((1 + F.col(n) / PART).cast("int") for n in ("others", "members"))
+    usual, number = F.col("label") == F.col("major"), F.xxhash64("node")
+    part = F.when(usual, parts + F.pmod(number, major_parts)).otherwise(F.pmod(number, parts)).cast("int")
+    cells = (groups.select("key", "node", "label", part.alias("part"), F.when(usual, parts).otherwise(parts + major_parts).alias("parts"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("key", "node", "label", "part", F.least("part", "with").alias("a"), F.greatest("part", "with").alias("b")))
     return (cells.join(profiled, "node").groupBy("key", "a", "b")
@@ -211,8 +222,8 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "t
     texts = scratch.table(rows.join(wanted, (rows["digest"] == wanted["digest"]) & rows["id"].eqNullSafe(wanted["id"]))
                           .select("node", "text").dropDuplicates(["node"]), "texts")
     others = texts.select(F.col("node").alias("centre"), F.col("text").alias("other"))
-    links, open_entries, turn = None, entries, 0
-    while True:
+    links, open_entries = None, entries
+    for turn in range(TURNS):
         centred = with_group_totals(open_entries, ["key"], {"best": ("max(struct(score, node))", "max")})
         pairs = scratch.table(centred.select("node", F.col("best.node").alias("centre")).where("node <> centre").distinct(), f"pairs-{turn}")
         found = scratch.table(pairs.join(texts, "node").join(others, "centre").mapInArrow(compare, "node long, centre long"), f"links-{turn}")
@@ -220,7 +231,7 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "t
             break
         links = found if links is None else links.unionByName(found)
         linked = found.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
-        open_entries, turn = scratch.table(open_entries.join(linked, "node", "left_anti"), f"open-{turn}"), turn + 1
+        open_entries = scratch.table(open_entries.join(linked, "node", "left_anti"), f"open-{turn}")
 
     def labels_of(links: DataFrame) -> DataFrame:
         return component_labels(links, "node", "centre", Scratch(docs.sparkSession, "near-duplicate-labels"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
 
-def with_group_totals(rows: DataFrame, keys: list[str], totals: dict[str, tuple[str, str]], where: str = "true",
+def with_group_totals(rows: DataFrame, keys: list[str], totals: dict[str, tuple[str, str | Callable[[str], Column]]], where: str = "true",
                       how: str = "inner") -> DataFrame:
     """``rows`` with aggregates of the group that each belongs to, however large a group is.
 
@@ -35,5 +37,5 @@ def with_group_totals(rows: DataFrame, keys: list[str], totals: dict[str, tuple[
     """
     group = Window.partitionBy(*keys)
     cells = (rows.groupBy(*keys, "salt").agg(*[F.expr(cell).alias(name) for name, (cell, _) in totals.items()])
-             .select(*keys, "salt", *[getattr(F, merge)(name).over(group).alias(name) for name, (_, merge) in totals.items()]))
+             .select(*keys, "salt", *[(merge if callable(merge) else getattr(F, merge))(name).over(group).alias(name) for name, (_, merge) in totals.items()]))
     return rows.join(cells.where(where), [*keys, "salt"], how)

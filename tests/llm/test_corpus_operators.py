@@ -289,3 +289,40 @@ def test_quality_on_held_out_documents(spark):
 def test_words_end_where_texts_end():
     hashes, bounds = word_hashes(pa.array(["ab", "ab cd", None, "AB"]))
     assert bounds.tolist() == [0, 1, 3, 3, 4] and hashes[0] == hashes[1] == hashes[3] != hashes[2]
+
+
+def family(seed, pairs, shared=150, own=45):
+    """Texts that share boilerplate, each with a nearly equal copy."""
+    base, found = prose(seed, shared), []
+    for i in range(pairs):
+        text = f"{base} {prose(seed + i + 1, own)}".split()
+        found += [" ".join(text), " ".join([*text[:3], "edited", *text[4:]])]
+    return found
+
+
+def test_near_duplicates_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART", 8)  # many parts in each group
+    one_class = [" ".join([*prose(900, 100).split()[:-1], f"number{i}"]) for i in range(40)]
+    texts = [*family(1000, 30), *one_class, *family(3000, 5, own=20), prose(5000, 100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
+    idf = near_dedup.word_weights(docs.select("text"))
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
+    similar = near_dedup.similarities(*(pa.array([texts[p[k]] for p in pairs]) for k in (0, 1)), idf) >= near_dedup.SIMILARITY
+    links = [p for p, s in zip(pairs, similar) if s]
+    assert len(links) > 700 and sum(found[i] == found[j] for i, j in links) >= 0.99 * len(links)
+    label = list(range(len(texts)))
+    for _ in texts:
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
+    assert all(found[i] >= label[i] for i in found)  # no class is larger than the links make it
+
+
+def test_groups_with_many_copies_take_no_more_jobs(spark):
+    def jobs(pairs):
+        spark.sparkContext.setJobGroup(f"pairs-{pairs}", "")
+        near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(family(7000, pairs))), "doc_id long, text string")).count()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"pairs-{pairs}"))
+
+    assert jobs(60) <= 1.4 * jobs(10)
