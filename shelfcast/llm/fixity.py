@@ -7,7 +7,11 @@ branches that differ are followed down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.session import Scratch
@@ -18,23 +22,66 @@ RANGE_BYTES, FANOUT = 64 << 10, 16
 #: Pages that an archive holds, by their numbers.
 ARCHIVE_PAGES = 1000
 
+#: What follows the content of a WARC record, and its header: lines up to an empty one, of which one gives the length.
+RECORD_END = "\r\n\r\n"
+HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]+\r\n)*?Content-Length: (?P<length>\d+)\r\n(?:[^\r\n]+\r\n)*\r\n")
+
 
-def archive_records(pages: DataFrame) -> DataFrame:
+def archive_records(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """WARC records of crawled pages (page_id, url, html): ``archive``, ``offset``, ``page_id`` and ``record``.
 
-    An archive holds the pages of a range of numbers, in their order. A null page is a record without content, a null
-    url is left empty, and null numbers have an archive of their own, -1. Other columns are not archived.
+    An archive holds the pages of a range of numbers, in their order. ``captured`` is the time of the crawl, which every record must
+    state. A null page is a record without content, a null url is left empty, and null numbers have an archive of their own, -1.
+    Other columns are not archived.
     """
-    html = F.coalesce("html", F.lit(""))
-    record = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:sha256:"), F.sha2(html, 256),
-                      F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
-                      F.octet_length(html).cast("string"), F.lit("\r\n\r\n"), html, F.lit("\r\n\r\n"))
+    html, url, number = F.coalesce("html", F.lit("")), F.coalesce("url", F.lit("")), F.coalesce(F.col("page_id").cast("string"), F.lit(""))
+    record = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:sha256:"), F.sha2(F.concat_ws("\n", number, url, html), 256),
+                      F.lit(f">\r\nWARC-Date: {captured}\r\nWARC-Target-URI: "), url, F.lit("\r\nPage-Number: "), number,
+                      F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"),
+                      F.lit("\r\n\r\n"), html, F.lit(RECORD_END))
     before = Window.partitionBy("archive").orderBy("page_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
     return (pages.select(F.coalesce(F.floor(F.col("page_id") / ARCHIVE_PAGES), F.lit(-1)).alias("archive"), "page_id", record.alias("record"))
             .withColumn("digest", F.sha2("record", 256))
             .select("archive", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).alias("offset"), "page_id", "record"))
 
 
+def write_archives(records: DataFrame, folder: str) -> None:
+    """Write each archive as one WARC file, ``folder/archive=<number>/``, with its records in the order of their offsets."""
+    body = F.expr(f"left(record, length(record) - {len(RECORD_END)})")
+    (records.repartition("archive").sortWithinPartitions("archive", "offset").select("archive", body.alias("value"))
+     .write.partitionBy("archive").option("lineSep", RECORD_END).text(folder))
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of WARC files below ``folder/archive=<number>/``, as :func:`archive_records` returns them.
+
+    A record ends where its length says, whatever its content holds. What is no record, such as the rest of a file behind a
+    damaged header, becomes one record without a page number. A task holds one file at a time.
+    """
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, content in zip(batch.column("archive").to_pylist(), batch.column("content")):
+                rows = [(archive, *found) for found in split_records(content.as_py())]
+                for start in range(0, len(rows), 100):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[start:start + 100]), kinds)], ["archive", "offset", "page_id", "record"])
+
+    files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary, archive long").load(folder)
+    return files.select("archive", "content").mapInArrow(records, "archive long, offset long, page_id long, record string")
+
+
+def split_records(content: bytes) -> Iterator[tuple[int, int | None, str]]:
+    """The offset, page number and text of each record of a WARC file."""
+    at = 0
+    while at < len(content):
+        header = HEADER.match(content, at)
+        end = header.end() + int(header["length"]) + len(RECORD_END) if header else len(content)
+        number = re.search(rb"\r\nPage-Number: (-?\d+)\r\n", header[0]) if header else None
+        yield at, int(number[1]) if number else None, content[at:end].decode("utf-8", "replace")
+        at = end
+
+
 class HashTree:
     """The levels of one replica's tree, from the records' hashes to the root."""
 

@@ -255,6 +255,25 @@ def test_audit_finds_damaged_records(spark):
     assert fixity.audit(records, records).count() == 0 and fixity.audit(records.limit(0), records.limit(0)).count() == 0
 
 
+def test_archives_are_written_and_read_as_warc_files(spark, tmp_path):
+    odd = "a page about WARC/1.1\r\nContent-Length: 5\r\n\r\n"
+    rows = [(i, f"http://x/{i}" if i else None, [prose(i, 20), odd, None, "é漢字", odd][i % 5]) for i in range(2100)] + [(None, "http://y", "x"), (3, "http://x/3", "é漢字")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = fixity.archive_records(pages, "2024-05-01T12:00:00Z")
+    fixity.write_archives(records, str(tmp_path / "original"))
+    found = fixity.read_archives(spark, str(tmp_path / "original"))
+    assert found.count() == len(rows) and found.exceptAll(records.select(*found.columns)).count() == 0
+    assert all("\r\nWARC-Date: 2024-05-01T12:00:00Z\r\n" in r["record"] for r in found.collect())
+    files = list((tmp_path / "original").glob("archive=1/*.txt"))
+    assert len(files) == 1
+    data = files[0].read_bytes()
+    at = data.index(b"<urn:sha256:", 5000)
+    files[0].with_name(f".{files[0].name}.crc").unlink()
+    files[0].write_bytes(data[:at] + b"!" + data[at + 1:])  # made up: one damaged byte in a header
+    damaged = rows_of(fixity.audit(records, fixity.read_archives(spark, str(tmp_path / "original"))))
+    assert [r["state"] for r in damaged] == ["changed"] and damaged[0]["archive"] == 1
+
+
 def test_tokens_restore_every_text_with_the_best_segmentation(docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = rows_of(tokens.tokenize(docs, model))
