@@ -45,7 +45,6 @@ NAMES = [
     ("gpl-3.0", "gpl gpl3 gplv3", r"gpl ?v?3(?: 0)?"),
     ("hpnd", "historical", r"historical permission notice and disclaimer"),
     ("isc", "isc", r"isc license"),
-    ("isc", "permission", r"permission to use copy modify and(?: or)? distribute this software for any purpose"),
     ("lgpl-2.0", "library", r"library general public license"),
     ("lgpl-2.1", "lesser", r"lesser general public license(?: version)? v?2(?: 1)?"),
     ("lgpl-3.0", "lesser", r"lesser general public license(?: version)? v?3(?: 0)?"),
@@ -53,7 +52,6 @@ NAMES = [
     ("lgpl", "lgpl lgpl2 lgpl3 lgplv2 lgplv3", r"lgpl(?: ?v?[23](?: [01])?)?"),
     ("lppl-1.3c", "latex", r"latex project public license"),
     ("mit", "mit", r"mit(?: x11)? license"),
-    ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mpl-1.0", "mozilla", r"mozilla public license(?: version)? 1 0"),
     ("mpl-1.1", "mozilla", r"mozilla public license(?: version)? 1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public license(?: version)? v?2(?: 0)?"),
@@ -80,6 +78,28 @@ NAMES = [
     ("zpl-2.1", "zope", r"zope public license"),
 ]
 
+#: Sentences that stand in the text of one licence, or of one family, in the same form.
+TEXTS = [
+    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license is a free copyleft license for software and other kinds of works"),
+    ("apache-2.0", "contributor", r"subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse", r"neither the names? of (?:[^ ]+ ){1,20}may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software must display"),
+    ("bsl-1.0", "organization", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("cc0-1.0", "deed", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("epl-2.0", "eclipse", r"the accompanying program is provided under the terms of this eclipse public license"),
+    ("gpl-2.0", "licenses", r"the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-3.0", "copyleft", r"(?<!affero )general public license is a free copyleft license for software and other kinds of works"),
+    ("isc", "permission", r"permission to use copy modify and(?: or)? distribute this software for any purpose"),
+    ("lgpl-2.1", "lesser", r"lesser general public license applies to some specially designated software packages"),
+    ("lgpl-3.0", "lesser", r"lesser general public license incorporates the terms and conditions of version 3"),
+    ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mpl-2.0", "mozilla", r"this source code form is subject to the terms of the mozilla public license"),
+    ("ofl-1.1", "font", r"this font software is licensed under the sil open font license"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such and must not be misrepresented"),
+]
+
 #: Creative Commons licences, as the abbreviation and the long name of their terms. Versions follow either.
 CREATIVE_COMMONS = [
     ("by", "attribution"),
@@ -98,7 +118,7 @@ GRANT = r"(?:licensed|released|distributed|published|available|redistribute it)
 def rules() -> list[tuple[str, str, str, float]]:
     """Label, keyword, pattern and weight of every signature; the weight is also its priority.
 
-    Each licence can be stated by an SPDX identifier, granted, or only named. A signature with several keywords is
+    Each licence can be stated by an SPDX identifier, granted, given by its text, or only named. A signature with several keywords is
     listed with each of them.
     """
     names = list(NAMES)
@@ -111,4 +131,5 @@ def rules() -> list[tuple[str, str, str, float]]:
     found = {(label, "spdx", f"spdx license identifier {label.replace('-', ' ').replace('.', ' ')}", 1.0) for label, _, _ in names}
     found |= {(label, word, GRANT + name, 0.9) for label, words, name in names for word in words.split()}
     found |= {(label, word, name, 0.6) for label, words, name in names for word in words.split()}
+    found |= {(label, word, sentence, 0.8) for label, word, sentence in TEXTS}
     return sorted(found)

@@ -137,6 +137,22 @@ def test_short_forms_of_licences(spark):
         assert r["detections"][0]["weight"] == (0.9 if r["doc"]["text"].startswith("licensed") else 0.6)
 
 
+def test_licences_are_found_by_their_text(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "bsd-3-clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                        "derived from this software without",
+        "apache-2.0": "Grant of Copyright License. Subject to the terms and conditions of this License, each Contributor hereby grants to You a "
+                      "perpetual, worldwide, non-exclusive",
+        "gpl-2.0": "The licenses for most software are designed to take away your\nfreedom to share and change it. By contrast",
+        "gpl-3.0": "The GNU General Public License is a free, copyleft license for\nsoftware and other kinds of works.",
+        "agpl-3.0": "The GNU Affero General Public License is a free, copyleft license for\nsoftware and other kinds of works, specifically",
+        "unlicense": "This is free and unencumbered software released into the public domain."}
+    found = rows_of(license_scan.license_scan(spark.createDataFrame(list(texts.items()), "doc_id string, text string")))
+    assert {r["doc"]["doc_id"]: [d["label"] for d in r["detections"]] for r in found} == {label: [label] for label in texts}
+
+
 def test_near_duplicates(docs):
     found = {r["doc"]["doc_id"]: r for r in rows_of(near_dedup.near_duplicate_classes(docs))}
     assert {i for i, r in found.items() if r["class_id"] == 0} == {0, 1, 2, 3}
