@@ -35,7 +35,7 @@ def split_whole_table(df: DataFrame, order_by: Sequence[str], test_size: float =
                       **layout) -> DataFrame:
     """Label the first ``floor(n * (1 - test_size))`` rows of the whole table's order 'train', the rest 'test'.
 
-    One date can land on both sides. Only the range bucket holding the cut is numbered; see
+    One date can land on both sides. Rows are numbered in parallel; see
     :func:`shelfcast.operators.table_order.split_at_position`.
     """
     _check(test_size)
