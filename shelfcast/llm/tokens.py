@@ -143,13 +143,11 @@ class Tokenizer:
         ends = np.cumsum(size)
         data = np.frombuffer(b"".join(units), dtype=np.uint8).astype(np.int32)
         n = len(data)
-        # Positions count bytes of the joined units. value[i] is the best score from position i to its unit's end, so
+        # Positions count bytes of the joined units. value[i] is the best score from position i to its part's end, so
         # that the pieces can be read off from the start.
         # Narrow numbers halve the memory and sort several times faster.
         at = np.arange(n, dtype=np.int32)
         limit = np.repeat(ends.astype(np.int32), size)
-        marks = np.arange(1, size.max() + 2, dtype=np.min_scalar_type(size.max() + 1))
-        left = (limit - at).astype(marks.dtype)
         matches, state = [], np.zeros(n, dtype=np.int32)
         length = 0
         while len(at):
@@ -162,7 +160,13 @@ class Tokenizer:
             more = at + length < limit[at]
             at, state = at[more], state[more]
         start, length, piece = (np.concatenate(m) for m in zip(*matches))
-        order = np.argsort(left[start], kind="stable")  # the ends of the units first
+        # Places that no piece lies across part the units further, so a long stretch without spaces takes few steps.
+        across = np.cumsum(np.bincount(start + 1, minlength=n + 1) - np.bincount(start + length, minlength=n + 1), dtype=np.int32)
+        parts = np.flatnonzero(across == 0).astype(np.int32)
+        left = np.repeat(parts[1:], np.diff(parts)) - np.arange(n, dtype=np.int32)
+        marks = np.arange(1, left.max() + 2, dtype=np.min_scalar_type(left.max() + 1))
+        left = left.astype(marks.dtype)
+        order = np.argsort(left[start], kind="stable")  # the ends of the parts first
         start, length, piece = start[order], length[order], piece[order]
         steps = np.searchsorted(left[start], marks)
         by_left = np.argsort(left, kind="stable")
