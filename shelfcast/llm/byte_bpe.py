@@ -34,7 +34,7 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
 
 #: Encoded words that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:
