@@ -317,3 +317,14 @@ def test_handle_outliers_all_combinations(spark, method, action):
         assert [v for j, v in enumerate(got) if j not in (3, 12)] == [v for j, v in enumerate(values) if j not in (3, 12)]
     else:
         assert got[3] == 12.0 and got[12] == 10.0
+
+
+def test_lags_and_samples_keep_infinities(spark):
+    values = [1.0, float("inf"), float("nan"), float("-inf"), 5.0]
+    df = spark.createDataFrame([(1, i, v, 0.5) for i, v in enumerate(values)], "s int, i int, v double, w double")
+    lagged = series.with_lags(df, "v", (1,), ("i",), ("s",)).orderBy("i").collect()
+    assert [r["v_lag_1"] for r in lagged] == [None, 1.0, float("inf"), None, float("-inf")]
+    one = series.supervised_samples(df, ["v"], 4, 1, ("i",), ("s",)).first()
+    assert one["x"] == [1.0, float("inf"), None, float("-inf")] and one["y"] == [5.0]
+    two = series.supervised_samples(df, ["v", "w"], 4, 1, ("i",), ("s",)).first()
+    assert two["x"][1] == [float("inf"), 0.5] and two["x"][2] == [None, 0.5]
