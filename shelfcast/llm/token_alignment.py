@@ -24,12 +24,15 @@ from pyspark.sql.types import StructType
 
 from shelfcast.llm.byte_bpe import REMEMBERED, Decoder, Encoder, once, read_vocabulary
 from shelfcast.llm.tables import read_corpus
-from shelfcast.llm.text_arrays import blocks
+from shelfcast.llm.text_arrays import BLOCK, blocks
 from shelfcast.llm.tokens import MARKER, read_model
 from shelfcast.session import Scratch
 
 UNIT = re.compile(" *[^ ]+| +")
 
+#: Characters of a long text that are aligned together, and the last character of a word before a space.
+SECTION, BORDER = BLOCK, re.compile(r"\S(?= )")
+
 
 class Pieces(dict):
     """The piece ids of each unit seen so far, by the sentencepiece library; None where they do not spell the unit.
@@ -105,6 +108,15 @@ def group_texts(a: pa.ListArray, b: pa.ListArray, links: pa.Table) -> pa.Array:
     return pc.binary_join(lists(pc.binary_join_element_wise(*sides, "|"), cuts["doc"].to_numpy(), len(a)), ";")
 
 
+def sections(text: str, size: int) -> Iterator[str]:
+    """A text that starts with a space, in parts that do so too. Behind a word and before a space, tokens of both sides end."""
+    start = 0
+    while len(text) - start > size and (cut := BORDER.search(text, start + size)):
+        yield text[start:cut.end()]
+        start = cut.end()
+    yield text[start:] if start else text
+
+
 def align(docs: DataFrame, first: str, second: str, carry: list[str] | None = None, text: str = "text") -> DataFrame:
     """Every row of ``docs`` with the alignment of its tokens, one space put before the text.
 
@@ -115,8 +127,8 @@ def align(docs: DataFrame, first: str, second: str, carry: list[str] | None = No
     first document of a block holds the dictionary: each pair and how many documents of the block have it.
 
     Texts that are null, empty, or not spelled by their tokens have none. Names of special tokens are ordinary text.
-    Repeated rows count one by one, and columns may have any name. A text is aligned whole: it takes some 200 bytes of memory for
-    each of its tokens.
+    Repeated rows count one by one, columns may have any name, and an empty table gives an empty result. A long text is
+    aligned part by part.
     """
     with open(second, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(first) | {"pieces": file.read()})
@@ -127,11 +139,7 @@ def align(docs: DataFrame, first: str, second: str, carry: list[str] | None = No
         for batch in batches:
             for block in blocks(batch):
                 texts = [" " + t if t else "" for t in block.column("text").fill_null("").to_pylist()]
-                found = pieces.encode(texts)
-                b_ends = np.cumsum([0] + [len(ids or b"") // 4 for ids in found]).astype(np.int32)
-                b = pa.ListArray.from_arrays(pa.array(b_ends), pa.array(np.frombuffer(b"".join(ids or b"" for ids in found), dtype="<i4")))
-                a = encoder.encode([t if ids else "" for t, ids in zip(texts, found)], added=False)
-                yield aligned_block(number, block.column("doc"), a, b, lengths, pieces.lengths)
+                yield aligned_block(number, block.column("doc"), texts, encoder, pieces, lengths)
                 number += 1
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("doc"), F.col(text).alias("text"))
@@ -141,27 +149,40 @@ def align(docs: DataFrame, first: str, second: str, carry: list[str] | None = No
     return rows.mapInArrow(aligned, schema)
 
 
-def aligned_block(number: int, docs: pa.Array, a: pa.ListArray, b: pa.ListArray, a_lengths: np.ndarray,
-                  b_lengths: np.ndarray) -> pa.RecordBatch:
-    n = len(docs)
-    links = linked(a, b, a_lengths, b_lengths)
-    doc = links["doc"].to_numpy()
-    digests = [sha256(text.encode()).hexdigest() if text else "" for text in group_texts(a, b, links).to_pylist()]
-    pair = pc.add(pc.shift_left(links["a"], 32), links["b"])
-    held = pa.table({"doc": links["doc"], "pair": pair}).group_by(["doc", "pair"], use_threads=False).aggregate([([], "count_all")])
-    held = held.take(pc.sort_indices(held["doc"]))
-    counts = held.group_by("pair", use_threads=False).aggregate([([], "count_all")])
-    pairs, holders = (counts[c].combine_chunks() for c in ("pair", "count_all"))
+def aligned_block(number: int, docs: pa.Array, texts: list[str], encoder: Encoder, pieces: Pieces, lengths: np.ndarray) -> pa.RecordBatch:
+    """The alignment of a block's texts. Only a block of one long text has several rounds, one for each section."""
+    n, long = len(docs), len(texts) == 1 and len(texts[0]) > SECTION
+    rounds = [[part] for part in sections(texts[0], SECTION)] if long else [texts]
+    found = [pieces.encode(part) for part in rounds]
+    if long and any(ids is None for ids, in found):
+        rounds, found = [texts], [[None]]
+    counts, digests, held = np.zeros((4, n), dtype=np.int64), [sha256() for _ in texts], []
+    for part, spelled in zip(rounds, found):
+        ends = np.cumsum([0] + [len(ids or b"") // 4 for ids in spelled]).astype(np.int32)
+        b = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids or b"" for ids in spelled), dtype="<i4")))
+        a = encoder.encode([t if ids else "" for t, ids in zip(part, spelled)], added=False)
+        links = linked(a, b, lengths, pieces.lengths)
+        doc = links["doc"].to_numpy()
+        for digest, before, groups in zip(digests, counts[2], group_texts(a, b, links).to_pylist()):
+            digest.update((";" + groups if before else groups).encode())
+        counts += np.stack([a.value_lengths().to_numpy(), b.value_lengths().to_numpy(),
+                            np.bincount(doc[links["ends"].to_numpy()], minlength=n), np.bincount(doc, minlength=n)])
+        pair = pc.add(pc.shift_left(links["a"], 32), links["b"])
+        held.append(pa.table({"doc": links["doc"], "pair": pair}).group_by(["doc", "pair"], use_threads=False).aggregate([([], "count_all")]))
+
+    held = pa.concat_tables(held).group_by(["doc", "pair"], use_threads=False).aggregate([("count_all", "sum")]) if long else held[0]
+    held = held.rename_columns(["doc", "pair", "links"]).take(pc.sort_indices(held["doc"]))
+    holders = held.group_by("pair", use_threads=False).aggregate([([], "count_all")])
+    pairs, holders = (holders[c].combine_chunks() for c in ("pair", "count_all"))
     entries = pa.StructArray.from_arrays([pairs, holders.cast(pa.int32())], ["pair", "holders"])
     owner = held["doc"].to_numpy()
     whole = np.full(n + 1, len(entries), dtype=np.int32)
     whole[0] = 0
     columns = {
-        "block": pa.array(np.full(n, number)), "doc": docs, "n_a": a.value_lengths().cast(pa.int64()), "n_b": b.value_lengths().cast(pa.int64()),
-        "n_groups": pa.array(np.bincount(doc[links["ends"].to_numpy()], minlength=n)), "n_links": pa.array(np.bincount(doc, minlength=n)),
-        "groups_sha256": pa.array(digests, pa.string()),
+        "block": pa.array(np.full(n, number)), "doc": docs, **dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, counts))),
+        "groups_sha256": pa.array([digest.hexdigest() if count else "" for digest, count in zip(digests, counts[0])], pa.string()),
         "pairs": lists(pc.index_in(held["pair"].combine_chunks(), pairs), owner, n),
-        "links": lists(held["count_all"].combine_chunks().cast(pa.int32()), owner, n),
+        "links": lists(held["links"].combine_chunks().cast(pa.int32()), owner, n),
         "dictionary": pa.ListArray.from_arrays(pa.array(whole), entries)}
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 

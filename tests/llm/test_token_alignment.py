@@ -72,6 +72,19 @@ def test_alignment_matches_all_pairs(spark, texts, tmp_path, monkeypatch):
         assert tuple(r[c] for c in COLUMNS) == want[r["doc"]["doc_id"]], texts[r["doc"]["doc_id"]]
 
 
+def test_long_texts_are_aligned_in_sections(spark, texts, tmp_path, monkeypatch):
+    long = [" ".join(t for t in texts if t), "\t".join(t for t in texts[:40] if t and "▁" not in t), "x" * 900 + " y",
+            " ".join(t for t in texts[:120] if t), None, "a b"]
+    monkeypatch.setattr(token_alignment, "SECTION", 100)
+    monkeypatch.setattr(token_alignment, "blocks", lambda batch: [batch.slice(i, 1) for i in range(batch.num_rows)])
+    token_alignment.align(spark.createDataFrame(list(enumerate(long)), "doc_id long, text string"), FIRST, SECOND).write.parquet(str(tmp_path / "blocks"))
+    found = token_alignment.with_pair_counts(spark.read.parquet(str(tmp_path / "blocks"))).collect()
+    want = expected(long)
+    assert [w[0] > 0 for w in want] == [False, True, True, True, False, True]
+    for r in found:
+        assert tuple(r[c] for c in COLUMNS) == want[r["doc"]["doc_id"]]
+
+
 def test_query_matches_all_pairs(spark, tiny):
     docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{tiny}/documents.parquet").collect() if len(r["text"] or "") < 3000}
     found = {r["doc_id"]: r for r in token_alignment.document_token_alignment(spark, tiny).collect()}
