@@ -97,7 +97,7 @@ def candidate_keys(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         return [(name, list(key), repeated, has_null) for key, repeated, has_null in found]
 
     tables = (*DAILY_TABLES, *WEEKLY_TABLES, "store_product_followup", "product_exports")
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         keys = [key for found in pool.map(search, tables) for key in found]
     report = spark.createDataFrame(keys, "table_name STRING, key_columns ARRAY<STRING>, repeated_rows BIGINT, has_null BOOLEAN")
     return publish(report.coalesce(1), output_dir(spark, "candidate_keys", out_dir))
