@@ -72,10 +72,14 @@ def minimal_keys(df: DataFrame, columns: Sequence[str], tolerance: float = 0.01)
         if open_sets:
             names = [tuple(c for c in columns if c in own) for own in open_sets]
             estimates = estimated_combinations(values, names)
-            near = [i for i, count in enumerate(estimates) if count * (1 + 6 * ERROR) >= rows - allowed]
-            counts = exact_combinations(values, [names[i] for i in near])
-            repeated.update({open_sets[i]: rows - count for i, count in zip(near, counts)})
-            others.update(own for own in open_sets if repeated.get(own, rows) > allowed)
+            near = {own for own, count in zip(open_sets, estimates) if count * (1 + 6 * ERROR) >= rows - allowed}
+            others.update(own for own in open_sets if own not in near)
+            # Counting shuffles the table, so the smallest sets go first: whatever holds a key is one, and needs no count.
+            while near := {own for own in near if own not in repeated and not is_key(own) and not any(own <= other for other in others)}:
+                smallest = sorted((own for own in near if not any(other < own for other in near)), key=sorted)
+                counts = exact_combinations(values, [tuple(c for c in columns if c in own) for own in smallest])
+                repeated.update((own, rows - count) for own, count in zip(smallest, counts))
+                others.update(own for own in smallest if repeated[own] > allowed)
 
     if rows - 1 > allowed:
         others.add(frozenset())

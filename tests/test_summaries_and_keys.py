@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.operators import keys
 from shelfcast.operators.distributions import distribution_shift
 from shelfcast.operators.keys import minimal_keys
 from shelfcast.operators.summaries import fences_between
@@ -78,6 +79,14 @@ def test_keys_of_small_tables(spark):
     assert minimal_keys(spark.createDataFrame([(1, "x", 1.0), (1, "x", 2.0)], schema), ["a", "b"]) == []
 
 
+def test_sets_that_hold_a_key_are_not_counted(spark, monkeypatch):
+    counted, count = [], keys.exact_combinations
+    monkeypatch.setattr(keys, "exact_combinations", lambda df, sets: counted.extend(sets) or count(df, sets))
+    rows = spark.createDataFrame([(i, i % 3, i % 5) for i in range(300)], "id int, a int, b int")
+    assert minimal_keys(rows, ["id", "a", "b"]) == [(("id",), 0, False)]
+    assert counted == [("id",)]
+
+
 def test_distribution_shift_of_odd_columns(spark):
     rows = [(0, 1.0, None, 1.0), (0, 2.0, float("nan"), 2.0), (1, 2.0, 1.0, 5.0), (1, 3.0, None, 6.0)]
     df = spark.createDataFrame(rows, "side int, a double, b double, c double")
