@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from shelfcast.functions.dates import is_iso_date_text, parse_iso_date
 from shelfcast.functions.values import nan_to_null_all
 from shelfcast.plans.common import output_dir
+from shelfcast.session import Scratch
 from shelfcast.sources.cells import MISFIT, split_records, typed_cells
 from shelfcast.sources.schemas import RAW_SCHEMAS, WEEKLY_TABLES
 from shelfcast.sources.tables import read_csv_table, read_table, table_path
@@ -60,10 +61,24 @@ def split_loadable(raw: DataFrame, required: list[str]) -> tuple[DataFrame, Data
     return nan_to_null_all(good), bad
 
 
-def _load_one(spark: SparkSession, raw: DataFrame, required: list[str], folder: str, name: str) -> DataFrame:
+def _write_split(raw: DataFrame, required: list[str], folder: str, name: str, rejected: str) -> None:
+    """Write the typed rows as table ``name`` and the others as table ``rejected``.
+
+    Typing text cells costs far more than reading typed ones. Records from CSV are therefore typed once and kept until both tables
+    are written.
+    """
+    scratch = Scratch(raw.sparkSession, "typed-records") if MISFIT in raw.columns else None
+    if scratch:
+        raw = scratch.table(raw, name)
     good, bad = split_loadable(raw, required)
     good.write.parquet(os.path.join(folder, name))
-    bad.write.parquet(os.path.join(folder, f"{name}_quarantine"))
+    bad.write.parquet(os.path.join(folder, rejected))
+    if scratch:
+        scratch.drop(name)
+
+
+def _load_one(spark: SparkSession, raw: DataFrame, required: list[str], folder: str, name: str) -> DataFrame:
+    _write_split(raw, required, folder, name, f"{name}_quarantine")
     return spark.read.parquet(os.path.join(folder, name))
 
 
@@ -116,9 +131,7 @@ def load_weekly_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = output_dir(spark, "load_weekly_tables", out_dir)
     report = []
     for name, raw in raws.items():
-        good, bad = split_loadable(raw, REQUIRED[name])
-        good.write.parquet(os.path.join(folder, name))
-        bad.write.parquet(os.path.join(folder, f"{name}_rejected"))
+        _write_split(raw, REQUIRED[name], folder, name, f"{name}_rejected")
         loaded = spark.read.parquet(os.path.join(folder, name)).count()
         rejected = spark.read.parquet(os.path.join(folder, f"{name}_rejected")).count()
         report.append((name, loaded + rejected, loaded, rejected))

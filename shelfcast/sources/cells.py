@@ -48,18 +48,21 @@ def typed_cells(records: DataFrame, schema: T.StructType, keep: Sequence[str] =
     fields, if ``records`` has its text in the column ``__broken``. ``date_format`` is the pattern of DATE columns,
     and ``scientific`` accepts numbers such as 1e-05.
     """
+    texts = [present(F.col(f"`{f.name}`"), missing).alias(f"__text{i}") for i, f in enumerate(schema.fields)]
+    broken = [BROKEN] if BROKEN in records.columns else []
+    cells = records.select(*keep, *broken, *texts)
     values, problems = [], []
-    if BROKEN in records.columns:
+    if broken:
         problems.append(F.when(F.col(BROKEN).isNotNull(), F.concat(F.lit("wrong number of fields: "), BROKEN)))
-    for field in schema.fields:
-        text = present(F.col(f"`{field.name}`"), missing)
-        value = typed(text, field.dataType, date_format, scientific)
-        values.append(value.alias(field.name))
+    for i, field in enumerate(schema.fields):
+        values.append(typed(F.col(f"__text{i}"), field.dataType, date_format, scientific).alias(field.name))
         if not isinstance(field.dataType, T.StringType):
             label = F.lit(f"{field.name} is not {field.dataType.simpleString()}: ")
-            problems.append(F.when(text.isNotNull() & value.isNull(), F.concat(label, text)))
+            unfit = F.col(f"__text{i}").isNotNull() & F.col(f"`{field.name}`").isNull()
+            problems.append(F.when(unfit, F.concat(label, f"__text{i}")))
     misfit = F.concat_ws("; ", *problems) if problems else F.lit("")
-    return records.select(*keep, *values, F.when(misfit != "", misfit).alias(MISFIT))
+    found = cells.select("*", *values).withColumn(MISFIT, misfit)
+    return found.select(*keep, *[F.col(f"`{c}`") for c in schema.names], F.when(F.col(MISFIT) != "", F.col(MISFIT)).alias(MISFIT))
 
 
 def split_records(files: DataFrame, content: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -114,3 +114,17 @@ def test_weekly_loader_reports_and_keeps_repeats(spark, odd):
     loaded = spark.read.parquet(os.path.join(out, "dept_weekly"))
     assert loaded.count() == report["dept_weekly"]["rows_loaded"]
     assert dict(loaded.dtypes)["date"] == "date"
+
+
+def test_csv_records_are_typed_once_for_both_tables(spark, monkeypatch):
+    folder = _folder()
+    with open(os.path.join(folder, "stock_levels.csv"), "w") as fh:
+        fh.write("store_id,product_id,date,on_hand,on_order,unit_cost,loaded_at\n"
+                 "1,2,2024-01-05,3,0,1.5,2024-01-06T01:00:00\n1,2,2024-01-06,many,0,1.5,2024-01-07T01:00:00\n")
+    read, split = [], loading.split_loadable
+    monkeypatch.setattr(loading, "split_loadable", lambda raw, required: read.extend(raw.inputFiles()) or split(raw, required))
+    typed = loading.load_inventory(spark, folder, os.path.join(folder, "out"), "csv")
+    assert read and not [f for f in read if f.endswith(".csv")]
+    assert [r["on_hand"] for r in typed.collect()] == [3]
+    rejected = spark.read.parquet(os.path.join(folder, "out", "stock_levels_quarantine")).collect()
+    assert [r["reason"] for r in rejected] == ["on_hand is not bigint: many"]
