@@ -8,7 +8,7 @@ is lost or counted twice across stops and restarts.
 
 The loaded rows form a change log. The *current* table is the log reduced to the latest ``loaded_at`` per key: a late row
 or a correction wins whenever it arrives, and an exact repeat changes nothing. Of two rows with the same ``loaded_at``,
-the one from the later batch wins. Reading the current table is one aggregation over the log with map-side combining; :func:`compact` writes that
+the one from the later batch wins. Reading the current table is one pass over the log; :func:`compact` writes that
 reduction as a snapshot so later reads start from it plus the batches that came after.
 """
 
@@ -19,7 +19,7 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +33,6 @@ CHANGES = "changes"
 QUARANTINE = "quarantine"
 SNAPSHOTS = "snapshots"
 BUCKET = "series_bucket"
-ARRIVAL = "__arrival"
 SERIES_BUCKETS = 64
 
 # The list of finished snapshots: the last batch that one covers, when it was written, and its folder.
@@ -122,15 +121,6 @@ def latest_snapshot(spark: SparkSession, target: str, schema: T.StructType) -> t
     return spark.read.schema(schema).parquet(os.path.join(target, newest["folder"])), newest["upto"]
 
 
-def _arrival(version: str, batch: Column) -> Column:
-    """A number that orders rows by the timestamp ``version`` and then by batch. Grouping by key can keep the greatest number
-    without sorting, which it could not for a pair. The clock fields are read as they stand, whatever the session's zone."""
-    clock = F.col(version)
-    seconds = F.unix_date(clock.cast("date")) * 86400 + F.hour(clock) * 3600 + F.minute(clock) * 60
-    micros = (seconds + F.extract(F.lit("SECOND"), clock)).cast("decimal(20,6)")
-    return micros * F.lit(10 ** 15).cast("decimal(16,0)") + batch.cast("decimal(15,0)")
-
-
 def current_table(spark: SparkSession, target: str, schema: T.StructType, key: Sequence[str] = SALES_KEY,
                   version: str = "loaded_at", buckets: Sequence[int] | None = None) -> DataFrame:
     """The current rows: per key, the loaded row with the latest ``version`` over the snapshot and later batches.
@@ -145,13 +135,13 @@ def current_table(spark: SparkSession, target: str, schema: T.StructType, key: S
                        partitions=[T.StructField(BUCKET, T.IntegerType())])
     if buckets is not None:
         changes = changes.where(F.col(BUCKET).isin(list(buckets)))
-    changes = changes.withColumn(ARRIVAL, _arrival(version, F.col(BATCH) + 1)).drop(BATCH, BUCKET)
+    changes = changes.drop(BUCKET)
     if snapshot is not None:
         snap = snapshot.select(*typed.names)
         if buckets is not None:
             snap = snap.where(series_bucket().isin(list(buckets)))
-        changes = snap.withColumn(ARRIVAL, _arrival(version, F.lit(0))).unionByName(changes)
-    return latest_per_key(changes, key, ARRIVAL).drop(ARRIVAL)
+        changes = snap.withColumn(BATCH, F.lit(-1).cast("long")).unionByName(changes)
+    return latest_per_key(changes, key, (version, BATCH)).drop(BATCH)
 
 
 def last_batch(spark: SparkSession, folder: str) -> int:

@@ -198,6 +198,14 @@ def test_whole_table_fill_keeps_types_and_carries_over_partitions(spark):
     assert [got[i][1] for i in (0, 4, 5, 39, 40, 59)] == [5.0, 5.0, 5.0, 5.0, 40.0, 40.0]
 
 
+def test_latest_rows_are_sent_without_a_version_for_each_column(spark):
+    rows = [(1, 5, 0, "a", 1.0), (1, 5, 1, None, 2.0), (1, 4, 2, "c", 3.0), (None, 1, 0, "d", None), (2, None, 0, "e", 4.0)]
+    found = latest_per_key(spark.createDataFrame(rows, "k int, v int, batch int, x string, y double"), ["k"], ("v", "batch"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(1, 5, 1, None, 2.0), (None, 1, 0, "d", None), (2, None, None, None, None)}
+    assert plan.count("WindowGroupLimit") == 2 and "max_by" not in plan  # the first limit stands before the shuffle
+
+
 def test_latest_per_key_and_merge(spark):
     df = spark.createDataFrame([
         (1, None, "2024-01-01", 1, 10), (1, None, "2024-01-01", 2, 20), (1, None, "2024-01-01", 2, 20),
