@@ -28,9 +28,16 @@ def test_whole_table_jobs_avoid_single_partition(spark, sf):
 
 def test_dedup_combines_map_side_and_features_share_one_shuffle(spark, sf):
     text = plan(daily.rolling_features(spark, sf))
-    assert "partial_max_by" in text
-    assert text.count("Exchange hashpartitioning") == 2
-    assert text.count("Window [") == 1
+    assert text.count("WindowGroupLimit") == 1 and "max_by" not in text
+    assert text.count("Exchange") == text.count("Exchange hashpartitioning") == 1
+    assert text.count("Window [") == 2  # one numbers the versions of a row, one holds all features
+
+
+@pytest.mark.parametrize("job", [daily.sales, daily.forward_fill, daily.backward_fill], ids=lambda j: j.__name__)
+def test_tasks_that_read_the_feed_do_not_sort_it(spark, sf, job):
+    text = plan(job(spark, sf))
+    reading = text[text.rindex("Exchange hashpartitioning"):]
+    assert "Sort [" not in reading and "Aggregate" not in reading
 
 
 def test_scan_reads_only_needed_columns(spark, sf):
