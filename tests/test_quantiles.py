@@ -98,3 +98,11 @@ def test_near_quantiles_stay_within_a_thousandth_of_the_ranks(spark, n):
     found = near_quantiles(df, "v", [0.25, 0.75])
     for p, q in zip((0.25, 0.75), found):
         assert q is None if n == 0 else np.quantile(values, p - 0.001) - 1e-9 <= q <= np.quantile(values, p + 0.001) + 1e-9
+
+
+def test_ranks_of_one_column_share_a_sketch(spark, monkeypatch):
+    sketches, sketch = [], F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda *args: sketches.append(args) or sketch(*args))
+    df = spark.range(1001).select((F.col("id") * 0.5).alias("x"))
+    assert exact_quantiles(df, "x", [0.25, 0.5, 0.9], max_collect=500) == (1001, [125.0, 250.0, 450.0])
+    assert len(sketches) == 1
