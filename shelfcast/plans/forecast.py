@@ -168,7 +168,7 @@ def forecast_daily_units(spark: SparkSession, data_dir: str, out_dir: str | None
     start = (last or date.today()) + timedelta(days=1)
     key = ["store_id", "product_id", "date"]
     past = recent_sales(sales, [start - timedelta(days=ahead * k) for k in range(1, trials + 1)], ahead)
-    past = enrich(past, sales, key).fillna({"units_sold": 0})
+    past = materialized(enrich(past, sales, key).fillna({"units_sold": 0}), "past-weeks")  # the fit reads them several times
     rows = recent_sales(sales, [start], ahead)
     inputs = [f"mean_{n}" for n in SPANS] + ["same_weekday"]
     if past.limit(LEAST_WEEKS).count() == LEAST_WEEKS:

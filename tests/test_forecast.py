@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from shelfcast.operators.current import distinct_weekly
@@ -94,3 +95,10 @@ def test_daily_forecasts_of_hardly_any_sales(spark, tmp_path):
     for name in ("store_product_daily", "store_product_followup"):
         spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert forecast_daily_units(spark, str(tmp_path)).collect() == []
+
+
+def test_daily_model_is_fitted_on_stored_rows(spark, sf, monkeypatch):
+    plans, fit = [], Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or fit(self, rows))
+    forecast_daily_units(spark, sf)
+    assert len(plans) == 1 and "Join" not in plans[0]
