@@ -26,6 +26,12 @@ def test_whole_table_jobs_avoid_single_partition(spark, sf):
         assert "SinglePartition" not in text
 
 
+def test_whole_table_fill_sorts_each_part_once(spark, sf):
+    text = plan(daily.fill_table_order(spark, sf, rows_per_part=200))
+    assert "Exchange rangepartitioning(__part" in text and "Exchange hashpartitioning(__part" not in text
+    assert text.count("Sort [__part") == 1
+
+
 def test_dedup_combines_map_side_and_features_share_one_shuffle(spark, sf):
     text = plan(daily.rolling_features(spark, sf))
     assert text.count("WindowGroupLimit") == 1 and "max_by" not in text
