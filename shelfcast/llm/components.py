@@ -8,26 +8,31 @@ from pyspark.sql import functions as F
 from shelfcast.session import Scratch
 
 
-def component_labels(links: DataFrame, left: str, right: str, scratch: Scratch) -> DataFrame:
-    """``node`` and ``label``, the smallest node of its component, for every node with a link.
+def between_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``links`` (a, b) with the labels of their ends instead of the ends, without those inside one label."""
+    for end in ("a", "b"):
+        links = links.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")), end)
+    return links.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).where("a <> b")
 
-    In each turn a node takes the smallest label among its neighbours, and then the label of the node that its label
-    names, so the number of turns grows with the logarithm of the longest chain.
+
+def join_components(labels: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``labels`` (node, label) after ``links`` (a, b) between nodes have joined components.
+
+    A label is one of the nodes of its component, and ``labels`` have every node; before any link each is its own label.
+
+    In each turn a label gives way to its first neighbour in a random order, if that comes before itself. Links are
+    then between the labels that are left, and those inside one label are done. About half of a chain's labels go in
+    each turn, so the number of turns grows with the logarithm of the longest chain; a star takes two.
     """
-    ways = links.select(F.explode(F.array(F.struct(F.col(left).alias("a"), F.col(right).alias("b")),
-                                          F.struct(F.col(right).alias("a"), F.col(left).alias("b")))).alias("way")).select("way.*")
-    ways = scratch.table(ways.distinct(), "ways")
-    labels = scratch.table(ways.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("label")), "labels-0")
-    turn = 0
+    links, turn = between_labels(links, labels), 0
     while True:
-        heard = ways.join(labels, ways["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("label").alias("heard"))
-        low = labels.join(heard, "node").select("node", F.col("label").alias("old"), F.least("label", "heard").alias("label"))
-        root = labels.select(F.col("node").alias("label"), F.col("label").alias("root"))
-        low = low.join(root, "label", "left").select("node", F.least("label", "root").alias("label"),
-                                                     (F.least("label", "root") < F.col("old")).alias("changed"))
+        first = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
+        taken = scratch.table(links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+                              .groupBy("node").agg(F.min_by("first", F.xxhash64("first")).alias("label")), f"taken-{turn}")
+        labels = scratch.table(labels.join(taken.select(F.col("node").alias("label"), F.col("label").alias("next")), "label", "left")
+                               .select("node", F.coalesce("next", "label").alias("label")), f"labels-{turn}")
+        links = scratch.table(between_labels(links, taken), f"links-{turn}")
+        scratch.drop(f"taken-{turn}", *([f"labels-{turn - 1}", f"links-{turn - 1}"] if turn else []))
+        if links.isEmpty():
+            return labels
         turn += 1
-        low = scratch.table(low, f"labels-{turn}")
-        if low.where("changed").isEmpty():
-            return low.select("node", "label")
-        scratch.drop(f"labels-{turn - 1}")
-        labels = low.select("node", "label")

@@ -22,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.components import component_labels
+from shelfcast.llm.components import join_components
 from shelfcast.llm.tables import read_corpus, with_group_totals
 from shelfcast.llm.text_arrays import BLOCK, blocks, mix, shingles, word_hashes
 from shelfcast.session import Scratch
@@ -162,12 +162,16 @@ def pairs_apart(entries: DataFrame, profiled: DataFrame, similarity: float) -> D
     enough, with the upper ``limit`` of their similarity. Groups of two are left out: their only pair has been compared.
 
     A group is cut into parts of its usual label, ``major``, and parts of all other texts. Parts of the usual label need no
-    comparison with each other, so its texts are copied only for each part of the others.
+    comparison with each other, so its texts are copied only for each part of the others. Labels are counted in salted
+    cells first, so a task gets few rows of a group unless it has many labels, and then as many texts to compare.
     """
-    groups = with_group_totals(entries, ["key"], {"members": ("count(1)", "sum"), "low": ("min(label)", "min"), "high": ("max(label)", "max")},
-                               where="members > 2 AND low < high").drop("low", "high")
-    groups = with_group_totals(groups, ["key"], {"major": ("mode(label, true)", lambda labels: F.mode(labels, True))})
-    groups = with_group_totals(groups, ["key"], {"others": ("count_if(label <> major)", "sum")})
+    group = Window.partitionBy("key")
+    cells = (entries.groupBy("key", "label", "salt").agg(F.count("*").alias("n"))
+             .withColumn("usual", F.struct(F.sum("n").over(Window.partitionBy("key", "label")).alias("n"), "label"))
+             .select("key", "label", "salt", F.sum("n").over(group).alias("members"), F.max("usual").over(group).alias("usual"))
+             .where("members > 2 AND usual.n < members")
+             .select("key", "label", "salt", "members", F.col("usual.label").alias("major"), (F.col("members") - F.col("usual.n")).alias("others")))
+    groups = entries.join(cells, ["key", "label", "salt"])
     parts, major_parts = ((1 + F.col(n) / PART).cast("int") for n in ("others", "members"))
     usual, number = F.col("label") == F.col("major"), F.xxhash64("node")
     part = F.when(usual, parts + F.pmod(number, major_parts)).otherwise(F.pmod(number, parts)).cast("int")
@@ -233,24 +237,26 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY, text: str = "t
         linked = found.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
         open_entries = scratch.table(open_entries.join(linked, "node", "left_anti"), f"open-{turn}")
 
-    def labels_of(links: DataFrame) -> DataFrame:
-        return component_labels(links, "node", "centre", Scratch(docs.sparkSession, "near-duplicate-labels"))
+    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+        ends = links.select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        return join_components(labels, ends, Scratch(docs.sparkSession, "near-duplicate-labels"))
 
     # What is still apart: each text with its likeliest partner first, as that joins most classes, and then all the rest.
-    links = pairs.limit(0) if links is None else links
-    labels = labels_of(links)
+    labels = scratch.table(texts.select("node", F.col("node").alias("label")), "labels")
+    if links is None:
+        links = pairs.limit(0)
+    else:
+        labels = joined(labels, links)
     profiled = scratch.table(texts.mapInArrow(lambda batches: profiles(batches, idf), "node long, profile array<float>"), "profiles")
-    labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    apart = scratch.table(pairs_apart(labelled, profiled, similarity), "apart")
+    apart = scratch.table(pairs_apart(entries.join(labels, "node"), profiled, similarity), "apart")
     likeliest = apart.groupBy("node").agg(F.max_by("centre", F.struct("limit", "centre")).alias("centre"))
     for turn, pairs in enumerate((likeliest, apart.select("node", "centre").join(likeliest, ["node", "centre"], "left_anti"))):
         own, other = (labels.select(F.col("node").alias(c), F.col("label").alias(f"{c}_label")) for c in ("node", "centre"))
-        pairs = (pairs.join(own, "node", "left").join(other, "centre", "left")
-                 .where("coalesce(node_label, node) <> coalesce(centre_label, centre)").select("node", "centre"))
+        pairs = pairs.join(own, "node").join(other, "centre").where("node_label <> centre_label").select("node", "centre")
         found = scratch.table(pairs.join(texts, "node").join(others, "centre").mapInArrow(compare, "node long, centre long"), f"links-apart-{turn}")
         if not found.isEmpty():
             links = links.unionByName(found)
-            labels = labels_of(links)
+            labels = joined(labels, found)
     scratch.drop("texts", "entries", "profiles", "apart")
 
     degree = links.select(F.explode(F.array("node", "centre")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))

@@ -16,8 +16,10 @@ import pytest
 
 from shelfcast.llm import (decontaminate, exact_dedup, fixity, license_scan, line_dedup, near_dedup, quality, repeats, sharding,
                            tokens)
+from shelfcast.llm.components import join_components
 from shelfcast.llm.suffixes import repeated_windows
 from shelfcast.llm.text_arrays import word_hashes
+from shelfcast.session import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, row int, `a.b` int"
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -361,3 +363,40 @@ def test_groups_with_many_copies_take_no_more_jobs(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"pairs-{pairs}"))
 
     assert jobs(60) <= 1.4 * jobs(10)
+
+
+def test_near_duplicates_take_few_shuffles(spark):
+    changed = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    texts = [*family(7000, 30), *(" ".join([*prose(900, 100).split()[:-1], f"number{i}"]) for i in range(40))]
+    docs, tracker = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.sparkContext.statusTracker()
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("shuffles", "")
+        near_dedup.near_duplicate_classes(docs).count()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stages = {s for job in tracker.getJobIdsForGroup("shuffles") for s in tracker.getJobInfo(job).stageIds}
+    assert 10 < sum(info.numCompletedTasks == 20 for info in map(tracker.getStageInfo, stages) if info) <= 28
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    chain, star, ring = [(i, i + 1) for i in range(60)], [(150, i) for i in range(100, 200) if i != 150], [(300 + i, 300 + (i + 1) % 9) for i in range(9)]
+    labels = spark.range(400).selectExpr("id AS node", "id AS label")
+    scratch = [Scratch(spark, "components") for _ in range(2)]
+    labels = join_components(labels, spark.createDataFrame([*chain, *star, *ring, (350, 350)], "a long, b long"), scratch[0])
+    assert {len(v) for v in members(labels)} == {61, 100, 9, 1}
+    labels = join_components(labels, spark.createDataFrame([(7, 120), (399, 304), (8, 9)], "a long, b long"), scratch[1])
+    found = members(labels)
+    assert {*range(61), *range(100, 200)} in found and {*range(300, 309), 399} in found and len(found) == 400 - 160 - 9
+
+
+def members(labels):
+    found = {}
+    for r in labels.collect():
+        found.setdefault(r["label"], set()).add(r["node"])
+    assert all(label in nodes for label, nodes in found.items())
+    return list(found.values())
